@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.operators import delays, idle, utilization
-from railyard.sources.tables import read_table
+from railyard.operators import delays, health, idle, loading, maintenance, prepare, profiling, quality, utilization
+from railyard.sources.tables import load_fleet, read_table
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -104,3 +104,186 @@ def delay_pareto_wagons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_band_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.idle_band_trips(*_read(spark, data_dir, "trips"))
+
+
+# Cargo loading
+def trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.trip_load(*_read(spark, data_dir, "cargo"))
+
+
+def load_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_utilization(*_read(spark, data_dir, "trips", "cargo", "wagons"))
+
+
+def load_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_class_report(*_read(spark, data_dir, "trips", "cargo", "wagons"))
+
+
+def load_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_status_counts(*_read(spark, data_dir, "trips", "cargo", "wagons"))
+
+
+def load_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_status_report(*_read(spark, data_dir, "trips", "cargo", "wagons"))
+
+
+def wagon_overloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.wagon_overloads(*_read(spark, data_dir, "trips", "cargo", "wagons"))
+
+
+def wagon_overloads_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.wagon_overloads(*_read(spark, data_dir, "trips", "cargo", "wagons"), as_written=True)
+
+
+def route_underloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.route_underloads(*_read(spark, data_dir, "trips", "cargo", "wagons", "routes"))
+
+
+def load_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.load_vs_delay(*_read(spark, data_dir, "trips", "cargo", "wagons"))
+
+
+def zone_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.zone_load_status(*_read(spark, data_dir, "trips", "cargo", "wagons", "routes"))
+
+
+def cargo_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.cargo_type_summary(*_read(spark, data_dir, "cargo"))
+
+
+# Maintenance
+def maintenance_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.maintenance_frequency(*_read(spark, data_dir, "maintenance"))
+
+
+def wagon_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.wagon_downtime(*_read(spark, data_dir, "maintenance"))
+
+
+def maintenance_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.maintenance_severity(*_read(spark, data_dir, "maintenance"))
+
+
+def maintenance_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.maintenance_mix(*_read(spark, data_dir, "maintenance"))
+
+
+def maintenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.maintenance_report(*_read(spark, data_dir, "maintenance"))
+
+
+def wagon_age_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.wagon_age_downtime(*_read(spark, data_dir, "wagons", "maintenance"))
+
+
+def maintenance_type_by_wagon_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.maintenance_type_by_wagon_type(*_read(spark, data_dir, "wagons", "maintenance"))
+
+
+def monthly_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.monthly_downtime(*_read(spark, data_dir, "maintenance"))
+
+
+# Combined views and health
+def maintenance_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.maintenance_delay_impact(*_read(spark, data_dir, "trips", "maintenance"))
+
+
+def maintenance_delay_impact_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.maintenance_delay_impact(*_read(spark, data_dir, "trips", "maintenance"), as_written=True)
+
+
+def downtime_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.downtime_vs_delay(*_read(spark, data_dir, "trips", "maintenance"))
+
+
+def downtime_vs_delay_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.downtime_vs_delay(*_read(spark, data_dir, "trips", "maintenance"), as_written=True)
+
+
+def high_risk_wagons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.high_risk_wagons(*_read(spark, data_dir, "wagons", "trips", "maintenance"))
+
+
+def high_risk_wagons_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.high_risk_wagons(*_read(spark, data_dir, "wagons", "trips", "maintenance"), as_written=True)
+
+
+def wagon_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.wagon_watchlist(*_read(spark, data_dir, "wagons", "trips", "maintenance"))
+
+
+def wagon_watchlist_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.wagon_watchlist(*_read(spark, data_dir, "wagons", "trips", "maintenance"), as_written=True)
+
+
+def operational_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.operational_health(*_read(spark, data_dir, "trips", "maintenance"))
+
+
+def trip_days_since_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.trip_days_since_maintenance(*_read(spark, data_dir, "trips", "maintenance"))
+
+
+# Preparation, profiling and data quality
+def truncate_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.truncate_arrival(*_read(spark, data_dir, "trips"))
+
+
+def trips_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.trips_missing_keys(*_read(spark, data_dir, "trips"))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_references(*_read(spark, data_dir, "trips", "wagons", "routes", "cargo", "maintenance"))
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_counts(load_fleet(spark, data_dir).as_dict())
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_shape(load_fleet(spark, data_dir).as_dict())
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_profile(load_fleet(spark, data_dir).as_dict())
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.numeric_summary(load_fleet(spark, data_dir).as_dict())
+
+
+def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.approx_numeric_summary(load_fleet(spark, data_dir).as_dict())
+
+
+# The nine categorical columns inspected when profiling the inputs.
+PROFILED_COLUMNS = (
+    ("wagons", "wagon_type"),
+    ("wagons", "status"),
+    ("cargo", "cargo_type"),
+    ("maintenance", "maintenance_type"),
+    ("maintenance", "wagon_id"),
+    ("routes", "zone"),
+    ("routes", "source"),
+    ("routes", "destination"),
+    ("trips", "trip_status"),
+)
+
+
+def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_fleet(spark, data_dir).as_dict()
+    return profiling.value_counts([(table, col, t[table]) for table, col in PROFILED_COLUMNS])
+
+
+def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.flag_duplicates(*_read(spark, data_dir, "cargo"))
+
+
+def trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.preview(*_read(spark, data_dir, "trips"), order_by=["trip_id", "recorded_at"], n=5)
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.data_quality_report(load_fleet(spark, data_dir).as_dict())

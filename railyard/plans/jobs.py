@@ -1 +1,98 @@
-"""Fleet jobs that write tables as well as returning a result."""
+"""Fleet jobs that write tables as well as returning a result.
+
+Each job writes below a fresh run folder (``sources.store.run_dir``) on the
+session's shared storage and returns what it stored, read back from the
+written files, so the returned DataFrame no longer depends on recomputing the
+job's lineage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from railyard.operators import curation, health, maintenance, prepare, quality
+from railyard.sources.csv import read_csv, write_csv
+from railyard.sources.schemas import SCHEMAS, TABLE_NAMES
+from railyard.sources.store import materialize, run_dir
+from railyard.sources.tables import load_fleet, read_table
+
+
+def trip_curation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the latest record of every trip as the curated trip table and return it."""
+    out = output_dir or run_dir(spark, "trip_curation")
+    trips = read_table(spark, data_dir, "trips")
+    return materialize(curation.latest_trips(trips), f"{out}/trips")
+
+
+def maintenance_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify maintained wagons by downtime risk and store the risk table."""
+    out = output_dir or run_dir(spark, "maintenance_risk")
+    risk = maintenance.maintenance_risk(read_table(spark, data_dir, "maintenance"))
+    return materialize(risk, f"{out}/risk")
+
+
+def executive_health_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify risk, store the risk table, read it back and give the one-row health verdict."""
+    out = output_dir or run_dir(spark, "executive_health_run")
+    risk = maintenance.maintenance_risk(read_table(spark, data_dir, "maintenance"))
+    stored = materialize(risk, f"{out}/risk")
+    verdict = health.operational_health_from(read_table(spark, data_dir, "trips"), stored)
+    return materialize(verdict, f"{out}/health")
+
+
+def executive_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compute the dashboard's one-row KPI table and store it."""
+    out = output_dir or run_dir(spark, "executive_kpis")
+    t = load_fleet(spark, data_dir)
+    return materialize(health.executive_kpis(t.wagons, t.trips, t.cargo, t.maintenance), f"{out}/kpis")
+
+
+def wagon_scorecard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the per-wagon scorecard and store it as a table."""
+    out = output_dir or run_dir(spark, "wagon_scorecard")
+    t = load_fleet(spark, data_dir)
+    return materialize(health.wagon_scorecard(t.wagons, t.trips, t.maintenance), f"{out}/scorecard")
+
+
+def enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Enrich every trip record, store the table and export it as CSV with a header."""
+    out = output_dir or run_dir(spark, "enrich_trips")
+    enriched = materialize(prepare.enrich_trips(read_table(spark, data_dir, "trips")), f"{out}/trips_enriched")
+    write_csv(enriched, f"{out}/trips_enriched_csv")
+    return enriched
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export each fleet table as CSV, load it back with its schema and compare the rows."""
+    out = output_dir or run_dir(spark, "csv_round_trip")
+    parts = []
+    for name in TABLE_NAMES:
+        original = read_table(spark, data_dir, name)
+        write_csv(original, f"{out}/{name}")
+        back = read_csv(spark, f"{out}/{name}", SCHEMAS[name])
+        written = original.agg(F.count(F.lit(1)).alias("rows_written"))
+        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
+        # exceptAll keeps multiplicities, so both directions empty means equal multisets.
+        differing = original.exceptAll(back).unionByName(back.exceptAll(original)).agg(
+            (F.count(F.lit(1)) == 0).alias("identical")
+        )
+        parts.append(
+            written.crossJoin(read).crossJoin(differing).select(
+                F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"
+            )
+        )
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate every trip record, store valid rows and a quarantine of failed rows with reasons."""
+    out = output_dir or run_dir(spark, "trip_validation")
+    t = load_fleet(spark, data_dir)
+    checked = materialize(quality.validate_trips(t.trips, t.wagons, t.routes), f"{out}/checked")
+    checked.filter("valid").drop("valid", "reasons").write.parquet(f"{out}/valid")
+    checked.filter("NOT valid").drop("valid").write.parquet(f"{out}/quarantine")
+    return checked.select("trip_id", "recorded_at", "valid", "reasons")
