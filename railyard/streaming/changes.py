@@ -1,0 +1,125 @@
+"""The trip change stream: retract a trip's previous record when a newer one arrives.
+
+``trip_changes`` keys the record stream by ``trip_id`` and keeps each trip's
+current record in the streaming state store (checkpointed with the query, so
+a restart resumes exactly where the last committed micro-batch ended). For
+every micro-batch it emits, per trip whose record changed:
+
+* ``sign = -1`` and the previously current record (if there was one);
+* ``sign = +1`` and the new current record.
+
+A record that is not newer than the stored one (an exact copy, or an older
+version arriving late) changes nothing and emits nothing. Summing any
+measure weighted by ``sign`` over all emitted rows therefore gives the
+measure over the latest record of every trip, whatever the micro-batch split.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+# Record fields kept in state; times travel as microseconds since 1970-01-01.
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("recorded_us", T.LongType()),
+        T.StructField("wagon_id", T.StringType()),
+        T.StructField("route_id", T.StringType()),
+        T.StructField("departure_us", T.LongType()),
+        T.StructField("arrival_us", T.LongType()),
+        T.StructField("planned_duration_hrs", T.IntegerType()),
+        T.StructField("actual_duration_hrs", T.IntegerType()),
+        T.StructField("trip_status", T.StringType()),
+    ]
+)
+CHANGE_SCHEMA = T.StructType(
+    [T.StructField("trip_id", T.LongType()), T.StructField("sign", T.IntegerType()), *STATE_SCHEMA.fields]
+)
+_FIELDS = STATE_SCHEMA.fieldNames()
+_INT_FIELDS = {f.name for f in STATE_SCHEMA.fields if isinstance(f.dataType, (T.LongType, T.IntegerType))}
+
+
+def _micros(c: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(c))
+
+
+def from_micros(c: str) -> Column:
+    """Microseconds since 1970-01-01 back to a timestamp without zone."""
+    return F.when(F.col(c).isNotNull(), F.timestamp_add("MICROSECOND", F.col(c), _EPOCH))
+
+
+def _clean(v, integral: bool):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return None
+    return int(v) if integral else v
+
+
+def _track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        cand = pdf.iloc[int(pdf["recorded_us"].to_numpy().argmax())]
+        if best is None or cand["recorded_us"] > best["recorded_us"]:
+            best = cand
+    if best is None:
+        return
+    new = tuple(_clean(best[f], f in _INT_FIELDS) for f in _FIELDS)
+    rows = []
+    if state.exists:
+        old = tuple(state.get)
+        if new[0] <= old[0]:
+            return
+        rows.append((key[0], -1, *old))
+    state.update(new)
+    rows.append((key[0], 1, *new))
+    yield pd.DataFrame(rows, columns=CHANGE_SCHEMA.fieldNames())
+
+
+# Ship this module's helpers to the Python workers by value, so executors do
+# not need the package installed to run the per-trip state function.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def trip_changes(records: DataFrame) -> DataFrame:
+    """Signed change rows (see module docstring) from a stream of raw trip records."""
+    slim = records.select(
+        "trip_id",
+        _micros("recorded_at").alias("recorded_us"),
+        "wagon_id",
+        "route_id",
+        _micros("departure_time").alias("departure_us"),
+        _micros("arrival_time").alias("arrival_us"),
+        "planned_duration_hrs",
+        "actual_duration_hrs",
+        "trip_status",
+    )
+    return slim.groupBy("trip_id").applyInPandasWithState(
+        _track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def as_records(changes: DataFrame) -> DataFrame:
+    """Change rows with the trip columns restored to their table types (``sign`` kept)."""
+    return changes.select(
+        "sign",
+        "trip_id",
+        "wagon_id",
+        "route_id",
+        from_micros("departure_us").alias("departure_time"),
+        from_micros("arrival_us").alias("arrival_time"),
+        "planned_duration_hrs",
+        "actual_duration_hrs",
+        "trip_status",
+        from_micros("recorded_us").alias("recorded_at"),
+    )
