@@ -27,7 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
 
 # Record fields kept in state; times travel as microseconds since 1970-01-01.
 STATE_SCHEMA = T.StructType(
@@ -50,12 +54,12 @@ _INT_FIELDS = {f.name for f in STATE_SCHEMA.fields if isinstance(f.dataType, (T.
 
 
 def _micros(c: str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _EPOCH, F.col(c))
+    return F.timestamp_diff("MICROSECOND", _epoch(), F.col(c))
 
 
 def from_micros(c: str) -> Column:
     """Microseconds since 1970-01-01 back to a timestamp without zone."""
-    return F.when(F.col(c).isNotNull(), F.timestamp_add("MICROSECOND", F.col(c), _EPOCH))
+    return F.when(F.col(c).isNotNull(), F.timestamp_add("MICROSECOND", F.col(c), _epoch()))
 
 
 def _clean(v, integral: bool):
