@@ -215,3 +215,20 @@ def idle_band_trips(trips: DataFrame, bands: int = 4) -> DataFrame:
         round_ratio("_hi.gap_sum", "_hi.gap_count").alias("max_avg_idle"),
         round_ratio("_trips", "wagons").alias("avg_trips"),
     )
+
+
+def late_record_audit(trips: DataFrame) -> DataFrame:
+    """How late trip records are written after the trip ends, per month of departure.
+
+    Lateness is ``recorded_at`` minus the arrival (or the departure while no
+    arrival is known) in whole minutes, truncated toward zero. Every record
+    counts, copies included.
+    """
+    lateness = F.timestamp_diff("MINUTE", F.coalesce(F.col("arrival_time"), F.col("departure_time")), F.col("recorded_at"))
+    t = trips.select(F.year("departure_time").alias("trip_year"), F.month("departure_time").alias("trip_month"), lateness.alias("_late"))
+    return t.groupBy("trip_year", "trip_month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("_late") > 1440).alias("late_1d"),
+        F.count_if(F.col("_late") > 10080).alias("late_7d"),
+        F.max("_late").cast("long").alias("max_lateness_minutes"),
+    ).select(F.col("trip_year").cast("int"), F.col("trip_month").cast("int"), "records", "late_1d", "late_7d", "max_lateness_minutes")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.operators import delays, health, idle, loading, maintenance, prepare, profiling, quality, utilization
+from railyard.operators import delays, health, idle, loading, maintenance, network, prepare, profiling, quality, utilization
 from railyard.sources.tables import load_fleet, read_table
 
 
@@ -287,3 +287,16 @@ def trips_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.data_quality_report(load_fleet(spark, data_dir).as_dict())
+
+
+# Station network
+def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.station_network_components(*_read(spark, data_dir, "routes"))
+
+
+def station_shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.station_shortest_distances(*_read(spark, data_dir, "routes"))
+
+
+def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return utilization.late_record_audit(*_read(spark, data_dir, "trips"))
