@@ -96,3 +96,149 @@ def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     checked.filter("valid").drop("valid", "reasons").write.parquet(f"{out}/valid")
     checked.filter("NOT valid").drop("valid").write.parquet(f"{out}/quarantine")
     return checked.select("trip_id", "recorded_at", "valid", "reasons")
+
+
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    """Sub-folders of ``folder`` whose Spark write committed (they hold ``_SUCCESS``)."""
+    from railyard.sources.store import path_exists, list_dir
+
+    return [name for name in list_dir(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
+
+
+def trip_incremental_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_unit: str = "year",
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Merge trip records, batch by batch in ``recorded_at`` order, into a table keyed by ``trip_id``.
+
+    Batches are the calendar ``batch_unit`` periods of ``recorded_at``. Batch
+    ``i`` is merged into version ``i - 1`` of the table: a record replaces the
+    stored row of its trip only when its ``recorded_at`` is greater, so exact
+    copies and replayed batches change nothing. Version ``i`` is written to
+    ``versions/v=<i>``; its ``_SUCCESS`` marker is the progress record, and a
+    rerun with the same ``output_dir`` resumes after the last committed
+    version. ``stop_after`` ends the run after that many batches (to stop and
+    resume in steps).
+    """
+    out = output_dir or run_dir(spark, "trip_incremental_upsert")
+    trips = read_table(spark, data_dir, "trips")
+    period = F.date_trunc(batch_unit, F.col("recorded_at"))
+    # The batch keys are calendar periods: a handful of values, not data.
+    keys = sorted(r[0] for r in trips.select(period.alias("p")).distinct().collect())
+    versions = f"{out}/versions"
+    done = sorted(int(name.split("=", 1)[1]) for name in _committed(spark, versions) if name.startswith("v="))
+    next_batch = done[-1] + 1 if done else 0
+    current = (
+        spark.read.schema(trips.schema).parquet(f"{versions}/v={done[-1]:06d}")
+        if done
+        else spark.createDataFrame([], trips.schema)
+    )
+    processed = 0
+    for i in range(next_batch, len(keys)):
+        if stop_after is not None and processed >= stop_after:
+            break
+        batch = trips.filter(period == F.lit(keys[i]))
+        merged = curation.latest_trips(current.unionByName(batch))
+        target = f"{versions}/v={i:06d}"
+        # A folder without _SUCCESS is this job's own interrupted attempt at version i.
+        merged.write.mode("overwrite").parquet(target)
+        current = spark.read.schema(trips.schema).parquet(target)
+        processed += 1
+    return current
+
+
+def notebook_trip_prep_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The notebook job end to end, distributed.
+
+    Loads the five inputs with declared schemas, stores a profile of each
+    (shape, column types and counts, categorical value counts, duplicate
+    counts), enriches the latest record of every trip, exports it as CSV,
+    reloads the export with typed timestamps and adds the fractional idle
+    hours before every trip.
+    """
+    from railyard.operators import idle, profiling
+    from railyard.plans.analyses import PROFILED_COLUMNS
+
+    out = output_dir or run_dir(spark, "notebook_trip_prep_run")
+    tables = load_fleet(spark, data_dir).as_dict()
+    profiling.table_shape(tables).write.parquet(f"{out}/profile/shape")
+    profiling.column_profile(tables).write.parquet(f"{out}/profile/columns")
+    profiling.value_counts([(t, c, tables[t]) for t, c in PROFILED_COLUMNS]).write.parquet(f"{out}/profile/values")
+    profiling.data_quality_report(tables).write.parquet(f"{out}/profile/duplicates")
+
+    enriched = prepare.enrich_trips(curation.latest_trips(tables["trips"]))
+    write_csv(enriched, f"{out}/trips_export")
+    reloaded = read_csv(spark, f"{out}/trips_export", enriched.schema)
+    with_idle = idle.trip_idle_gaps(reloaded.select(*SCHEMAS["trips"].fieldNames())).select("trip_id", "idle_hours")
+    result = reloaded.join(with_idle, "trip_id", "inner")
+    return materialize(result, f"{out}/trips_prepared")
+
+
+def fleet_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every section of the fleet SQL report as one job, each into its own folder.
+
+    The latest trip records and the de-duplicated cargo and maintenance rows
+    are stored once at the start; every section then reads those, so the raw
+    log is de-duplicated once per run instead of once per section. Returns one
+    row per section with its folder and row count.
+    """
+    from railyard.operators import delays, idle, loading, utilization
+    from railyard.operators import maintenance as maint
+    from railyard.operators import profiling
+
+    out = output_dir or run_dir(spark, "fleet_report_run")
+    raw = load_fleet(spark, data_dir)
+    trips = materialize(curation.latest_trips(raw.trips), f"{out}/inputs/trips")
+    cargo = materialize(raw.cargo.distinct(), f"{out}/inputs/cargo")
+    events = materialize(raw.maintenance.distinct(), f"{out}/inputs/maintenance")
+    w, r = raw.wagons, raw.routes
+    sections = {
+        "table_counts": lambda: profiling.table_counts(raw.as_dict()),
+        "trips_missing_keys": lambda: quality.trips_missing_keys(raw.trips),
+        "trips_per_wagon": lambda: utilization.trips_per_wagon(trips),
+        "wagon_idle_time": lambda: idle.wagon_idle_time(trips),
+        "utilization_class": lambda: utilization.utilization_class(trips),
+        "active_wagon_usage": lambda: utilization.active_wagon_usage(w, trips),
+        "route_delays": lambda: delays.route_delays(trips, r),
+        "bottleneck_routes": lambda: delays.bottleneck_routes(trips, r),
+        "zone_delays": lambda: delays.zone_delays(trips, r),
+        "distance_vs_delay": lambda: delays.distance_vs_delay(trips, r),
+        "trip_load": lambda: loading.trip_load(cargo),
+        "load_utilization": lambda: loading.load_utilization(trips, cargo, w),
+        "load_class": lambda: loading.load_class_report(trips, cargo, w),
+        "load_status_counts": lambda: loading.load_status_counts(trips, cargo, w),
+        "wagon_overloads": lambda: loading.wagon_overloads(trips, cargo, w),
+        "route_underloads": lambda: loading.route_underloads(trips, cargo, w, r),
+        "maintenance_frequency": lambda: maint.maintenance_frequency(events),
+        "wagon_downtime": lambda: maint.wagon_downtime(events),
+        "maintenance_severity": lambda: maint.maintenance_severity(events),
+        "maintenance_mix": lambda: maint.maintenance_mix(events),
+        "maintenance_risk": lambda: maint.maintenance_risk(events),
+        "maintenance_delay_impact": lambda: health.maintenance_delay_impact(trips, events),
+        "wagon_scorecard": lambda: health.wagon_scorecard(w, trips, events),
+        "downtime_vs_delay": lambda: health.downtime_vs_delay(trips, events),
+        "load_vs_delay": lambda: loading.load_vs_delay(trips, cargo, w),
+        "high_risk_wagons": lambda: health.high_risk_wagons(w, trips, events),
+        "idle_time_report": lambda: idle.idle_time_report(trips),
+        "route_delay_report": lambda: delays.route_delay_report(trips, r),
+        "load_status_report": lambda: loading.load_status_report(trips, cargo, w),
+        "maintenance_report": lambda: maint.maintenance_report(events),
+        "wagon_watchlist": lambda: health.wagon_watchlist(w, trips, events),
+        "operational_health": lambda: health.operational_health(trips, events),
+    }
+    summaries = []
+    for name, build in sections.items():
+        path = f"{out}/sections/{name}"
+        stored = materialize(build(), path)
+        summaries.append(
+            stored.agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("section"), F.lit(path).alias("path"), "rows"
+            )
+        )
+    result = summaries[0]
+    for s in summaries[1:]:
+        result = result.unionByName(s)
+    return result
