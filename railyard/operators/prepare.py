@@ -53,14 +53,3 @@ def parse_trip_times(text_trips: DataFrame) -> DataFrame:
     return text_trips.withColumns(
         {"departure_time": parse_trip_time("departure_time"), "arrival_time": parse_trip_time("arrival_time")}
     )
-
-
-def render_trip_times(trips: DataFrame) -> DataFrame:
-    """The inverse of ``parse_trip_times``: both times as text, a bare date at midnight."""
-
-    def render(c: str) -> F.Column:
-        ts = F.col(c)
-        midnight = F.date_format(ts, "HH:mm:ss") == "00:00:00"
-        return F.when(midnight, F.date_format(ts, "yyyy-MM-dd")).otherwise(F.date_format(ts, "yyyy-MM-dd HH:mm:ss"))
-
-    return trips.withColumns({"departure_time": render("departure_time"), "arrival_time": render("arrival_time")})
