@@ -8,7 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.operators import delays, health, idle, loading, maintenance, network, prepare, profiling, quality, utilization
+from railyard.operators import (
+    delays,
+    health,
+    idle,
+    loading,
+    maintenance,
+    models,
+    network,
+    planning,
+    prepare,
+    profiling,
+    quality,
+    utilization,
+)
 from railyard.sources.tables import load_fleet, read_table
 
 
@@ -300,3 +313,16 @@ def station_shortest_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.late_record_audit(*_read(spark, data_dir, "trips"))
+
+
+# Planning and models
+def wagon_reallocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.wagon_reallocation_plan(*_read(spark, data_dir, "wagons", "trips", "routes"))
+
+
+def trip_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.trip_delay_model(*_read(spark, data_dir, "trips", "routes", "wagons", "cargo", "maintenance"))
+
+
+def maintenance_need_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.maintenance_need_model(*_read(spark, data_dir, "wagons", "trips", "cargo", "maintenance"))
