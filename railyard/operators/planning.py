@@ -11,15 +11,9 @@ from railyard.operators.ranking import rank_globally
 
 
 def _positions_within(df: DataFrame, group: str, order: list[F.Column]) -> DataFrame:
-    """0-based position of each row inside its ``group`` in ``order``, without a per-group sort.
-
-    Rows are ranked globally by ``(group, order)`` (range partitioned), and each
-    group's first global position is subtracted.
-    """
-    ranked = rank_globally(df, [F.col(group), *order], position_col="_g")
-    starts = ranked.groupBy(group).agg(F.min("_g").alias("_start"))
-    # One row per group value.
-    return ranked.join(F.broadcast(starts), group).withColumn("slot", F.col("_g") - F.col("_start")).drop("_g", "_start")
+    """0-based ``slot`` of each row inside its ``group`` in ``order``, without a per-group sort."""
+    ranked = rank_globally(df, order, position_col="_g", within=[group])
+    return ranked.withColumn("slot", F.col("_g") - 1).drop("_g")
 
 
 def wagon_reallocation_plan(

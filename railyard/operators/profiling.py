@@ -126,46 +126,33 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     """Quantiles with linear interpolation between closest ranks, per group of ``keys``.
 
     Works on any number of rows without holding a group in memory: values are
-    first counted per distinct value, the value histogram is ranked globally
-    (range partitioned), and each wanted rank is found by an equi-join of the
-    few rank requests (six per group, broadcast) with the histogram's
-    ``[first, last]`` rank intervals. Returns ``keys`` plus ``q0, q1, ...``.
+    first counted per distinct value, the value histogram is ranked within
+    each group by a range-partitioned sort (``rank_globally``), and each wanted
+    rank is found by joining the few rank requests (two per quantile and
+    group, broadcast) with the histogram's ``[first, last]`` rank intervals.
+    ``keys`` should have a modest number of groups. Returns ``keys`` plus
+    ``q0, q1, ...``.
     """
     hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_k"))
-    ranked = rank_globally(hist, [*[F.col(k) for k in keys], F.col(value)], running="_k", running_col="_cum")
-    group_start = ranked.groupBy(*keys).agg(
-        F.min(F.col("_cum") - F.col("_k")).alias("_before"), F.sum("_k").alias("_n")
-    )
-    # One row per group: bounded by the number of (table, column) pairs.
-    spans = ranked.join(F.broadcast(group_start), list(keys)).select(
-        *keys,
-        value,
-        (F.col("_cum") - F.col("_k") - F.col("_before") + 1).alias("_first"),
-        (F.col("_cum") - F.col("_before")).alias("_last"),
-    )
+    ranked = rank_globally(hist, [F.col(value)], running="_k", running_col="_last", within=keys)
+    counts = hist.groupBy(*keys).agg(F.sum("_k").alias("_n"))
     wanted = []
     for i, q in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(q)
-        wanted.append(
-            group_start.select(
-                *keys,
-                F.lit(i).alias("_q"),
-                (h - F.floor(h)).alias("_frac"),
-                (F.floor(h) + 1).cast("long").alias("_lo"),
-                (F.ceil(h) + 1).cast("long").alias("_hi"),
+        for side, rank in (("lo", F.floor(h) + 1), ("hi", F.ceil(h) + 1)):
+            wanted.append(
+                counts.select(*keys, F.lit(i).alias("_q"), F.lit(side).alias("_side"),
+                              (h - F.floor(h)).alias("_frac"), rank.cast("long").alias("_rank"))
             )
-        )
     requests = _union(wanted)
-    at_rank = []
-    for side in ("_lo", "_hi"):
-        hit = spans.join(F.broadcast(requests), list(keys)).filter(
-            (F.col(side) >= F.col("_first")) & (F.col(side) <= F.col("_last"))
-        )
-        at_rank.append(hit.select(*keys, "_q", "_frac", F.lit(side).alias("_side"), F.col(value).alias("_v")))
-    picked = _union(at_rank).groupBy(*keys, "_q").agg(
+    # Two requests per quantile and group: a bounded broadcast.
+    hit = ranked.join(F.broadcast(requests), list(keys)).filter(
+        (F.col("_rank") > F.col("_last") - F.col("_k")) & (F.col("_rank") <= F.col("_last"))
+    )
+    picked = hit.groupBy(*keys, "_q").agg(
         F.first("_frac").alias("_frac"),
-        F.max(F.when(F.col("_side") == "_lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_side") == "_hi", F.col("_v"))).alias("_vhi"),
+        F.max(F.when(F.col("_side") == "lo", F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_side") == "hi", F.col(value))).alias("_vhi"),
     )
     interp = picked.withColumn("_qv", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
     return interp.groupBy(*keys).agg(
