@@ -1,7 +1,13 @@
-"""Every report that has reference SQL returns the same rows as DuckDB running it."""
+"""Every report that has reference SQL returns the same rows as DuckDB running it.
+
+Checked on the sf0.01 sample and on the odd sample (NULLs, repeated rows and
+repeated keys).
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from railyard.plans import analyses, jobs
@@ -16,10 +22,14 @@ def _job(name):
     raise AssertionError(f"no job named {name}")
 
 
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_matches_reference_sql(spark, sf001, name):
-    df = _job(name)(spark, sf001)
+def test_matches_reference_sql(spark, data_root, sample, name):
+    data_dir = os.path.join(data_root, sample)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"{sample} sample not present")
+    df = _job(name)(spark, data_dir)
     actual = [tuple(r) for r in df.collect()]
-    expected = duckdb_rows(sf001, reference_sql(name))
+    expected = duckdb_rows(data_dir, reference_sql(name))
     ok, why = same_rows(actual, expected)
-    assert ok, f"{name}: {why}"
+    assert ok, f"{name} on {sample}: {why}"
