@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.sources.schemas import TRIP_COLUMNS
@@ -26,21 +26,18 @@ def latest_trips(trips: DataFrame, columns: Sequence[str] | None = None) -> Data
     ``columns`` optionally narrows the output (``trip_id`` is always kept) so
     the Parquet scan reads only what the caller needs.
 
-    Plan: ``row_number() = 1`` over ``trip_id`` ordered by ``recorded_at``
-    descending. Spark turns this into a partial ``WindowGroupLimit`` before the
-    shuffle, so re-sent copies of one record collapse map-side and a trip with
-    a huge number of copies never lands in one task.
+    Plan: a grouped ``max`` of the struct ``(recorded_at, other columns)``.
+    Structs compare field by field, so the maximum is the newest record; two
+    records with the same ``recorded_at`` are exact copies, so the choice is
+    never ambiguous. The aggregate runs partially before the shuffle, so
+    re-sent copies of a record collapse map-side and a trip with a huge
+    number of copies never lands in one task.
     """
     keep = list(TRIP_COLUMNS) if columns is None else ["trip_id", *[c for c in columns if c != "trip_id"]]
-    if "recorded_at" not in keep:
-        source = trips.select(*keep, "recorded_at")
-    else:
-        source = trips.select(*keep)
-    newest_first = Window.partitionBy("trip_id").orderBy(F.col("recorded_at").desc())
-    return (
-        source.withColumn("_record_rank", F.row_number().over(newest_first))
-        .filter(F.col("_record_rank") == 1)
-        .select(*keep)
+    rest = [c for c in keep if c not in ("trip_id", "recorded_at")]
+    newest = F.max(F.struct(F.col("recorded_at"), *[F.col(c) for c in rest])).alias("_newest")
+    return trips.groupBy("trip_id").agg(newest).select(
+        *[F.col("trip_id") if c == "trip_id" else F.col(f"_newest.{c}").alias(c) for c in keep]
     )
 
 
