@@ -104,3 +104,29 @@ def trip_idle_gaps(trips: DataFrame) -> DataFrame:
         F.col("wagon_id").isNotNull(), fractional_hours_between("previous_arrival", "departure_time")
     )
     return prev.select(*t.columns, idle.alias("idle_hours"))
+
+
+def wagon_idle_risk(wagons: DataFrame, trips: DataFrame, share: float = 0.25) -> DataFrame:
+    """Active wagons whose mean whole-hour idle gap is in the top ``share`` of active wagons.
+
+    The cut-off is the approximate ``1 - share`` quantile of the active
+    wagons' mean gaps (a mergeable sketch, one row). Returns the wagon, its
+    trips, its mean and longest gap, most idle first when sorted by
+    ``avg_idle_hr``.
+    """
+    from railyard.functions import trim_space
+
+    active = wagons.filter(F.lower(trim_space("status")) == "active").select("wagon_id")
+    t = latest_trips(trips, ["wagon_id"]).filter(F.col("wagon_id").isNotNull())
+    counts = t.groupBy("wagon_id").agg(F.count(F.lit(1)).alias("total_trips"))
+    m = idle_measures(trips).filter(F.col("wagon_id").isNotNull()).join(active, "wagon_id", "left_semi")
+    m = m.withColumn("_mean", F.col("gap_sum").cast("double") / F.col("gap_count"))
+    cut = m.agg(F.percentile_approx("_mean", 1.0 - share, 10_000).alias("_cut"))
+    # The cut-off is a one-row aggregate.
+    risky = m.crossJoin(F.broadcast(cut)).filter(F.col("_mean") >= F.col("_cut"))
+    return risky.join(counts, "wagon_id", "left").select(
+        "wagon_id",
+        F.coalesce(F.col("total_trips"), F.lit(0)).cast("long").alias("total_trips"),
+        round_ratio("gap_sum", "gap_count").alias("avg_idle_hr"),
+        F.col("max_gap").cast("long").alias("max_idle_hr"),
+    )

@@ -177,3 +177,27 @@ def cargo_type_summary(cargo: DataFrame) -> DataFrame:
         "total_tons",
         round_ratio((F.col("total_tons") * F.lit(100)).cast(_EXACT), F.col("_weighed") * F.lit(100)).alias("avg_tons"),
     )
+
+
+def overload_tonnage_by_route(
+    trips: DataFrame, cargo: DataFrame, wagons: DataFrame, routes: DataFrame, over: int = 100
+) -> DataFrame:
+    """Per known route and departure month: overloaded trips and the tons carried above capacity.
+
+    The excess of a trip is ``load - capacity`` when its exact load exceeds
+    ``over`` percent of capacity; summed as exact decimals. It sizes the
+    penalty risk of overloading per route.
+    """
+    lt = loaded_trips(trips, cargo, wagons, ["route_id", "departure_time"])
+    hit = F.coalesce(_exceeds(F.col("total_load_tons"), F.col("capacity_tons"), over, True), F.lit(False))
+    excess = F.when(hit, F.col("total_load_tons") - F.col("capacity_tons"))
+    per_route = lt.groupBy(
+        "route_id",
+        F.year("departure_time").cast("int").alias("trip_year"),
+        F.month("departure_time").cast("int").alias("trip_month"),
+    ).agg(
+        F.count(F.lit(1)).alias("loaded_trips"),
+        F.count_if(hit).alias("overloaded_trips"),
+        F.coalesce(F.sum(excess), F.lit(0)).cast("decimal(22,2)").alias("excess_tons"),
+    )
+    return per_route.join(routes.select("route_id"), "route_id", "left_semi")

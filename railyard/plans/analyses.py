@@ -326,3 +326,11 @@ def trip_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maintenance_need_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.maintenance_need_model(*_read(spark, data_dir, "wagons", "trips", "cargo", "maintenance"))
+
+
+def overload_tonnage_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.overload_tonnage_by_route(*_read(spark, data_dir, "trips", "cargo", "wagons", "routes"))
+
+
+def wagon_idle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return idle.wagon_idle_risk(*_read(spark, data_dir, "wagons", "trips"))

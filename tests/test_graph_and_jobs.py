@@ -105,3 +105,18 @@ def test_delay_model_beats_majority_on_held_out_trips(spark, sf001):
     row = scored.agg(F.avg("delayed").alias("rate"), F.avg((F.col("delayed") == F.col("predicted_delayed")).cast("double")).alias("acc")).first()
     majority = max(row.rate, 1 - row.rate)
     assert row.acc > majority
+
+
+def test_idle_risk_is_a_top_share_of_active_wagons(spark, sf001):
+    from railyard.operators.idle import idle_measures
+    from railyard.sources.tables import read_table as rt
+
+    risky = {r.wagon_id for r in analyses.wagon_idle_risk(spark, sf001).collect()}
+    wagons = rt(spark, sf001, "wagons")
+    active = {r.wagon_id for r in wagons.filter(F.lower(F.trim("status")) == "active").collect()}
+    means = {r.wagon_id: r.gap_sum / r.gap_count for r in idle_measures(rt(spark, sf001, "trips")).collect()
+             if r.wagon_id in active}
+    assert risky <= set(means)
+    outside = [v for w, v in means.items() if w not in risky]
+    assert min(means[w] for w in risky) >= max(outside)
+    assert abs(len(risky) - 0.25 * len(means)) <= 0.02 * len(means) + 1
