@@ -41,6 +41,18 @@ def latest_trips(trips: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
+def trip_view(trips: DataFrame, columns: Sequence[str], curated: bool = False) -> DataFrame:
+    """``latest_trips(trips, columns)``, or just the projection when ``trips`` is already curated.
+
+    Operators that combine several trip measures curate once, with the union
+    of the columns they need, and pass ``curated=True`` to the helpers, so the
+    trip log is de-duplicated (one shuffle) once per query.
+    """
+    if curated:
+        return trips.select("trip_id", *[c for c in columns if c != "trip_id"])
+    return latest_trips(trips, columns)
+
+
 def one_per_id(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Rows of ``df`` counted once per ``key``, projected to ``key`` and ``columns``.
 

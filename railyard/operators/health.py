@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions import delay_hours, percent, round_ratio
-from railyard.operators.curation import distinct_maintenance, latest_trips
+from railyard.operators.curation import distinct_maintenance, latest_trips, trip_view
 from railyard.operators.idle import idle_measures
 from railyard.operators.loading import REPORT_LABELS, load_class, loaded_trips
 from railyard.operators.maintenance import maintenance_risk, wagon_maintenance_measures
@@ -89,9 +89,11 @@ def downtime_vs_delay(
     return g.select("downtime_category", mean_of_ratios("_s", "_n").alias("avg_delay"))
 
 
-def registered_wagon_activity(wagons: DataFrame, trips: DataFrame, maintenance: DataFrame) -> DataFrame:
+def registered_wagon_activity(
+    wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, curated: bool = False
+) -> DataFrame:
     """One row per wagons row with its trip and maintenance measures (NULL when absent)."""
-    t = wagon_trip_measures(trips)
+    t = wagon_trip_measures(trips, curated)
     m = wagon_maintenance_measures(maintenance).filter(F.col("wagon_id").isNotNull())
     return wagons.select("wagon_id").join(t, "wagon_id", "left").join(m, "wagon_id", "left")
 
@@ -135,8 +137,11 @@ def wagon_watchlist(
 
 def wagon_scorecard(wagons: DataFrame, trips: DataFrame, maintenance: DataFrame) -> DataFrame:
     """One row per registered wagon: trips, mean delay, mean idle, events and downtime; 0 when missing."""
-    i = idle_measures(trips).filter(F.col("wagon_id").isNotNull())
-    a = registered_wagon_activity(wagons, trips, maintenance).join(i, "wagon_id", "left")
+    latest = latest_trips(
+        trips, ["wagon_id", "departure_time", "arrival_time", "planned_duration_hrs", "actual_duration_hrs"]
+    )
+    i = idle_measures(latest, curated=True).filter(F.col("wagon_id").isNotNull())
+    a = registered_wagon_activity(wagons, latest, maintenance, curated=True).join(i, "wagon_id", "left")
     zero = F.lit(0)
     return a.select(
         "wagon_id",
@@ -148,9 +153,9 @@ def wagon_scorecard(wagons: DataFrame, trips: DataFrame, maintenance: DataFrame)
     )
 
 
-def fleet_delay_rate(trips: DataFrame) -> DataFrame:
+def fleet_delay_rate(trips: DataFrame, curated: bool = False) -> DataFrame:
     """One row: ``delay_pct`` over the latest record of every trip, plus the exact counts."""
-    t = latest_trips(trips, ["planned_duration_hrs", "actual_duration_hrs"])
+    t = trip_view(trips, ["planned_duration_hrs", "actual_duration_hrs"], curated)
     d = delay_hours()
     g = t.agg(
         F.count(F.lit(1)).alias("total_trips"),
@@ -197,12 +202,15 @@ def operational_health(trips: DataFrame, maintenance: DataFrame) -> DataFrame:
 
 def executive_kpis(wagons: DataFrame, trips: DataFrame, cargo: DataFrame, maintenance: DataFrame) -> DataFrame:
     """One row of the dashboard's key figures."""
-    delay = fleet_delay_rate(trips)
-    groups = latest_trips(trips, ["wagon_id"]).agg(F.count_distinct(F.col("wagon_id")).alias("_known"),
+    latest = latest_trips(
+        trips, ["wagon_id", "departure_time", "arrival_time", "planned_duration_hrs", "actual_duration_hrs"]
+    )
+    delay = fleet_delay_rate(latest, curated=True)
+    groups = latest.agg(F.count_distinct(F.col("wagon_id")).alias("_known"),
                                                     F.max(F.col("wagon_id").isNull().cast("int")).alias("_has_null"))
     s, n = exact_mean_of_ratios("gap_sum", "gap_count")
-    idle = idle_measures(trips).agg(s.alias("_idle_s"), n.alias("_idle_n"))
-    classes = loaded_trips(trips, cargo, wagons).agg(
+    idle = idle_measures(latest, curated=True).agg(s.alias("_idle_s"), n.alias("_idle_n"))
+    classes = loaded_trips(latest, cargo, wagons, curated=True).agg(
         F.count_if(load_class(labels=REPORT_LABELS) == REPORT_LABELS[0]).alias("overloaded_trips"),
         F.count_if(load_class(labels=REPORT_LABELS) == REPORT_LABELS[1]).alias("underutilized_trips"),
     )

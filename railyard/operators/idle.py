@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions import fractional_hours_between, round_ratio, whole_hours_between
-from railyard.operators.curation import latest_trips
+from railyard.operators.curation import latest_trips, trip_view
 
 
 def with_previous_arrival(trips: DataFrame, bucket: str = "day") -> DataFrame:
@@ -55,18 +55,18 @@ def with_previous_arrival(trips: DataFrame, bucket: str = "day") -> DataFrame:
     return heads.select(*cols, "previous_arrival").unionByName(rest.select(*cols, "previous_arrival"))
 
 
-def idle_gaps(trips: DataFrame) -> DataFrame:
+def idle_gaps(trips: DataFrame, curated: bool = False) -> DataFrame:
     """Whole-hour idle gaps per trip that has a previous arrival: ``wagon_id, gap``."""
-    t = latest_trips(trips, ["wagon_id", "departure_time", "arrival_time"])
+    t = trip_view(trips, ["wagon_id", "departure_time", "arrival_time"], curated)
     prev = with_previous_arrival(t)
     return prev.filter(F.col("previous_arrival").isNotNull()).select(
         "wagon_id", whole_hours_between("previous_arrival", "departure_time").alias("gap")
     )
 
 
-def idle_measures(trips: DataFrame) -> DataFrame:
+def idle_measures(trips: DataFrame, curated: bool = False) -> DataFrame:
     """Per wagon group with at least one gap: ``gap_sum``, ``gap_count``, ``max_gap``."""
-    return idle_gaps(trips).groupBy("wagon_id").agg(
+    return idle_gaps(trips, curated).groupBy("wagon_id").agg(
         F.sum("gap").alias("gap_sum"),
         F.count("gap").alias("gap_count"),
         F.max("gap").alias("max_gap"),
@@ -117,9 +117,10 @@ def wagon_idle_risk(wagons: DataFrame, trips: DataFrame, share: float = 0.25) ->
     from railyard.functions import trim_space
 
     active = wagons.filter(F.lower(trim_space("status")) == "active").select("wagon_id")
-    t = latest_trips(trips, ["wagon_id"]).filter(F.col("wagon_id").isNotNull())
+    latest = latest_trips(trips, ["wagon_id", "departure_time", "arrival_time"])
+    t = latest.filter(F.col("wagon_id").isNotNull())
     counts = t.groupBy("wagon_id").agg(F.count(F.lit(1)).alias("total_trips"))
-    m = idle_measures(trips).filter(F.col("wagon_id").isNotNull()).join(active, "wagon_id", "left_semi")
+    m = idle_measures(latest, curated=True).filter(F.col("wagon_id").isNotNull()).join(active, "wagon_id", "left_semi")
     m = m.withColumn("_mean", F.col("gap_sum").cast("double") / F.col("gap_count"))
     cut = m.agg(F.percentile_approx("_mean", 1.0 - share, 10_000).alias("_cut"))
     # The cut-off is a one-row aggregate.

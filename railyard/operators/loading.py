@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions import delay_hours, round_ratio, title_label
-from railyard.operators.curation import distinct_cargo, latest_trips
+from railyard.operators.curation import distinct_cargo, trip_view
 
 _EXACT = "decimal(38,0)"
 
@@ -36,7 +36,7 @@ def trip_load(cargo: DataFrame) -> DataFrame:
 
 
 def loaded_trips(
-    trips: DataFrame, cargo: DataFrame, wagons: DataFrame, columns: Sequence[str] = ()
+    trips: DataFrame, cargo: DataFrame, wagons: DataFrame, columns: Sequence[str] = (), curated: bool = False
 ) -> DataFrame:
     """One row per loaded trip: ``trip_id, wagon_id, capacity_tons, total_load_tons`` and ``columns``.
 
@@ -44,7 +44,7 @@ def loaded_trips(
     hash-partitioned on ``trip_id`` by their own aggregations, so their join
     needs no further shuffle.
     """
-    t = latest_trips(trips, ["wagon_id", *columns]).filter(F.col("wagon_id").isNotNull())
+    t = trip_view(trips, ["wagon_id", *columns], curated).filter(F.col("wagon_id").isNotNull())
     with_load = t.join(trip_load(cargo), "trip_id", "inner")
     return with_load.join(wagons.select("wagon_id", "capacity_tons"), "wagon_id", "inner").select(
         "trip_id", "wagon_id", "capacity_tons", "total_load_tons", *columns

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions import delay_hours, percent, round_ratio, trim_space, upper_label
-from railyard.operators.curation import latest_trips
+from railyard.operators.curation import latest_trips, trip_view
 from railyard.operators.idle import idle_measures
 from railyard.operators.ranking import rank_globally
 
@@ -75,9 +75,9 @@ def active_wagon_usage(wagons: DataFrame, trips: DataFrame, status: str = "Activ
     )
 
 
-def wagon_trip_measures(trips: DataFrame) -> DataFrame:
+def wagon_trip_measures(trips: DataFrame, curated: bool = False) -> DataFrame:
     """Per non-NULL wagon id: trips, delayed trips and exact delay sums."""
-    t = latest_trips(trips, ["wagon_id", "planned_duration_hrs", "actual_duration_hrs"])
+    t = trip_view(trips, ["wagon_id", "planned_duration_hrs", "actual_duration_hrs"], curated)
     d = delay_hours()
     return (
         t.filter(F.col("wagon_id").isNotNull())
@@ -190,9 +190,10 @@ def delay_pareto_wagons(trips: DataFrame) -> DataFrame:
 
 def idle_band_trips(trips: DataFrame, bands: int = 4) -> DataFrame:
     """Mean trips per wagon in each quarter of wagons ranked by mean idle time."""
-    t = latest_trips(trips, ["wagon_id"]).filter(F.col("wagon_id").isNotNull())
+    latest = latest_trips(trips, ["wagon_id", "departure_time", "arrival_time"])
+    t = latest.filter(F.col("wagon_id").isNotNull())
     trip_counts = t.groupBy("wagon_id").agg(F.count(F.lit(1)).alias("trips"))
-    idle = idle_measures(trips).filter(F.col("wagon_id").isNotNull())
+    idle = idle_measures(latest, curated=True).filter(F.col("wagon_id").isNotNull())
     per_wagon = idle.join(trip_counts, "wagon_id", "inner").withColumn(
         "avg_idle", F.col("gap_sum").cast("double") / F.col("gap_count")
     )
