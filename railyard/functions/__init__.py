@@ -6,6 +6,7 @@ from railyard.functions.expressions import (
     fractional_hours_between,
     is_delayed_flag,
     percent,
+    report_order,
     round_ratio,
     title_label,
     trim_space,
@@ -19,6 +20,7 @@ __all__ = [
     "fractional_hours_between",
     "is_delayed_flag",
     "percent",
+    "report_order",
     "round_ratio",
     "title_label",
     "trim_space",

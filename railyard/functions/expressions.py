@@ -46,6 +46,14 @@ def percent(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     return round_ratio(_col(part).cast(_EXACT) * F.lit(100).cast(_EXACT), whole, places)
 
 
+def report_order(measure: str, key: str | list[str], descending: bool = True) -> list[Column]:
+    """Sort keys for a ranked report: ``measure`` first (NULLs last when descending, first when
+    ascending, as SQL orders them), then ``key`` ascending to break ties deterministically."""
+    m = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_first()
+    keys = [key] if isinstance(key, str) else list(key)
+    return [m, *[F.col(k).asc_nulls_first() for k in keys]]
+
+
 def delay_hours(actual: Column | str = "actual_duration_hrs", planned: Column | str = "planned_duration_hrs") -> Column:
     """Signed delay in hours, actual minus planned; NULL if either is NULL."""
     return (_col(actual) - _col(planned)).cast("int")

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions import delay_hours, percent, round_ratio, title_label
+from railyard.functions import delay_hours, percent, report_order, round_ratio, title_label
 from railyard.operators.curation import latest_trips
 
 _EXACT = "decimal(38,0)"
@@ -88,7 +88,7 @@ def route_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
         percent("delayed_trips", "total_trips").alias("delay_percentage"),
         _mean_delay().alias("avg_delay_hr"),
         F.col("max_delay_hr").cast("int").alias("max_delay_hr"),
-    )
+    ).orderBy(*report_order("delay_percentage", "route_id"))
 
 
 def bottleneck_routes(trips: DataFrame, routes: DataFrame, pct: float = 40, hours: float = 6) -> DataFrame:
@@ -101,7 +101,9 @@ def bottleneck_routes(trips: DataFrame, routes: DataFrame, pct: float = 40, hour
         percent("delayed_trips", "total_trips").alias("delay_pct"),
         _mean_delay().alias("avg_delay"),
     )
-    return m.filter((F.col("delay_pct") > F.lit(pct)) & (F.col("avg_delay") > F.lit(hours)))
+    return m.filter((F.col("delay_pct") > F.lit(pct)) & (F.col("avg_delay") > F.lit(hours))).orderBy(
+        *report_order("delay_pct", "route_id")
+    )
 
 
 def route_delay_report(trips: DataFrame, routes: DataFrame) -> DataFrame:
@@ -113,13 +115,15 @@ def route_delay_report(trips: DataFrame, routes: DataFrame) -> DataFrame:
         "delayed_trips",
         percent("delayed_trips", "total_trips").alias("delay_pct"),
         _mean_delay().alias("avg_delay"),
-    )
+    ).orderBy(*report_order("delay_pct", "route_id"))
 
 
 def distance_vs_delay(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Each route's stored distance beside its rounded mean delay (no coefficient)."""
     m = route_measures(trips, routes)
-    return m.select("route_id", "distance_km", _mean_delay().alias("avg_delay"))
+    return m.select("route_id", "distance_km", _mean_delay().alias("avg_delay")).orderBy(
+        *report_order("avg_delay", "route_id")
+    )
 
 
 def zone_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
@@ -135,7 +139,7 @@ def zone_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
         F.col("delayed_trips").alias("delay_trips"),
         percent("delayed_trips", "total_trips").alias("delay_percentage"),
         _mean_delay().alias("avg_delay_hr"),
-    )
+    ).orderBy(*report_order("delay_percentage", "zone"))
 
 
 def zone_monthly_delay_trend(trips: DataFrame, routes: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions import delay_hours, percent, round_ratio
+from railyard.functions import delay_hours, percent, report_order, round_ratio
 from railyard.operators.curation import distinct_maintenance, latest_trips, trip_view
 from railyard.operators.idle import idle_measures
 from railyard.operators.loading import REPORT_LABELS, load_class, loaded_trips
@@ -70,7 +70,7 @@ def maintenance_delay_impact(trips: DataFrame, maintenance: DataFrame, as_writte
         "wagon_id",
         (F.col("delayed") * factor).cast("long").alias("delayed_trips"),
         (F.col("trips") * factor).cast("long").alias("total_trips"),
-    )
+    ).orderBy(*report_order("delayed_trips", "wagon_id"))
 
 
 def downtime_vs_delay(
@@ -118,7 +118,9 @@ def _risk_list(
         downtime.cast("long").alias("downtime_days"),
         round_ratio("delay_sum", "delay_count").alias("avg_delay"),
     )
-    return out.filter((F.col(delayed_name) > delays) & (F.col("downtime_days") > days))
+    return out.filter((F.col(delayed_name) > delays) & (F.col("downtime_days") > days)).orderBy(
+        *report_order("downtime_days", "wagon_id")
+    )
 
 
 def high_risk_wagons(
@@ -150,7 +152,7 @@ def wagon_scorecard(wagons: DataFrame, trips: DataFrame, maintenance: DataFrame)
         F.coalesce(round_ratio("gap_sum", "gap_count"), F.lit(0.0)).alias("avg_idle_hr"),
         F.coalesce(F.col("events"), zero).cast("long").alias("maintenance_event"),
         F.coalesce(F.col("downtime"), zero).cast("long").alias("downtime_days"),
-    )
+    ).orderBy(*report_order("avg_delay_hr", "wagon_id"))
 
 
 def fleet_delay_rate(trips: DataFrame, curated: bool = False) -> DataFrame:

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions import fractional_hours_between, round_ratio, whole_hours_between
+from railyard.functions import fractional_hours_between, report_order, round_ratio, whole_hours_between
 from railyard.operators.curation import latest_trips, trip_view
 
 
@@ -80,7 +80,7 @@ def wagon_idle_time(trips: DataFrame) -> DataFrame:
         "wagon_id",
         round_ratio("gap_sum", "gap_count").alias("avg_idle_hrs"),
         F.col("max_gap").cast("long").alias("max_idle_hrs"),
-    )
+    ).orderBy(*report_order("avg_idle_hrs", "wagon_id"))
 
 
 def idle_time_report(trips: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions import delay_hours, round_ratio, title_label
+from railyard.functions import delay_hours, report_order, round_ratio, title_label
 from railyard.operators.curation import distinct_cargo, trip_view
 
 _EXACT = "decimal(38,0)"
@@ -124,7 +124,7 @@ def wagon_overloads(
     hit = _exceeds(F.col("total_load_tons"), F.col("capacity_tons"), over, not as_written)
     return lt.groupBy("wagon_id").agg(
         F.count(F.lit(1)).alias("total_trip"), F.count_if(F.coalesce(hit, F.lit(False))).alias("overloaded_trips")
-    )
+    ).orderBy(*report_order("overloaded_trips", "wagon_id"))
 
 
 def route_underloads(
@@ -136,7 +136,9 @@ def route_underloads(
     per_route = lt.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("total_trip"), F.count_if(F.coalesce(low, F.lit(False))).alias("underutilized_trips")
     )
-    return per_route.join(routes.select("route_id"), "route_id", "left_semi")
+    return per_route.join(routes.select("route_id"), "route_id", "left_semi").orderBy(
+        *report_order("underutilized_trips", "route_id")
+    )
 
 
 def load_vs_delay(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions import capitalized_label, percent, round_ratio, upper_label
+from railyard.functions import capitalized_label, percent, report_order, round_ratio, upper_label
 from railyard.operators.curation import distinct_maintenance
 from railyard.operators.utilization import classify_against_mean
 
@@ -31,13 +31,17 @@ def wagon_maintenance_measures(maintenance: DataFrame) -> DataFrame:
 def maintenance_frequency(maintenance: DataFrame) -> DataFrame:
     """Maintenance events per wagon group."""
     m = wagon_maintenance_measures(maintenance)
-    return m.select("wagon_id", F.col("events").alias("maintenance_count"))
+    return m.select("wagon_id", F.col("events").alias("maintenance_count")).orderBy(
+        *report_order("maintenance_count", "wagon_id")
+    )
 
 
 def wagon_downtime(maintenance: DataFrame) -> DataFrame:
     """Total downtime days per wagon group; NULL when no event has a known downtime."""
     m = wagon_maintenance_measures(maintenance)
-    return m.select("wagon_id", F.col("downtime").alias("total_downtime_days"))
+    return m.select("wagon_id", F.col("downtime").alias("total_downtime_days")).orderBy(
+        *report_order("total_downtime_days", "wagon_id")
+    )
 
 
 def maintenance_severity(maintenance: DataFrame) -> DataFrame:
@@ -47,13 +51,15 @@ def maintenance_severity(maintenance: DataFrame) -> DataFrame:
         "wagon_id",
         round_ratio("downtime", "downtime_count").alias("avg_downtime_per_event"),
         F.col("max_downtime").cast("int").alias("max_single_downtime"),
-    )
+    ).orderBy(*report_order("avg_downtime_per_event", "wagon_id"))
 
 
 def maintenance_report(maintenance: DataFrame) -> DataFrame:
     """The report's maintenance section: events and total downtime per wagon group."""
     m = wagon_maintenance_measures(maintenance)
-    return m.select("wagon_id", F.col("events").alias("maintenance_count"), F.col("downtime").alias("downtime_days"))
+    return m.select(
+        "wagon_id", F.col("events").alias("maintenance_count"), F.col("downtime").alias("downtime_days")
+    ).orderBy(*report_order("downtime_days", "wagon_id"))
 
 
 def maintenance_mix(maintenance: DataFrame) -> DataFrame:
@@ -73,7 +79,9 @@ def maintenance_risk(maintenance: DataFrame, high: str = "1.5", low: str = "0.7"
     """High, medium or low risk by total downtime against the mean of wagon totals (strict bounds)."""
     m = wagon_maintenance_measures(maintenance).select("wagon_id", F.col("downtime").alias("total_downtime"))
     labelled = classify_against_mean(m, "total_downtime", high, low, RISK_LABELS, inclusive=False)
-    return labelled.select("wagon_id", "total_downtime", F.col("_label").alias("maintenance_risk"))
+    return labelled.select("wagon_id", "total_downtime", F.col("_label").alias("maintenance_risk")).orderBy(
+        *report_order("total_downtime", "wagon_id")
+    )
 
 
 def registered_maintenance_measures(maintenance: DataFrame, wagons: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions import delay_hours, percent, round_ratio, trim_space, upper_label
+from railyard.functions import delay_hours, percent, report_order, round_ratio, trim_space, upper_label
 from railyard.operators.curation import latest_trips, trip_view
 from railyard.operators.idle import idle_measures
 from railyard.operators.ranking import rank_globally
@@ -13,11 +13,20 @@ from railyard.operators.ranking import rank_globally
 _EXACT = "decimal(38,0)"
 
 
-def trips_per_wagon(trips: DataFrame) -> DataFrame:
-    """Trips run by each wagon id as stored; NULL wagon ids form one row."""
+def trip_counts(trips: DataFrame) -> DataFrame:
+    """Trips per wagon id as stored (NULL wagon ids form one row), unordered."""
     return latest_trips(trips, ["wagon_id"]).groupBy("wagon_id").agg(F.count(F.lit(1)).alias("total_trips"))
 
 
+def trips_per_wagon(trips: DataFrame, ascending: bool = False) -> DataFrame:
+    """Trips run by each wagon id as stored; NULL wagon ids form one row.
+
+    Ordered by trip count, most first (the report) or fewest first
+    (``ascending=True``, the chart).
+    """
+    return trip_counts(trips).orderBy(*report_order("total_trips", "wagon_id", descending=not ascending))
+
+
 def classify_against_mean(
     df: DataFrame,
     value: str,
@@ -51,7 +60,7 @@ def classify_against_mean(
 
 def utilization_class(trips: DataFrame, high: str = "1.2", low: str = "0.8") -> DataFrame:
     """High, medium or low utilization by trip count against the mean (bounds inclusive)."""
-    counts = trips_per_wagon(trips)
+    counts = trip_counts(trips)
     labelled = classify_against_mean(
         counts,
         "total_trips",
@@ -69,10 +78,10 @@ def active_wagon_usage(wagons: DataFrame, trips: DataFrame, status: str = "Activ
     A wagon is active when its trimmed status equals ``status`` ignoring case.
     """
     active = wagons.filter(F.lower(trim_space("status")) == status.lower()).select("wagon_id", "status")
-    counts = trips_per_wagon(trips).filter(F.col("wagon_id").isNotNull())
+    counts = trip_counts(trips).filter(F.col("wagon_id").isNotNull())
     return active.join(counts, "wagon_id", "left").select(
         "wagon_id", "status", F.coalesce(F.col("total_trips"), F.lit(0)).cast("long").alias("total_trips")
-    )
+    ).orderBy(*report_order("total_trips", "wagon_id", descending=False))
 
 
 def wagon_trip_measures(trips: DataFrame, curated: bool = False) -> DataFrame:

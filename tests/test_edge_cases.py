@@ -249,3 +249,11 @@ def test_days_since_maintenance_same_day_counts(spark, t):
     got = by_key(health.trip_days_since_maintenance(t["trips"], m), "trip_id", "days_since_maintenance")
     assert got[1] == (0,)
     assert got[6] == (None,)
+
+
+def test_ranked_reports_keep_the_report_order(t):
+    assert [r.wagon_id for r in utilization.trips_per_wagon(t["trips"]).collect()] == ["w1", "w2", None]
+    assert [r.wagon_id for r in utilization.trips_per_wagon(t["trips"], ascending=True).collect()] == [None, "w2", "w1"]
+    assert [r.wagon_id for r in utilization.active_wagon_usage(t["wagons"], t["trips"]).collect()] == ["w3", "w2", "w1"]
+    assert [r.route_id for r in delays.route_delays(t["trips"], t["routes"]).collect()] == ["r1", "r2"]
+    assert [r.wagon_id for r in maintenance.maintenance_risk(t["maintenance"]).collect()] == ["w4", "w1", "w2"]
