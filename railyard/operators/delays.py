@@ -161,6 +161,26 @@ def zone_monthly_delay_trend(trips: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def week_start(ts: Column | str = "departure_time") -> Column:
+    """Monday of the week holding ``ts``, as a date."""
+    return F.to_date(F.date_trunc("week", ts if isinstance(ts, Column) else F.col(ts)))
+
+
+def route_weekly_delay_trend(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Delay rate and mean delay of every known route per week of departure (weeks start on Monday)."""
+    m = route_measures(trips, routes, [week_start().alias("week_start")])
+    return m.select(
+        "route_id",
+        "source",
+        "destination",
+        "week_start",
+        "total_trips",
+        "delayed_trips",
+        percent("delayed_trips", "total_trips").alias("delay_pct"),
+        _mean_delay().alias("avg_delay_hr"),
+    ).orderBy("route_id", "week_start")
+
+
 def corridor_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Delay rate and mean delay per (source, destination) station pair.
 

@@ -76,3 +76,12 @@ def maintenance_risk_stream(
     _run(reports.start_maintenance_totals(maintenance_stream(spark, data_dir, files_per_batch=files_per_batch),
                                           f"{out}/totals", f"{out}/checkpoint"))
     return reports.read_maintenance_risk(spark, f"{out}/totals")
+
+
+def route_delay_trend_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    out = output_dir or run_dir(spark, "route_delay_trend_stream")
+    _run(reports.start_route_delay_trend(trip_stream(spark, data_dir, files_per_batch=files_per_batch),
+                                         f"{out}/deltas", f"{out}/checkpoint"))
+    return reports.read_route_delay_trend(spark, f"{out}/deltas", read_table(spark, data_dir, "routes"))

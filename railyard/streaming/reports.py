@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railyard.functions import delay_hours, percent, round_ratio, title_label
 from railyard.operators.curation import latest_trips
+from railyard.operators.delays import week_start
 from railyard.operators.utilization import classify_against_mean
 from railyard.operators.maintenance import RISK_LABELS
 from railyard.sources.schemas import TRIPS
@@ -134,6 +135,62 @@ def read_zone_delays(spark: SparkSession, out_dir: str, routes: DataFrame) -> Da
     )
 
 
+# Weekly route delay trend ------------------------------------------------------------------
+
+WEEK_DELTA = T.StructType(
+    [
+        T.StructField("route_id", T.StringType()),
+        T.StructField("week_start", T.DateType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("delayed", T.LongType()),
+        T.StructField("delay_sum", T.LongType()),
+        T.StructField("delay_count", T.LongType()),
+    ]
+)
+
+
+def route_week_delta(changes: DataFrame) -> DataFrame:
+    """Signed trips, delayed trips and delay sums per (route, week of departure).
+
+    A re-sent trip that moved to another week or route retracts itself from
+    the old group and adds itself to the new one.
+    """
+    r = as_records(changes)
+    sign, d = F.col("sign").cast("long"), delay_hours()
+    return r.groupBy("route_id", week_start().alias("week_start")).agg(
+        F.sum(sign).alias("n"),
+        F.sum(F.when(d > 0, sign).otherwise(0)).alias("delayed"),
+        F.sum(F.coalesce(d.cast("long"), F.lit(0)) * sign).alias("delay_sum"),
+        F.sum(F.when(d.isNotNull(), sign).otherwise(0)).alias("delay_count"),
+    )
+
+
+def start_route_delay_trend(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep weekly route delay measures current; no watermark, so late records still update their week."""
+    return start_delta_query(trip_changes(records), route_week_delta, out_dir, checkpoint, **kw)
+
+
+def read_route_delay_trend(spark: SparkSession, out_dir: str, routes: DataFrame) -> DataFrame:
+    """Delay rate and mean delay per known route and week over the current record of every trip."""
+    g = read_deltas(spark, out_dir, WEEK_DELTA).groupBy("route_id", "week_start").agg(
+        F.sum("n").alias("total_trips"),
+        F.sum("delayed").alias("delayed_trips"),
+        F.sum("delay_sum").alias("delay_sum"),
+        F.sum("delay_count").alias("delay_count"),
+    )
+    m = g.filter(F.col("total_trips") > 0).join(routes, "route_id", "inner")
+    return m.select(
+        "route_id",
+        "source",
+        "destination",
+        "week_start",
+        F.col("total_trips").cast("long"),
+        F.col("delayed_trips").cast("long"),
+        percent("delayed_trips", "total_trips").alias("delay_pct"),
+        round_ratio("delay_sum", "delay_count").alias("avg_delay_hr"),
+    )
+
+
 # Trips per wagon ---------------------------------------------------------------------------
 
 WAGON_DELTA = T.StructType([T.StructField("wagon_id", T.StringType()), T.StructField("n", T.LongType())])

@@ -10,13 +10,13 @@ import os
 
 import pytest
 
-from railyard.plans import analyses, jobs
+from railyard.plans import analyses, jobs, streams
 from railyard.plans.sql import available, reference_sql
 from tests.compare import duckdb_rows, same_rows
 
 
 def _job(name):
-    for module in (analyses, jobs):
+    for module in (analyses, jobs, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise AssertionError(f"no job named {name}")

@@ -46,6 +46,7 @@ def landing(tmp_path, sf0001):
         (streams.route_delays_stream, lambda t, r: delays.route_delays(t, r)),
         (streams.trips_per_wagon_stream, lambda t, r: utilization.trips_per_wagon(t)),
         (streams.trip_latest_state_stream, lambda t, r: latest_trips(t)),
+        (streams.route_delay_trend_stream, lambda t, r: delays.route_weekly_delay_trend(t, r)),
     ],
 )
 def test_stream_resumes_and_matches_batch(spark, sf0001, landing, tmp_path, job, batch):
