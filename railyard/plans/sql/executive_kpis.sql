@@ -1,6 +1,6 @@
 -- One row of the dashboard's key figures.
 WITH latest AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY recorded_at DESC) = 1), m AS (SELECT DISTINCT maintenance_id, wagon_id, maintenance_date, maintenance_type, downtime_days FROM maintenance), c AS (SELECT DISTINCT consignment_id, trip_id, cargo_type, weight_tons FROM cargo),
-d AS (SELECT count(*)::BIGINT AS total_trips, count_if(actual_duration_hrs - planned_duration_hrs > 0) AS dl,
+d AS (SELECT count(*)::BIGINT AS total_trips, count(*) FILTER (WHERE actual_duration_hrs - planned_duration_hrs > 0) AS dl,
              sum(actual_duration_hrs - planned_duration_hrs) AS ds, count(actual_duration_hrs - planned_duration_hrs) AS dc,
              count(DISTINCT wagon_id) + max(CASE WHEN wagon_id IS NULL THEN 1 ELSE 0 END) AS groups FROM latest),
 g AS (SELECT wagon_id, date_sub('hour', lag(arrival_time) OVER (PARTITION BY wagon_id ORDER BY departure_time, trip_id), departure_time) AS gap FROM latest),

@@ -1,6 +1,6 @@
 -- Fleet size, trips, trips per wagon and delay rate per wagon type.
 WITH latest AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY recorded_at DESC) = 1),
-c AS (SELECT wagon_id, count(*) AS n, count_if(actual_duration_hrs - planned_duration_hrs > 0) AS d
+c AS (SELECT wagon_id, count(*) AS n, count(*) FILTER (WHERE actual_duration_hrs - planned_duration_hrs > 0) AS d
       FROM latest WHERE wagon_id IS NOT NULL GROUP BY wagon_id),
 g AS (SELECT upper(regexp_replace(w.wagon_type, '^\s+|\s+$', '', 'g')) AS wagon_type,
              count(*)::BIGINT AS wagons, coalesce(sum(c.n), 0)::BIGINT AS total_trips, coalesce(sum(c.d), 0)::BIGINT AS delayed_trips
