@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -269,7 +269,7 @@ def start_maintenance_totals(events: DataFrame, out_dir: str, checkpoint: str, *
 def read_maintenance_risk(spark: SparkSession, out_dir: str, high: str = "1.5", low: str = "0.7") -> DataFrame:
     """Risk labels over each wagon's newest total (labels depend on the current mean)."""
     d = read_deltas(spark, out_dir, TOTALS_DELTA)
-    newest = Window.partitionBy("wagon_id").orderBy(F.col("batch_id").desc())
-    current = d.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").select("wagon_id", "total_downtime")
+    # One row per wagon and batch that changed it; the newest batch holds the running total.
+    current = d.groupBy("wagon_id").agg(F.max_by("total_downtime", "batch_id").alias("total_downtime"))
     labelled = classify_against_mean(current, "total_downtime", high, low, RISK_LABELS, inclusive=False)
     return labelled.select("wagon_id", "total_downtime", F.col("_label").alias("maintenance_risk"))
