@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions import capitalized_label, percent, report_order, round_ratio, upper_label
 from railyard.operators.curation import distinct_maintenance
+from railyard.operators.ranking import rank_globally
 from railyard.operators.utilization import classify_against_mean
 
 RISK_LABELS = ("high risk", "low risk", "medium risk")
@@ -75,12 +76,86 @@ def maintenance_mix(maintenance: DataFrame) -> DataFrame:
     )
 
 
-def maintenance_risk(maintenance: DataFrame, high: str = "1.5", low: str = "0.7") -> DataFrame:
-    """High, medium or low risk by total downtime against the mean of wagon totals (strict bounds)."""
+def risk_labels(maintenance: DataFrame, high: str = "1.5", low: str = "0.7") -> DataFrame:
+    """``wagon_id, total_downtime, maintenance_risk`` per wagon group, unordered."""
     m = wagon_maintenance_measures(maintenance).select("wagon_id", F.col("downtime").alias("total_downtime"))
     labelled = classify_against_mean(m, "total_downtime", high, low, RISK_LABELS, inclusive=False)
-    return labelled.select("wagon_id", "total_downtime", F.col("_label").alias("maintenance_risk")).orderBy(
-        *report_order("total_downtime", "wagon_id")
+    return labelled.select("wagon_id", "total_downtime", F.col("_label").alias("maintenance_risk"))
+
+
+def maintenance_risk(maintenance: DataFrame, high: str = "1.5", low: str = "0.7") -> DataFrame:
+    """High, medium or low risk by total downtime against the mean of wagon totals (strict bounds)."""
+    return risk_labels(maintenance, high, low).orderBy(*report_order("total_downtime", "wagon_id"))
+
+
+def preventive_maintenance_priority(maintenance: DataFrame, high: str = "1.5", low: str = "0.7") -> DataFrame:
+    """High-risk wagons in the order their preventive maintenance is overdue.
+
+    A wagon is high risk as in ``maintenance_risk``. Days since its last
+    preventive event are counted up to the newest maintenance date in the
+    table (the log's own "today"), so the list does not shift with the clock.
+    Wagons never maintained preventively come first, then the longest since
+    their last preventive event; ties go to more downtime, then ``wagon_id``.
+    ``priority`` numbers the list from 1.
+    """
+    e = distinct_maintenance(maintenance, ["wagon_id", "maintenance_date", "maintenance_type"])
+    kind = capitalized_label("maintenance_type")
+    history = e.filter(F.col("wagon_id").isNotNull()).groupBy("wagon_id").agg(
+        F.count_if(kind == "Preventive").alias("preventive_events"),
+        F.count_if(kind == "Corrective").alias("corrective_events"),
+        F.max(F.when(kind == "Preventive", F.col("maintenance_date"))).alias("last_preventive_date"),
+        F.max("maintenance_date").alias("last_maintenance_date"),
+    )
+    as_of = e.agg(F.max("maintenance_date").alias("_as_of"))
+    risky = risk_labels(maintenance, high, low).filter(F.col("maintenance_risk") == "high risk")
+    # ``as_of`` is a one-row aggregate: a bounded broadcast.
+    j = risky.join(history, "wagon_id").crossJoin(F.broadcast(as_of)).withColumn(
+        "days_since_preventive", F.datediff("_as_of", "last_preventive_date")
+    )
+    ranked = rank_globally(
+        j,
+        [
+            F.col("days_since_preventive").desc_nulls_first(),
+            F.col("total_downtime").desc_nulls_last(),
+            F.col("wagon_id").asc(),
+        ],
+        position_col="priority",
+    )
+    return ranked.select(
+        "priority",
+        "wagon_id",
+        "total_downtime",
+        "preventive_events",
+        "corrective_events",
+        "last_preventive_date",
+        "days_since_preventive",
+        "last_maintenance_date",
+    )
+
+
+def downtime_pareto_wagons(maintenance: DataFrame) -> DataFrame:
+    """Wagons ranked by their total downtime days, with each one's share and the cumulative share."""
+    e = distinct_maintenance(maintenance, ["wagon_id", "downtime_days"])
+    per_wagon = (
+        e.filter(F.col("wagon_id").isNotNull())
+        .groupBy("wagon_id")
+        .agg(F.sum(F.col("downtime_days").cast("long")).alias("downtime_days"))
+        .filter(F.col("downtime_days") > 0)
+    )
+    total = per_wagon.agg(F.sum("downtime_days").alias("_total"))
+    ranked = rank_globally(
+        per_wagon,
+        [F.col("downtime_days").desc(), F.col("wagon_id").asc()],
+        running="downtime_days",
+        running_col="_cum",
+    )
+    # ``total`` is a one-row aggregate.
+    return ranked.crossJoin(F.broadcast(total)).select(
+        "wagon_id",
+        "downtime_days",
+        "position",
+        percent("downtime_days", "_total").alias("share_pct"),
+        percent("_cum", "_total").alias("cumulative_pct"),
     )
 
 

@@ -189,6 +189,14 @@ def maintenance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.maintenance_report(*_read(spark, data_dir, "maintenance"))
 
 
+def preventive_maintenance_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.preventive_maintenance_priority(*_read(spark, data_dir, "maintenance"))
+
+
+def downtime_pareto_wagons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.downtime_pareto_wagons(*_read(spark, data_dir, "maintenance"))
+
+
 def wagon_age_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.wagon_age_downtime(*_read(spark, data_dir, "wagons", "maintenance"))
 

@@ -257,3 +257,28 @@ def test_ranked_reports_keep_the_report_order(t):
     assert [r.wagon_id for r in utilization.active_wagon_usage(t["wagons"], t["trips"]).collect()] == ["w3", "w2", "w1"]
     assert [r.route_id for r in delays.route_delays(t["trips"], t["routes"]).collect()] == ["r1", "r2"]
     assert [r.wagon_id for r in maintenance.maintenance_risk(t["maintenance"]).collect()] == ["w4", "w1", "w2"]
+
+
+def test_preventive_priority_and_downtime_pareto(spark):
+    from tests.fixture import d
+
+    # Made-up events: x was never serviced preventively, z's event is re-sent as a copy,
+    # and the NULL-wagon event sets the newest date of the log (2024-04-15).
+    m = frame(spark, "maintenance", [
+        ("a", "x", d("2024-01-01"), " corrective ", 30, None),
+        ("b", "y", d("2024-01-10"), "Preventive", 25, None),
+        ("c", "y", d("2024-03-01"), "corrective", 5, None),
+        ("e", "z", d("2024-02-01"), "Preventive", 30, None),
+        ("e", "z", d("2024-02-01"), "Preventive", 30, None),
+        ("f", "q", d("2024-04-01"), "Preventive", 1, None),
+        ("g", "r", d("2024-04-01"), "Preventive", 2, None),
+        ("h", "s", d("2024-04-01"), "Preventive", 2, None),
+        ("i", None, d("2024-04-15"), "Preventive", 1, None),
+    ])
+    # Totals 30, 30, 30, 1, 2, 2 and 1 (NULL group): mean 97/7, so only x, y and z exceed 1.5 x mean.
+    got = rows(maintenance.preventive_maintenance_priority(m), "priority", "wagon_id", "preventive_events",
+               "corrective_events", "days_since_preventive")
+    assert got == [(1, "x", 0, 1, None), (2, "y", 1, 1, 96), (3, "z", 1, 0, 74)]
+    pareto = rows(maintenance.downtime_pareto_wagons(m), "position", "wagon_id", "share_pct", "cumulative_pct")
+    assert pareto == [(1, "x", 31.58, 31.58), (2, "y", 31.58, 63.16), (3, "z", 31.58, 94.74),
+                      (4, "r", 2.11, 96.84), (5, "s", 2.11, 98.95), (6, "q", 1.05, 100.0)]
