@@ -181,6 +181,37 @@ def route_weekly_delay_trend(trips: DataFrame, routes: DataFrame) -> DataFrame:
     ).orderBy("route_id", "week_start")
 
 
+def persistent_bottleneck_routes(trips: DataFrame, routes: DataFrame, pct: float = 40, hours: float = 6) -> DataFrame:
+    """How often each known route is a bottleneck, month by month of departure.
+
+    A route is a bottleneck in a month when, over that month's trips, its
+    rounded delay rate exceeds ``pct`` and its rounded mean delay exceeds
+    ``hours`` (the ``bottleneck_routes`` rule). Every route with trips is
+    listed with its active months, bottleneck months and their share, so a
+    route that is bad most months stands apart from one with a single bad month.
+    """
+    month = F.date_trunc("month", F.col("departure_time"))
+    m = route_measures(trips, routes, [month.alias("_month")])
+    flagged = m.withColumn(
+        "_bad",
+        (percent("delayed_trips", "total_trips") > F.lit(pct)) & (_mean_delay() > F.lit(hours)),
+    )
+    g = flagged.groupBy("route_id", "source", "destination").agg(
+        F.count(F.lit(1)).alias("active_months"),
+        F.count_if(F.col("_bad")).alias("bottleneck_months"),
+        F.sum("total_trips").alias("total_trips"),
+    )
+    return g.select(
+        "route_id",
+        "source",
+        "destination",
+        "total_trips",
+        "active_months",
+        "bottleneck_months",
+        percent("bottleneck_months", "active_months").alias("bottleneck_month_pct"),
+    ).orderBy(*report_order("bottleneck_month_pct", "route_id"))
+
+
 def corridor_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
     """Delay rate and mean delay per (source, destination) station pair.
 

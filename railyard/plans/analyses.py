@@ -66,6 +66,10 @@ def route_weekly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.route_weekly_delay_trend(*_read(spark, data_dir, "trips", "routes"))
 
 
+def persistent_bottleneck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delays.persistent_bottleneck_routes(*_read(spark, data_dir, "trips", "routes"))
+
+
 def worst_trips_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.worst_trips_per_route(*_read(spark, data_dir, "trips", "routes"))
 
