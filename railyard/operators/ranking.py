@@ -48,8 +48,11 @@ def rank_globally(
     offsets = sizes.withColumn("_row_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
     if running is not None:
         offsets = offsets.withColumn("_sum_offset", F.coalesce(F.sum("_part_sum").over(before), F.lit(0)))
-    # At most (partitions + groups) rows: bounded by the shuffle partition count and the group count.
-    joined = local.join(F.broadcast(offsets.drop("_rows", "_part_sum")), ["_part", *keys])
+    offsets = offsets.drop("_rows", "_part_sum")
+    # Without groups the offsets hold one row per partition, a proven bound, so they
+    # are broadcast. With groups they grow with the group count; the join is then left
+    # to adaptive execution, which broadcasts them only when they turn out small.
+    joined = local.join(offsets if keys else F.broadcast(offsets), ["_part", *keys])
     out = joined.withColumn(position_col, (F.col("_local_pos") + F.col("_row_offset")).cast("long"))
     if running is not None:
         out = out.withColumn(running_col, F.col("_local_sum") + F.col("_sum_offset"))
