@@ -56,14 +56,15 @@ def read_deltas(spark: SparkSession, out_dir: str, schema: T.StructType) -> Data
 
 # Trip state -------------------------------------------------------------------------------
 
-def current_record_delta(changes: DataFrame) -> DataFrame:
-    """The new current record of every trip that changed in the batch."""
-    return as_records(changes).filter(F.col("sign") == 1).drop("sign")
-
-
 def start_trip_latest_state(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep the current record of every trip, upserted per micro-batch by ``trip_id``."""
-    return start_delta_query(trip_changes(records), current_record_delta, out_dir, checkpoint, **kw)
+    """Keep the current record of every trip, upserted per micro-batch by ``trip_id``.
+
+    No streaming state is needed: each micro-batch stores the newest record of
+    every trip it carries (a partial aggregate on the JVM), and the reader takes
+    the newest across batches. A maximum of per-batch maxima is the overall
+    maximum, so the table is the same for any micro-batch split.
+    """
+    return start_delta_query(records, latest_trips, out_dir, checkpoint, **kw)
 
 
 def read_trip_latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
