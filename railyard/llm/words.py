@@ -81,7 +81,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and where each text begins; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -98,7 +98,7 @@ def _text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(texts: pa.Array, codes: np.ndarray = PLAIN) -> Words:
     """Split every text into words and hash them; ``codes`` says what separates words."""
-    data, bounds = _text_bytes(texts)
+    data, bounds = text_bytes(texts)
     inside = codes[data] != 0 if len(data) <= _SLICE_BYTES else np.concatenate(
         [codes[data[i : i + _SLICE_BYTES]] != 0 for i in range(0, len(data), _SLICE_BYTES)]
     )
