@@ -2,10 +2,38 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.llm import decontamination, passages
+from railyard.llm import (
+    decontamination,
+    mixing,
+    near_duplicates,
+    neighbours,
+    passages,
+    personal_data,
+    token_files,
+    tokens,
+    toxicity,
+    url_filter,
+)
 from railyard.llm.tables import read_corpus_table
+from railyard.sources.store import run_dir
+
+#: Hosts and path beginnings with the verdict on the pages below them.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
+    """Path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names on every machine."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +41,51 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.repeated_passage_report(read_corpus_table(spark, data_dir, "documents"))
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix with set shares for the sources."""
+    return mixing.mixture_report(read_corpus_table(spark, data_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced; set ``spark.railyard.pseudonymKey`` to a secret of your own."""
+    key = spark.conf.get("spark.railyard.pseudonymKey", "railyard")
+    return personal_data.pseudonymise(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each document, and which documents exceed a context of 1,024."""
+    return tokens.token_count_report(read_corpus_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by nine tenths of their three-word shingles."""
+    return near_duplicates.link_near_duplicates(read_corpus_table(spark, data_dir, "documents"), percent=90, size=3)
+
+
+def token_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all documents as packed token ids, and read back where each one lies."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return token_files.token_file_report(documents, run_dir(spark, "token_table"), tokenizer_file())
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents contain passages of benchmark items, and how much of them."""
     documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contamination_report(documents, benchmark)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity.toxicity_report(documents, labels)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the URL rules allow."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, run_dir(spark, "url_rules"))
