@@ -8,9 +8,9 @@ prefixes have no partner at all. The steps:
 1. Documents with the same set become one set, and sets with the same size and
    prefix become one group. Only groups are joined.
 2. For each shingle in several prefixes, all its groups are compared with one
-   hub, the group in which the fewest rarer shingles come before it. In a large
-   family of near copies that is the common original, so the family falls into
-   one component without comparing all its pairs.
+   hub, the group with fewest prefix shingles of its own. In a large family of
+   near copies that is the common original, so the family falls into one
+   component without comparing all its pairs.
 3. Group pairs that share a prefix shingle but lie in different components are
    filtered by size, by the places of the shared shingle, and by 1024-bit parity
    maps that bound the overlap from above. Members of the pairs that remain are
@@ -35,9 +35,10 @@ from railyard.sources.store import materialize, run_dir
 
 #: A word is frequent from this share of all words on, so there are at most 1 / FREQUENT frequent words.
 FREQUENT = 3e-6
-_MAP_BITS = 1024
+#: Bits of a set's parity map, of a brief one for the join, and of a wide one that large sets have as well.
+_MAP_BITS, _BRIEF_BITS, _WIDE_BITS, _LARGE_SET = 1024, 256, 16384, 2000
 _BROADCAST_KEYS = 2_000_000
-_SETS = "key bigint, n bigint, set binary, prefix array<bigint>, map array<bigint>"
+_SETS = "key bigint, n bigint, set binary, prefix array<bigint>, map array<bigint>, brief array<bigint>, wide array<bigint>"
 
 
 class _Levels:
@@ -104,21 +105,31 @@ def _set_id(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
 
 
+def _parity_map(shingles: np.ndarray, bits: int) -> np.ndarray:
+    """One bit for each remainder modulo ``bits``: whether an odd number of shingles has it.
+
+    Where the maps of two sets differ, so do the sets: in one shingle at least for each bit.
+    """
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _describe_sets(size: int, percent: int, levels: _Levels) -> Callable:
     """For each text: the size of its set, its identity, its prefix and its parity map."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in row_slices(batch["text"]):
-                rows = {"n": [], "set": [], "prefix": [], "map": []}
+                rows = {"n": [], "set": [], "prefix": [], "map": [], "brief": [], "wide": []}
                 for shingles in _shingle_sets(hash_words(batch["text"][low:high], FOLDED), size, levels):
                     n = len(shingles)
-                    odd = np.bincount((shingles & np.uint64(_MAP_BITS - 1)).astype(np.int64), minlength=_MAP_BITS) & 1
                     rows["n"].append(n)
                     rows["set"].append(_set_id(shingles))
                     rows["prefix"].append(shingles[: n + -percent * n // 100 + 1].view(np.int64) if n else [])
-                    rows["map"].append(np.packbits(odd.astype(bool)).view(np.int64))
-                types = {"n": pa.int64(), "set": pa.binary(), "prefix": pa.list_(pa.int64()), "map": pa.list_(pa.int64())}
+                    rows["map"].append(_parity_map(shingles, _MAP_BITS))
+                    rows["brief"].append(_parity_map(shingles, _BRIEF_BITS))
+                    rows["wide"].append(_parity_map(shingles, _WIDE_BITS) if n >= _LARGE_SET else None)
+                types = {"n": pa.int64(), "set": pa.binary()} | dict.fromkeys(["prefix", "map", "brief", "wide"], pa.list_(pa.int64()))
                 columns = {name: pa.array(rows[name], kind) for name, kind in types.items()}
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][low:high], "key": batch["key"][low:high]} | columns)
 
@@ -130,6 +141,12 @@ def _similar(a: Column, b: Column, common: Column, percent: int) -> Column:
     return common * 100 >= (a + b - common) * percent
 
 
+def _difference(a: Column, b: Column) -> Column:
+    """The bits in which two parity maps differ; 0 if one is missing."""
+    bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+
+
 def _fetch_sets(documents: DataFrame, sets: DataFrame, size: int, levels: _Levels) -> DataFrame:
     """The shingles of ``sets`` (set, key), built again from one text each."""
     keys = sets.select("key").distinct()
@@ -149,9 +166,9 @@ def _fetch_sets(documents: DataFrame, sets: DataFrame, size: int, levels: _Level
 
 def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame, folder: str, size: int, percent: int, levels: _Levels) -> DataFrame:
     """Those of the set pairs (a, b) that are linked."""
-    brief = sets.select("set", "key", "n", "map")
+    brief = sets.select("set", "key", "n", "map", "wide")
     sides = [brief.select(*(F.col(c).alias(f"{c}_{side}") for c in brief.columns)) for side in "ab"]
-    differ = F.aggregate(F.zip_with("map_a", "map_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    differ = F.greatest(_difference(F.col("map_a"), F.col("map_b")), _difference(F.col("wide_a"), F.col("wide_b")))
     likely = (
         pairs.join(sides[0], F.col("a") == F.col("set_a")).join(sides[1], F.col("b") == F.col("set_b"))
         .filter(_similar(F.col("n_a"), F.col("n_b"), F.floor((F.col("n_a") + F.col("n_b") - differ) / 2), percent))
@@ -192,21 +209,31 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every set with the leading set of the hub of each shared prefix shingle, and of its own group."""
-    hubs = postings.groupBy("shingle").agg(F.count("*").alias("uses"), F.min(F.struct("place", "n", "leader")).alias("hub")).filter("uses > 1")
-    pairs = postings.join(hubs, "shingle").select("group", F.col("hub.leader").alias("b")).union(groups.select("group", "leader"))
+    """Every set with the leading set of the hub of each shared prefix shingle, and of its own group.
+
+    The hub is the group that has fewest prefix shingles to itself.
+    """
+    alone = groups.select("group", "leader", F.size("prefix").alias("length")).join(postings.groupBy("group").agg(F.count("*").alias("uses")), "group")
+    placed = postings.select("shingle", "group").join(alone.select("group", "leader", (F.col("length") - F.col("uses")).alias("own")), "group")
+    hubs = placed.groupBy("shingle").agg(F.min(F.struct("own", "leader")).alias("hub"))
+    pairs = postings.select("shingle", "group").join(hubs, "shingle").select("group", F.col("hub.leader").alias("b")).union(groups.select("group", "leader"))
     return pairs.distinct().join(sets.select("group", F.col("set").alias("a")), "group").filter("a != b").select("a", "b").distinct()
 
 
-def _open_pairs(postings: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different components whose groups share a prefix shingle and may be similar enough."""
+def _open_pairs(postings: DataFrame, groups: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components whose groups share a prefix shingle and may be similar enough.
+
+    Groups of one set have its brief parity map, which rules out most pairs within the join.
+    """
     placed = sets.join(roots, F.col("set") == F.col("node"), "left").select("group", "set", F.coalesce("root", "set").alias("root"))
     spread = placed.groupBy("group").agg(F.min("root").alias("low"), F.max("root").alias("high"))
     labelled = postings.join(spread, "group")
     unsettled = labelled.groupBy("shingle").agg(F.min("low").alias("least"), F.max("high").alias("most")).filter("least != most").select("shingle")
-    labelled = labelled.join(unsettled, "shingle").select("shingle", "group", "n", "place", "low", "high")
+    labelled = labelled.join(unsettled, "shingle").join(groups.select("group", "brief"), "group")
     x, y = labelled.alias("x"), labelled.alias("y")
     left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))  # at most so many shingles in common
+    differ = sum((F.bit_count(F.col("x.brief")[i].bitwiseXOR(F.col("y.brief")[i])) for i in range(_BRIEF_BITS // 64)), F.lit(0))
+    left = F.least(left, F.floor((F.col("x.n") + F.col("y.n") - F.coalesce(differ, F.lit(0))) / 2))
     together = (F.col("x.low") == F.col("x.high")) & (F.col("y.low") == F.col("y.high")) & (F.col("x.low") == F.col("y.low"))
     matches = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group"))
     group_pairs = (
@@ -233,16 +260,17 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5)
     levels = _frequent_words(documents)
     described = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").mapInArrow(_describe_sets(size, percent, levels), f"doc_id bigint, {_SETS}")
     features = materialize(described, f"{folder}/documents")
-    distinct = features.filter("n > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("key", "n", "prefix", "map")))
+    distinct = features.filter("n > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("key", "n", "prefix", "map", "brief", "wide")))
     sets = materialize(distinct.withColumn("group", F.xxhash64("n", "prefix")), f"{folder}/sets")
-    groups = sets.groupBy("group", "n", "prefix").agg(F.min("set").alias("leader"))
-    postings = groups.select("group", "n", "leader", F.posexplode("prefix").alias("place", "shingle"))
+    only_map = F.when(F.count("*") == 1, F.first("brief")).alias("brief")
+    groups = materialize(sets.groupBy("group", "n", "prefix").agg(F.min("set").alias("leader"), only_map), f"{folder}/groups")
+    postings = groups.select("group", F.col("n").cast("int"), F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
     postings = materialize(postings.join(shared, "shingle"), f"{folder}/postings")
 
     near_hubs = _linked(_hub_pairs(postings, groups, sets), sets, documents, f"{folder}/hubs", size, percent, levels)
     links = materialize(near_hubs, f"{folder}/hubs/links")
-    rest = _open_pairs(postings, sets, connected(links), percent)
+    rest = _open_pairs(postings, groups, sets, connected(links), percent)
     links = links.union(_linked(rest, sets, documents, f"{folder}/rest", size, percent, levels))
 
     named = features.select("doc_id", "n", "set").join(connected(links), F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
