@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from railyard.llm.tokens import text_encoder
 from railyard.llm.words import row_slices
 
-BLOCK_IDS = 1 << 18
+BLOCK_IDS = 1 << 20
 RUN_IDS = 1 << 10
 #: Ids in a word and bits of each, by selector.
 PACKING = [(1, 60), (60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60)]
@@ -45,17 +45,16 @@ _SCHEMA = (
 
 def _selectors(ids: np.ndarray) -> np.ndarray:
     """For each place, the selector that packs most ids from there on without leaving the run."""
-    n, place = len(ids), np.arange(len(ids), dtype=np.int64)
-    room = np.minimum((place // RUN_IDS + 1) * RUN_IDS, n) - place
-    chosen = np.zeros(n, np.int8)
-    for selector in range(len(PACKING) - 1, 0, -1):
+    room = RUN_IDS - np.arange(len(ids)) % RUN_IDS
+    widths = np.frexp(ids.astype(np.float64))[1].astype(np.uint8)
+    chosen, widest, size = (widths <= _WIDTHS[-1]).astype(np.int8) * (len(PACKING) - 1), widths, 1
+    for selector in range(len(PACKING) - 2, 0, -1):
         count, bits = PACKING[selector]
-        wide = np.where(ids >> np.uint64(bits) != 0, place, n)
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        fits = (next_wide - place >= count) & (room >= count)
-        if not fits.any():
+        # the widest of `count` ids, from two overlapping stretches of `size`
+        widest, size = np.maximum(widest[: len(widest) - count + size], widest[count - size :]), count
+        if not len(widest):
             break
-        chosen[fits] = selector
+        chosen[: len(widest)][(widest <= bits) & (room[: len(widest)] >= count)] = selector
     return chosen
 
 

@@ -1,8 +1,8 @@
 """Encode whole texts with a tokenizer file inside Spark tasks, and count their tokens.
 
 Byte-level BPE dominates the cost of a corpus job, and the same pieces of text
-come up again and again. Texts are therefore split before spaces that begin a
-new piece for such a tokenizer, each distinct piece of a batch is encoded once,
+come up again and again. Texts are therefore split where such a tokenizer always begins a new
+piece, before a space and a word and between a word and its punctuation, each distinct piece of a batch is encoded once,
 and every Python worker keeps the pieces it has met. The split never changes the
 result; other kinds of tokenizer get their texts whole.
 """
@@ -24,7 +24,18 @@ from railyard.llm.words import row_slices, text_bytes
 
 #: White space, and the first bytes of white space outside ASCII (and of other characters, which costs only a split).
 _NO_SPLIT_BEFORE = [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]
-_KEPT_PIECES = 300_000
+_LETTERS = [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]
+_KEPT_PIECES = 1_000_000
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: its own if visible, else one from 256 up."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: chr(byte) for byte in visible} | {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 class TextEncoder:
@@ -48,8 +59,12 @@ class TextEncoder:
         if before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"] and not parts["normalizer"]:
             specials = [t["content"].encode() for t in parts["added_tokens"]]
             if not any(b" " in t for t in specials):
+                self.encode_word = tokenizer.model.tokenize
                 self.safe_before = np.ones(256, bool)
                 self.safe_before[_NO_SPLIT_BEFORE + [t[0] for t in specials]] = False
+                self.letter, self.mark = np.zeros((2, 256), bool)
+                self.letter[_LETTERS] = True
+                self.mark[[mark for mark in b".,;:!?" if not any(mark in t for t in specials)]] = True
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts cut into pieces that are encoded alike alone, and the first piece of each text."""
@@ -58,10 +73,25 @@ class TextEncoder:
         begins[bounds] = True
         if self.safe_before is not None and len(data) > 1:
             begins[:-2] |= (data[:-1] == 0x20) & self.safe_before[data[1:]]
+            begins[1:-1] |= self.letter[data[:-1]] & self.mark[data[1:]]
         offsets = np.flatnonzero(begins)
         pieces = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
         return pieces, np.searchsorted(offsets, bounds)
 
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece. A single word skips the library's search for words."""
+        coded, mixed = {}, pieces
+        if self.safe_before is not None:
+            mixed = []
+            for piece in pieces:
+                if piece.removeprefix(" ").isalpha():
+                    letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                    coded[piece] = array("I", [token.id for token in self.encode_word(letters)]).tobytes()
+                else:
+                    mixed.append(piece)
+        coded.update(zip(mixed, (array("I", ids).tobytes() for ids in self.encode_all(mixed)), strict=True))
+        return coded
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of the distinct pieces, where each piece's begin, the piece at each place, and each text's first place."""
         pieces, first = self._pieces(texts)
@@ -69,8 +99,7 @@ class TextEncoder:
         found = distinct.dictionary.to_pylist()
         if len(self.known) > _KEPT_PIECES:
             self.known.clear()
-        new = [piece for piece in found if piece not in self.known]
-        ids = dict(zip(new, (array("I", ids).tobytes() for ids in self.encode_all(new)), strict=True))
+        ids = self._encode_pieces([piece for piece in found if piece not in self.known])
         own = [ids.get(piece) or self.known.get(piece, b"") for piece in found]
         self.known.update((piece, coded) for piece, coded in ids.items() if len(piece) <= 64)
         bounds = np.concatenate([[0], np.cumsum([len(coded) // 4 for coded in own], dtype=np.int64)])
