@@ -51,8 +51,14 @@ def exact_mean_of_ratios(numerator: Column | str, denominator: Column | str) ->
 
 
 def mean_of_ratios(scaled_sum: str, count: str) -> Column:
-    """Round the mean built by ``exact_mean_of_ratios`` half away from zero to 2 places."""
-    return round_ratio(F.col(scaled_sum), F.col(count).cast(_EXACT) * F.lit(_MEAN_SCALE).cast(_EXACT))
+    """Round the mean built by ``exact_mean_of_ratios`` half away from zero to 2 places.
+
+    The mean is first rounded to 12 places, which undoes the truncation of the
+    ratios: 1/3 and 203/300 average exactly 0.505, a tie.
+    """
+    places = F.lit(10**12).cast(_EXACT)
+    mean = F.round(F.col(scaled_sum) / (F.col(count) * F.lit(_MEAN_SCALE // 10**12)).cast(_EXACT)).cast(_EXACT)
+    return round_ratio(mean, places)
 
 
 def _both_sides(trips: DataFrame, maintenance: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def _positive_probability(scored: DataFrame) -> F.Column:
 def trip_delay_features(
     trips: DataFrame, routes: DataFrame, wagons: DataFrame, cargo: DataFrame, maintenance: DataFrame
 ) -> DataFrame:
-    """One row per latest trip with a known delay: label ``delayed`` and its features.
+    """One row per latest trip: its features, and the label ``delayed``, null while the delay is not known.
 
     Features known at dispatch: route, zone and distance; wagon type, capacity
     and age; planned hours; departure month, weekday and hour; load as a share
@@ -57,7 +57,6 @@ def trip_delay_features(
     t = latest_trips(
         trips, ["wagon_id", "route_id", "departure_time", "planned_duration_hrs", "actual_duration_hrs"]
     ).withColumn("delay_hr", delay_hours())
-    t = t.filter(F.col("delay_hr").isNotNull())
     since = trip_days_since_maintenance(trips, maintenance).select("trip_id", "days_since_maintenance")
     r = routes.select("route_id", "distance_km", title_label("zone").alias("zone"))
     w = wagons.select("wagon_id", upper_label("wagon_type").alias("wagon_type"), "capacity_tons", "wagon_age_years")
@@ -111,15 +110,16 @@ def trip_delay_model(
     maintenance: DataFrame,
     train_fraction: float = 0.8,
 ) -> DataFrame:
-    """Train a delay classifier on earlier trips and score every trip.
+    """Train a delay classifier on earlier trips and score every trip, those still under way included.
 
     Returns ``trip_id, departure_time, split, delayed, delay_probability,
-    predicted_delayed``; the ``test`` rows are the held-out later trips.
+    predicted_delayed``. Later trips are held out as ``test``; ``delayed`` is
+    null while a trip's delay is not known.
     """
     feats = _time_split(trip_delay_features(trips, routes, wagons, cargo, maintenance), "departure_time", train_fraction)
     numeric = ["distance_km", "capacity_tons", "wagon_age_years", "planned_hours", "month", "weekday", "hour",
                "load_share", "no_cargo", "days_since_maintenance"]
-    model = _classifier(["route_id", "zone", "wagon_type"], numeric, "delayed").fit(feats.filter(F.col("split") == "train"))
+    model = _classifier(["route_id", "zone", "wagon_type"], numeric, "delayed").fit(feats.filter("split = 'train' and delayed is not null"))
     scored = model.transform(feats)
     return scored.select(
         "trip_id",
@@ -145,7 +145,7 @@ def maintenance_need_features(
     in ``m``; running totals of trips and of preventive and corrective events
     up to ``m``; months since the last event; age and capacity. The label
     ``needs_corrective`` is 1 when a corrective event falls in the next
-    ``horizon_months`` months. Running totals use a window over each wagon's
+    ``horizon_months`` months, and null where these reach past the data. Running totals use a window over each wagon's
     months, so a window partition holds at most one row per calendar month.
     """
     t = latest_trips(trips, ["wagon_id", "departure_time", "planned_duration_hrs", "actual_duration_hrs"]).filter(
@@ -175,7 +175,7 @@ def maintenance_need_features(
         "m",
         F.col("trips").cast("double").alias("trips"),
         F.col("delayed").cast("double").alias("delayed"),
-        F.coalesce(F.col("avg_load_tons") / F.col("capacity_tons"), F.lit(0.0)).alias("load_share"),
+        F.coalesce(F.try_divide("avg_load_tons", "capacity_tons"), F.lit(0.0)).alias("load_share"),
         F.sum("trips").over(upto).cast("double").alias("trips_to_date"),
         F.sum("corrective").over(upto).cast("double").alias("corrective_to_date"),
         F.sum("preventive").over(upto).cast("double").alias("preventive_to_date"),
@@ -184,9 +184,10 @@ def maintenance_need_features(
         F.coalesce(F.col("capacity_tons"), F.lit(0)).cast("double").alias("capacity_tons"),
         (F.coalesce(F.sum("corrective").over(ahead), F.lit(0)) > 0).cast("double").alias("needs_corrective"),
     )
-    # Snapshots too close to the end of the data have an incomplete look-ahead.
+    # Near the end of the data the look-ahead is incomplete and the label not known yet.
     last = snap.agg(F.max("m").alias("_last"))
-    return snap.crossJoin(F.broadcast(last)).filter(F.col("m") <= F.col("_last") - horizon_months).drop("_last")
+    known = F.col("m") <= F.col("_last") - horizon_months
+    return snap.crossJoin(F.broadcast(last)).withColumn("needs_corrective", F.when(known, F.col("needs_corrective"))).drop("_last")
 
 
 def maintenance_need_model(
@@ -197,12 +198,20 @@ def maintenance_need_model(
     horizon_months: int = 3,
     train_fraction: float = 0.8,
 ) -> DataFrame:
-    """Train on earlier monthly snapshots, score all: which wagons need corrective maintenance soon."""
+    """Train on earlier monthly snapshots, score all: which wagons need corrective maintenance soon.
+
+    The newest month of each wagon tells which ones need it next. Training
+    months whose label looks into the held-out ``test`` months are left out of
+    the training and marked ``gap``.
+    """
     feats = _time_split(maintenance_need_features(wagons, trips, cargo, maintenance, horizon_months), "m", train_fraction)
+    first_test = feats.filter("split = 'test'").agg(F.min("m").alias("_test"))
+    in_gap = (F.col("split") == "train") & (F.col("m") + horizon_months >= F.col("_test"))
+    feats = feats.crossJoin(F.broadcast(first_test)).withColumn("split", F.when(in_gap, "gap").otherwise(F.col("split"))).drop("_test")
     numeric = ["trips", "delayed", "load_share", "trips_to_date", "corrective_to_date", "preventive_to_date",
                "months_since_event", "wagon_age_years", "capacity_tons"]
     feats = feats.withColumn("bucket", F.lit("all"))
-    model = _classifier(["bucket"], numeric, "needs_corrective").fit(feats.filter(F.col("split") == "train"))
+    model = _classifier(["bucket"], numeric, "needs_corrective").fit(feats.filter("split = 'train' and needs_corrective is not null"))
     scored = model.transform(feats)
     return scored.select(
         "wagon_id",

@@ -30,7 +30,7 @@ def _undirected_edges(routes: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
-def station_components(routes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def station_components(routes: DataFrame) -> DataFrame:
     """``station, component``: the smallest station name (code-point order) of its connected part.
 
     Minimum-label propagation with pointer jumping: every round a station takes
@@ -39,7 +39,7 @@ def station_components(routes: DataFrame, max_rounds: int = 10_000) -> DataFrame
     """
     edges = _undirected_edges(routes).checkpoint()
     labels = _stations(routes).select("station", F.col("station").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.withColumnRenamed("station", "a"), "a").select(F.col("b").alias("station"), "label")
         merged = labels.unionByName(offered).groupBy("station").agg(F.min("label").alias("label"))
         parents = merged.select(F.col("station").alias("_parent"), F.col("label").alias("_grand"))
@@ -72,7 +72,7 @@ def station_network_components(routes: DataFrame) -> DataFrame:
     )
 
 
-def station_shortest_distances(routes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def station_shortest_distances(routes: DataFrame) -> DataFrame:
     """Least total distance and, among least-distance paths, fewest hops for every reachable pair.
 
     Frontier-based Bellman-Ford: round ``k`` extends only the pairs improved in
@@ -91,7 +91,7 @@ def station_shortest_distances(routes: DataFrame, max_rounds: int = 10_000) -> D
         F.col("via").alias("from_station"), "to_station", F.col("w").alias("distance_km"), F.lit(1).alias("hops")
     ).checkpoint()
     frontier = best
-    for _ in range(max_rounds):
+    while True:
         extended = (
             frontier.withColumnRenamed("to_station", "via")
             .join(links, "via")

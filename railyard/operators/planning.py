@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,9 @@ def wagon_reallocation_plan(
     per_wagon = t.groupBy("wagon_id").agg(F.count(F.lit(1)).alias("trips"))
     usage = active.join(per_wagon, "wagon_id", "left").withColumn("current_trips", F.coalesce(F.col("trips"), F.lit(0)))
     mean = usage.agg(F.sum("current_trips").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    # The mean is a single-row aggregate; the comparison is exact in integers.
+    # The mean is a single-row aggregate; the comparison is exact in decimals.
     under = usage.crossJoin(F.broadcast(mean)).filter(
-        F.col("current_trips") * F.col("_n") * F.lit(10) <= F.col("_s") * F.lit(int(round(float(low) * 10)))
+        (F.col("current_trips") * F.col("_n")).cast("decimal(30,0)") <= F.col("_s") * F.lit(Decimal(str(low)))
     ).select("wagon_id", "wagon_type", "current_trips")
 
     known = t.join(routes.select("route_id"), "route_id", "left_semi")

@@ -7,8 +7,10 @@ positions and running sums in a distributed way:
 
 1. range-partition the rows by ``within`` and the sort keys (Spark samples the
    keys to pick balanced bounds, so one large group is split across tasks);
-2. number rows and accumulate sums inside each (range partition, group);
-3. turn the per-(partition, group) counts and sums into offsets and add them
+2. checkpoint the rows with the number of their range partition, since they are
+   read twice and Spark may choose other bounds for a second shuffle;
+3. number rows and accumulate sums inside each (range partition, group);
+4. turn the per-(partition, group) counts and sums into offsets and add them
    back. Range partitions hold contiguous key ranges, so there are at most
    ``partitions + groups`` such rows: a small, bounded broadcast as long as the
    number of ``within`` groups is modest.
@@ -35,7 +37,7 @@ def rank_globally(
 ) -> DataFrame:
     """Add ``position`` (1-based, in ``order``, restarting per ``within`` group) and a running sum."""
     keys = list(within)
-    ranked = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_part", F.spark_partition_id())
+    ranked = df.repartitionByRange(*[F.col(k) for k in keys], *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local_order = Window.partitionBy("_part", *keys).orderBy(*order)
     local = ranked.withColumn("_local_pos", F.row_number().over(local_order))
     sizes_aggs = [F.count(F.lit(1)).alias("_rows")]

@@ -106,47 +106,43 @@ def _committed(spark: SparkSession, folder: str) -> list[str]:
 
 
 def trip_incremental_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    batch_unit: str = "year",
-    stop_after: int | None = None,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_unit: str = "year"
 ) -> DataFrame:
     """Merge trip records, batch by batch in ``recorded_at`` order, into a table keyed by ``trip_id``.
 
-    Batches are the calendar ``batch_unit`` periods of ``recorded_at``. Batch
-    ``i`` is merged into version ``i - 1`` of the table: a record replaces the
-    stored row of its trip only when its ``recorded_at`` is greater, so exact
-    copies and replayed batches change nothing. Version ``i`` is written to
-    ``versions/v=<i>``; its ``_SUCCESS`` marker is the progress record, and a
-    rerun with the same ``output_dir`` resumes after the last committed
-    version. ``stop_after`` ends the run after that many batches (to stop and
-    resume in steps).
+    Batches are the calendar ``batch_unit`` periods of ``recorded_at``. Each is
+    merged into the newest version of the table: a record replaces the stored
+    row of its trip only when its ``recorded_at`` is greater, so exact copies
+    and replayed batches change nothing. Below ``progress``, every merged batch
+    leaves its record count and checksum. A rerun with the same ``output_dir``
+    merges the periods that are new or have changed since, wherever they lie,
+    and an interrupted batch again.
     """
     out = output_dir or run_dir(spark, "trip_incremental_upsert")
     trips = read_table(spark, data_dir, "trips")
     period = F.date_trunc(batch_unit, F.col("recorded_at"))
-    # The batch keys are calendar periods: a handful of values, not data.
-    keys = sorted(r[0] for r in trips.select(period.alias("p")).distinct().collect())
-    versions = f"{out}/versions"
-    done = sorted(int(name.split("=", 1)[1]) for name in _committed(spark, versions) if name.startswith("v="))
-    next_batch = done[-1] + 1 if done else 0
+    checksum = F.sum(F.xxhash64(*trips.columns).cast("decimal(38,0)"))
+    # One row per calendar period: a handful of values, not data.
+    found = trips.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("records"), checksum.alias("checksum"))
+    versions, progress = f"{out}/versions", f"{out}/progress"
+    merged_before = {name: spark.read.parquet(f"{progress}/{name}").first() for name in _committed(spark, progress)}
+    done = {tuple(row) for row in merged_before.values()}
+    stored = sorted(int(name.split("=", 1)[1]) for name in _committed(spark, versions))
+    version = stored[-1] if stored else -1
     current = (
-        spark.read.schema(trips.schema).parquet(f"{versions}/v={done[-1]:06d}")
-        if done
+        spark.read.schema(trips.schema).parquet(f"{versions}/v={version:06d}")
+        if stored
         else spark.createDataFrame([], trips.schema)
     )
-    processed = 0
-    for i in range(next_batch, len(keys)):
-        if stop_after is not None and processed >= stop_after:
-            break
-        batch = trips.filter(period == F.lit(keys[i]))
-        merged = curation.latest_trips(current.unionByName(batch))
-        target = f"{versions}/v={i:06d}"
-        # A folder without _SUCCESS is this job's own interrupted attempt at version i.
-        merged.write.mode("overwrite").parquet(target)
-        current = spark.read.schema(trips.schema).parquet(target)
-        processed += 1
+    for row in sorted(found.collect()):
+        if tuple(row) in done:
+            continue
+        version += 1
+        merged = curation.latest_trips(current.unionByName(trips.filter(period == F.lit(row["period"]))))
+        # A folder without _SUCCESS is this job's own interrupted attempt at the version.
+        merged.write.mode("overwrite").parquet(f"{versions}/v={version:06d}")
+        spark.createDataFrame([row], found.schema).write.mode("overwrite").parquet(f"{progress}/v={version:06d}")
+        current = spark.read.schema(trips.schema).parquet(f"{versions}/v={version:06d}")
     return current
 
 

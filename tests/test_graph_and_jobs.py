@@ -55,12 +55,15 @@ def test_components_small_graph(spark):
 
 
 def test_upsert_resumes_and_equals_curation(spark, sf0001, tmp_path):
-    out = str(tmp_path / "upsert")
-    first = jobs.trip_incremental_upsert(spark, sf0001, output_dir=out, batch_unit="quarter", stop_after=3)
-    assert first.count() < latest_trips(read_table(spark, sf0001, "trips")).count()
+    out, landed = str(tmp_path / "upsert"), str(tmp_path / "landed")
+    trips = read_table(spark, sf0001, "trips")
+    # At first every third trip is missing, and so is all that is recorded before 2023.
+    trips.filter("trip_id % 3 != 0 and year(recorded_at) >= 2023").write.parquet(f"{landed}/trips.parquet")
+    first = jobs.trip_incremental_upsert(spark, landed, output_dir=out, batch_unit="quarter")
+    assert first.count() < latest_trips(trips).count()
     final = jobs.trip_incremental_upsert(spark, sf0001, output_dir=out, batch_unit="quarter")
     again = jobs.trip_incremental_upsert(spark, sf0001, output_dir=out, batch_unit="quarter")
-    expected = latest_trips(read_table(spark, sf0001, "trips"))
+    expected = latest_trips(trips)
     for got in (final, again):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
