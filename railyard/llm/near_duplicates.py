@@ -77,8 +77,8 @@ def _frequent_words(documents: DataFrame) -> _Levels:
         yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": counts.astype(np.int64), "total": np.full(len(words), total)})
 
     parts = documents.select("text").mapInArrow(count, "word bigint, n bigint, total bigint").groupBy("word").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
-    rows = parts.filter(F.col("n") >= F.col("total") * FREQUENT).toPandas()
-    return _Levels(rows["word"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64))
+    rows = parts.filter(F.col("n") >= F.col("total") * FREQUENT).select("word", "n").toArrow()
+    return _Levels(rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy())
 
 
 def _shingle_sets(words: Words, size: int, levels: _Levels) -> Iterator[np.ndarray]:
@@ -183,28 +183,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame, folder: str
     return compared.filter(_similar(F.size("in_a"), F.size("in_b"), common, percent)).select("a", "b")
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, folder: str) -> DataFrame:
     """Components of a graph with edges (a, b): each ``node`` and the smallest node it reaches, ``root``.
 
     Every round points each node's neighbours at the smallest node near it, in
     both directions in turn, so long chains shrink to stars in a number of
-    rounds that grows with the logarithm of their length.
+    rounds that grows with the logarithm of their length. Each round's edges are
+    stored below ``folder``.
     """
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct().checkpoint()
-    before = None
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    edges, before, rounds = materialize(edges, f"{folder}/0"), None, 0
     while (now := state(edges)) != before:
-        before = now
+        before, rounds = now, rounds + 1
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("of"), F.least("a", "m").alias("m"))
         large = both.join(least, F.col("a") == F.col("of")).filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = large.union(least.filter("m < of").select("of", "m")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "of")
         small = large.join(least, F.col("a") == F.col("of")).filter("b != m").select("b", "m").union(least.select("of", "m"))
-        edges = small.toDF("a", "b").distinct().checkpoint()
+        edges = materialize(small.toDF("a", "b").distinct(), f"{folder}/{rounds}")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
@@ -270,10 +271,10 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5)
 
     near_hubs = _linked(_hub_pairs(postings, groups, sets), sets, documents, f"{folder}/hubs", size, percent, levels)
     links = materialize(near_hubs, f"{folder}/hubs/links")
-    rest = _open_pairs(postings, groups, sets, connected(links), percent)
+    rest = _open_pairs(postings, groups, sets, connected(links, f"{folder}/hubs/components"), percent)
     links = links.union(_linked(rest, sets, documents, f"{folder}/rest", size, percent, levels))
 
-    named = features.select("doc_id", "n", "set").join(connected(links), F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
+    named = features.select("doc_id", "n", "set").join(connected(links, f"{folder}/components"), F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
     smallest = named.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")).withColumnRenamed("root", "of")
     return named.join(smallest, (F.col("root") == F.col("of")) & (F.col("n") > 0), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")

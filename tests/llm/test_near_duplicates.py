@@ -71,9 +71,9 @@ def test_one_document_of_each_component_stays(documents, rows):
     assert kept.filter("doc_id is null").count() == 1
 
 
-def test_long_chain_is_one_component(spark):
+def test_long_chain_is_one_component(spark, tmp_path):
     chain = spark.createDataFrame([((i * 37) % 101, (i * 37 + 37) % 101) for i in range(100)], "a bigint, b bigint")
-    assert {tuple(r) for r in connected(chain).collect()} == {(i, 0) for i in range(1, 101)}
+    assert {tuple(r) for r in connected(chain, str(tmp_path)).collect()} == {(i, 0) for i in range(1, 101)}
 
 
 def test_empty_table(documents):
