@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions import delay_hours, percent, report_order, round_ratio
+from railyard.functions import capitalized_label, delay_hours, percent, report_order, round_ratio
 from railyard.operators.curation import distinct_maintenance, latest_trips, trip_view
 from railyard.operators.idle import idle_measures
 from railyard.operators.loading import REPORT_LABELS, load_class, loaded_trips
@@ -292,3 +292,43 @@ def trip_days_since_maintenance(trips: DataFrame, maintenance: DataFrame) -> Dat
         "last_maintenance_date",
         F.datediff("_day", "last_maintenance_date").cast("int").alias("days_since_maintenance"),
     )
+
+
+def maintenance_effect_on_delays(trips: DataFrame, maintenance: DataFrame, days: int = 90) -> DataFrame:
+    """Delays in the ``days`` before maintenance and after it, per maintenance type.
+
+    Only events with trips on both sides count. Trips are summed per wagon and
+    day first; they and the two periods of an event meet in blocks of 30 days,
+    so an event never sees its wagon's whole history.
+    """
+    t = latest_trips(trips, ["wagon_id", "departure_time", "actual_duration_hrs", "planned_duration_hrs"])
+    daily = (
+        t.select("wagon_id", F.unix_date(F.to_date("departure_time")).alias("day"), delay_hours().alias("delay"))
+        .filter("wagon_id IS NOT NULL AND delay IS NOT NULL").groupBy("wagon_id", "day")
+        .agg(F.count("delay").alias("trips"), F.sum("delay").alias("hours"), F.count_if(F.col("delay") > 0).alias("delayed"))
+        .withColumn("block", F.expr("day div 30"))
+    )
+    start = F.unix_date("maintenance_date")
+    end = start + F.coalesce("downtime_days", F.lit(0))
+    periods = F.array(
+        F.struct(F.lit(True).alias("before"), (start - days).alias("low"), (start - 1).alias("high")),
+        F.struct(F.lit(False).alias("before"), end.alias("low"), (end + days - 1).alias("high")),
+    )
+    events = distinct_maintenance(maintenance, ["wagon_id", "maintenance_date", "maintenance_type", "downtime_days"])
+    sides = events.select("maintenance_id", "wagon_id", capitalized_label("maintenance_type").alias("maintenance_type"), F.inline(periods))
+    sides = sides.withColumn("block", F.explode(F.expr("sequence(low div 30, high div 30)")))
+    met = sides.join(daily, ["wagon_id", "block"]).filter("day BETWEEN low AND high")
+    names = ("trips", "hours", "delayed")
+    per_event = met.groupBy("maintenance_id", "maintenance_type").agg(
+        *(F.sum(F.when(F.col("before") == side, F.col(c))).alias(f"{c}_{name}") for side, name in ((True, "before"), (False, "after")) for c in names)
+    ).filter("trips_before > 0 AND trips_after > 0")
+    totals = per_event.groupBy("maintenance_type").agg(
+        F.count(F.lit(1)).alias("events"), *(F.sum(f"{c}_{name}").alias(f"{c}_{name}") for name in ("before", "after") for c in names)
+    )
+    return totals.select(
+        "maintenance_type", "events",
+        round_ratio("hours_before", "trips_before").alias("avg_delay_before"),
+        round_ratio("hours_after", "trips_after").alias("avg_delay_after"),
+        percent("delayed_before", "trips_before").alias("delay_pct_before"),
+        percent("delayed_after", "trips_after").alias("delay_pct_after"),
+    )

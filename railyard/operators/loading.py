@@ -16,10 +16,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions import delay_hours, report_order, round_ratio, title_label
+from railyard.functions import delay_hours, percent, report_order, round_ratio, title_label, upper_label
 from railyard.operators.curation import distinct_cargo, trip_view
 
 _EXACT = "decimal(38,0)"
@@ -203,3 +203,26 @@ def overload_tonnage_by_route(
         F.coalesce(F.sum(excess), F.lit(0)).cast("decimal(22,2)").alias("excess_tons"),
     )
     return per_route.join(routes.select("route_id"), "route_id", "left_semi")
+
+
+def underload_consolidation(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, routes: DataFrame) -> DataFrame:
+    """Trips per route that fuller wagons of the same type would have saved on the same day.
+
+    The largest wagons are filled first. Wagons of equal capacity are one row
+    with a count, so a group has few rows however many trips left that day.
+    """
+    loaded = loaded_trips(trips, cargo, wagons, ["route_id", "departure_time"]).filter("capacity_tons > 0 AND total_load_tons > 0")
+    types = wagons.select("wagon_id", upper_label("wagon_type").alias("wagon_type"))
+    group = ["route_id", "day", "wagon_type"]
+    sizes = (
+        loaded.join(types, "wagon_id").join(routes.select("route_id"), "route_id", "left_semi")
+        .groupBy("route_id", F.to_date("departure_time").alias("day"), "wagon_type", (F.col("capacity_tons").cast("long") * 100).alias("capacity"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum((F.col("total_load_tons") * 100).cast("long")).alias("load"))
+    )
+    larger = Window.partitionBy(*group).orderBy(F.desc("capacity")).rowsBetween(Window.unboundedPreceding, -1)
+    room = F.coalesce(F.sum(F.col("capacity") * F.col("trips")).over(larger), F.lit(0))
+    left = sizes.withColumn("left", F.greatest(F.sum("load").over(Window.partitionBy(*group)) - room, F.lit(0)))
+    needed = left.withColumn("needed", F.least("trips", F.expr("(left + capacity - 1) div capacity")))
+    totals = needed.groupBy("route_id").agg(F.sum("trips").alias("loaded_trips"), F.sum("needed").alias("needed_trips"))
+    saved = totals.withColumn("saved_trips", F.col("loaded_trips") - F.col("needed_trips"))
+    return saved.select("*", percent("saved_trips", "loaded_trips").alias("saved_pct"))

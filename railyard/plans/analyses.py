@@ -20,6 +20,7 @@ from railyard.operators import (
     prepare,
     profiling,
     quality,
+    timelines,
     utilization,
 )
 from railyard.sources.tables import load_fleet, read_table
@@ -350,3 +351,20 @@ def overload_tonnage_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wagon_idle_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return idle.wagon_idle_risk(*_read(spark, data_dir, "wagons", "trips"))
+
+
+def underload_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loading.underload_consolidation(*_read(spark, data_dir, "trips", "cargo", "wagons", "routes"))
+
+
+def maintenance_effect_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.maintenance_effect_on_delays(*_read(spark, data_dir, "trips", "maintenance"))
+
+
+# Wagons over time
+def fleet_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.fleet_daily_availability(*_read(spark, data_dir, "wagons", "trips", "maintenance"))
+
+
+def wagon_timeline_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timelines.wagon_timeline_conflicts(*_read(spark, data_dir, "trips", "maintenance"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators import curation, health, maintenance, prepare, quality
+from railyard.operators import curation, dashboard, health, maintenance, prepare, quality, timelines
 from railyard.sources.csv import read_csv, write_csv
 from railyard.sources.schemas import SCHEMAS, TABLE_NAMES
 from railyard.sources.store import materialize, run_dir
@@ -98,6 +98,19 @@ def trip_validation(spark: SparkSession, data_dir: str, output_dir: str | None =
     return checked.select("trip_id", "recorded_at", "valid", "reasons")
 
 
+def dashboard_mart_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the dashboard's trip table, one wide row per trip."""
+    out = output_dir or run_dir(spark, "dashboard_mart_run")
+    t = load_fleet(spark, data_dir)
+    return materialize(dashboard.dashboard_trips(t.wagons, t.routes, t.trips, t.cargo, t.maintenance), f"{out}/trips")
+
+
+def trip_record_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of every trip, so that a report can be repeated as of any past moment."""
+    out = output_dir or run_dir(spark, "trip_record_history")
+    return materialize(timelines.trip_record_history(read_table(spark, data_dir, "trips")), f"{out}/history")
+
+
 def _committed(spark: SparkSession, folder: str) -> list[str]:
     """Sub-folders of ``folder`` whose Spark write committed (they hold ``_SUCCESS``)."""
     from railyard.sources.store import path_exists, list_dir

@@ -85,3 +85,13 @@ def route_delay_trend_stream(
     _run(reports.start_route_delay_trend(trip_stream(spark, data_dir, files_per_batch=files_per_batch),
                                          f"{out}/deltas", f"{out}/checkpoint"))
     return reports.read_route_delay_trend(spark, f"{out}/deltas", read_table(spark, data_dir, "routes"))
+
+
+def dispatch_load_check_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    out = output_dir or run_dir(spark, "dispatch_load_check_stream")
+    _run(reports.start_dispatch_load_check(trip_stream(spark, data_dir, files_per_batch=files_per_batch),
+                                           f"{out}/open_trips", f"{out}/checkpoint"))
+    return reports.read_dispatch_load_check(spark, f"{out}/open_trips", read_table(spark, data_dir, "cargo"),
+                                            read_table(spark, data_dir, "wagons"))

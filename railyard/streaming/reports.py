@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from railyard.functions import delay_hours, percent, round_ratio, title_label
+from railyard.functions import delay_hours, percent, round_ratio, title_label, trim_space
 from railyard.operators.curation import latest_trips
 from railyard.operators.delays import week_start
+from railyard.operators.loading import trip_load
 from railyard.operators.utilization import classify_against_mean
 from railyard.operators.maintenance import RISK_LABELS
 from railyard.sources.schemas import TRIPS
@@ -274,3 +275,50 @@ def read_maintenance_risk(spark: SparkSession, out_dir: str, high: str = "1.5",
     current = d.groupBy("wagon_id").agg(F.max_by("total_downtime", "batch_id").alias("total_downtime"))
     labelled = classify_against_mean(current, "total_downtime", high, low, RISK_LABELS, inclusive=False)
     return labelled.select("wagon_id", "total_downtime", F.col("_label").alias("maintenance_risk"))
+
+
+# Load check before dispatch -----------------------------------------------------------------
+
+OPEN_TRIPS = T.StructType(
+    [
+        T.StructField("trip_id", T.LongType()),
+        T.StructField("newest", T.StructType([
+            T.StructField("recorded_at", T.TimestampNTZType()),
+            T.StructField("wagon_id", T.StringType()),
+            T.StructField("is_open", T.BooleanType()),
+        ])),
+        T.StructField("was_open", T.BooleanType()),
+    ]
+)
+
+
+def open_trip_delta(records: DataFrame) -> DataFrame:
+    """Per trip of a micro-batch: its newest record, and whether any of its records is open.
+
+    A record is open before arrival unless the trip is cancelled.
+    """
+    cancelled = F.coalesce(F.lower(trim_space("trip_status")) == "cancelled", F.lit(False))
+    is_open = F.col("arrival_time").isNull() & ~cancelled
+    return records.groupBy("trip_id").agg(
+        F.max(F.struct("recorded_at", "wagon_id", is_open.alias("is_open"))).alias("newest"), F.max(is_open).alias("was_open")
+    )
+
+
+def start_dispatch_load_check(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Keep the trips to check; both measures are maxima, so any micro-batch split gives the same."""
+    return start_delta_query(records, open_trip_delta, out_dir, checkpoint, **kw)
+
+
+def read_dispatch_load_check(spark: SparkSession, out_dir: str, cargo: DataFrame, wagons: DataFrame) -> DataFrame:
+    """Trips seen open whose load exceeds their wagon's capacity, or whose capacity is unknown.
+
+    ``excess_tons`` is what has to be unloaded, ``still_open`` whether there is still time to.
+    """
+    seen = read_deltas(spark, out_dir, OPEN_TRIPS).groupBy("trip_id").agg(F.max("newest").alias("newest"), F.max("was_open").alias("was_open"))
+    checked = seen.filter("was_open").select("trip_id", "newest.wagon_id", F.col("newest.is_open").alias("still_open"))
+    loads = trip_load(cargo).filter("total_load_tons IS NOT NULL")
+    found = checked.join(loads, "trip_id").join(wagons.select("wagon_id", "capacity_tons"), "wagon_id", "left")
+    excess = (F.col("total_load_tons") - F.col("capacity_tons")).cast("decimal(22,2)")
+    return found.withColumn("excess_tons", excess).filter("excess_tons IS NULL OR excess_tons > 0").select(
+        "trip_id", "wagon_id", "capacity_tons", F.col("total_load_tons").alias("load_tons"), "excess_tons", "still_open"
+    )

@@ -83,3 +83,15 @@ def test_maintenance_risk_stream(spark, sf0001, tmp_path):
     result = streams.maintenance_risk_stream(spark, str(folder), output_dir=str(tmp_path / "o"), files_per_batch=1)
     expected = maintenance.maintenance_risk(read_table(spark, sf0001, "maintenance"))
     assert _same(result, expected)
+
+
+def test_dispatch_load_check_resumes(spark, sf0001, landing, tmp_path):
+    for name in ("cargo", "wagons"):
+        _land(sf0001, landing, name, 1, None)
+    out = str(tmp_path / "out")
+    _land(sf0001, landing, "trips", 6, "recorded_at", upto=3)
+    streams.dispatch_load_check_stream(spark, landing, output_dir=out, files_per_batch=1)
+    _land(sf0001, landing, "trips", 6, "recorded_at")
+    resumed = streams.dispatch_load_check_stream(spark, landing, output_dir=out, files_per_batch=2)
+    at_once = streams.dispatch_load_check_stream(spark, sf0001, output_dir=str(tmp_path / "once"))
+    assert at_once.count() > 0 and _same(resumed, at_once)
