@@ -18,15 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions import delay_hours, percent, report_order, round_ratio, title_label
-from railyard.operators.curation import latest_trips
+from railyard.operators.curation import latest_trips, trip_view
 
 _EXACT = "decimal(38,0)"
 
 
-def trip_delays(trips: DataFrame, columns: Sequence[str] = ("route_id",)) -> DataFrame:
+def trip_delays(trips: DataFrame, columns: Sequence[str] = ("route_id",), curated: bool = False) -> DataFrame:
     """Latest trip records with ``delay_hr`` added, projected to ``columns``."""
     needed = [*columns, "planned_duration_hrs", "actual_duration_hrs"]
-    return latest_trips(trips, needed).withColumn("delay_hr", delay_hours()).drop(
+    return trip_view(trips, needed, curated).withColumn("delay_hr", delay_hours()).drop(
         *[c for c in ("planned_duration_hrs", "actual_duration_hrs") if c not in columns]
     )
 
@@ -61,13 +61,13 @@ def regroup_delay_measures(df: DataFrame, keys: Sequence[str | Column]) -> DataF
     )
 
 
-def route_measures(trips: DataFrame, routes: DataFrame, extra_keys: Sequence[str | Column] = ()) -> DataFrame:
+def route_measures(trips: DataFrame, routes: DataFrame, extra_keys: Sequence[str | Column] = (), curated: bool = False) -> DataFrame:
     """Delay measures per known route (and ``extra_keys``), with the route's columns.
 
     Trips whose ``route_id`` is NULL or matches no ``routes.route_id`` exactly
     drop out at the inner join, after aggregation.
     """
-    per_route = delay_measures(trip_delays(trips, ["route_id", "departure_time"] if extra_keys else ["route_id"]),
+    per_route = delay_measures(trip_delays(trips, ["route_id", "departure_time"] if extra_keys else ["route_id"], curated=curated),
                                ["route_id", *extra_keys])
     return per_route.join(routes, "route_id", "inner")
 
@@ -76,9 +76,9 @@ def _mean_delay() -> Column:
     return round_ratio("delay_sum", "delay_count")
 
 
-def route_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
+def route_delays(trips: DataFrame, routes: DataFrame, curated: bool = False) -> DataFrame:
     """Delay count, rate, mean and maximum for every route that has trips."""
-    m = route_measures(trips, routes)
+    m = route_measures(trips, routes, curated=curated)
     return m.select(
         "route_id",
         "source",
@@ -91,9 +91,9 @@ def route_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
     ).orderBy(*report_order("delay_percentage", "route_id"))
 
 
-def bottleneck_routes(trips: DataFrame, routes: DataFrame, pct: float = 40, hours: float = 6) -> DataFrame:
+def bottleneck_routes(trips: DataFrame, routes: DataFrame, pct: float = 40, hours: float = 6, curated: bool = False) -> DataFrame:
     """Routes whose *rounded* delay rate exceeds ``pct`` and rounded mean delay exceeds ``hours``."""
-    m = route_measures(trips, routes).select(
+    m = route_measures(trips, routes, curated=curated).select(
         "route_id",
         "source",
         "destination",
@@ -106,9 +106,9 @@ def bottleneck_routes(trips: DataFrame, routes: DataFrame, pct: float = 40, hour
     )
 
 
-def route_delay_report(trips: DataFrame, routes: DataFrame) -> DataFrame:
+def route_delay_report(trips: DataFrame, routes: DataFrame, curated: bool = False) -> DataFrame:
     """The report's route section: trips, delayed trips, delay rate and mean delay per route."""
-    m = route_measures(trips, routes)
+    m = route_measures(trips, routes, curated=curated)
     return m.select(
         "route_id",
         "total_trips",
@@ -118,21 +118,21 @@ def route_delay_report(trips: DataFrame, routes: DataFrame) -> DataFrame:
     ).orderBy(*report_order("delay_pct", "route_id"))
 
 
-def distance_vs_delay(trips: DataFrame, routes: DataFrame) -> DataFrame:
+def distance_vs_delay(trips: DataFrame, routes: DataFrame, curated: bool = False) -> DataFrame:
     """Each route's stored distance beside its rounded mean delay (no coefficient)."""
-    m = route_measures(trips, routes)
+    m = route_measures(trips, routes, curated=curated)
     return m.select("route_id", "distance_km", _mean_delay().alias("avg_delay")).orderBy(
         *report_order("avg_delay", "route_id")
     )
 
 
-def zone_delays(trips: DataFrame, routes: DataFrame) -> DataFrame:
+def zone_delays(trips: DataFrame, routes: DataFrame, curated: bool = False) -> DataFrame:
     """Delay count, rate and mean per operating zone.
 
     Zone labels are compared ignoring case and surrounding white space and
     reported trimmed in title case; a NULL zone is its own group.
     """
-    m = regroup_delay_measures(route_measures(trips, routes), [title_label("zone").alias("zone")])
+    m = regroup_delay_measures(route_measures(trips, routes, curated=curated), [title_label("zone").alias("zone")])
     return m.select(
         "zone",
         "total_trips",

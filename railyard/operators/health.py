@@ -61,16 +61,16 @@ def mean_of_ratios(scaled_sum: str, count: str) -> Column:
     return round_ratio(mean, places)
 
 
-def _both_sides(trips: DataFrame, maintenance: DataFrame) -> DataFrame:
+def _both_sides(trips: DataFrame, maintenance: DataFrame, curated: bool = False) -> DataFrame:
     """Per-wagon trip and maintenance measures for wagon ids present in both, exactly."""
-    t = wagon_trip_measures(trips)
+    t = wagon_trip_measures(trips, curated=curated)
     m = wagon_maintenance_measures(maintenance).filter(F.col("wagon_id").isNotNull())
     return t.join(m, "wagon_id", "inner")
 
 
-def maintenance_delay_impact(trips: DataFrame, maintenance: DataFrame, as_written: bool = False) -> DataFrame:
+def maintenance_delay_impact(trips: DataFrame, maintenance: DataFrame, as_written: bool = False, curated: bool = False) -> DataFrame:
     """Delayed and total trips of wagons that have both trips and maintenance events."""
-    j = _both_sides(trips, maintenance)
+    j = _both_sides(trips, maintenance, curated=curated)
     factor = F.col("events") if as_written else F.lit(1)
     return j.select(
         "wagon_id",
@@ -80,10 +80,10 @@ def maintenance_delay_impact(trips: DataFrame, maintenance: DataFrame, as_writte
 
 
 def downtime_vs_delay(
-    trips: DataFrame, maintenance: DataFrame, high: int = 20, low: int = 10, as_written: bool = False
+    trips: DataFrame, maintenance: DataFrame, high: int = 20, low: int = 10, as_written: bool = False, curated: bool = False
 ) -> DataFrame:
     """Mean of wagon mean delays per total-downtime band (inclusive middle band)."""
-    j = _both_sides(trips, maintenance)
+    j = _both_sides(trips, maintenance, curated=curated)
     banded_total = F.col("downtime") * F.col("trips") if as_written else F.col("downtime")
     band = (
         F.when(banded_total > high, "high downtime")
@@ -105,9 +105,9 @@ def registered_wagon_activity(
 
 
 def _risk_list(
-    wagons, trips, maintenance, delays: int, days: int, as_written: bool, delayed_name: str
+    wagons, trips, maintenance, delays: int, days: int, as_written: bool, delayed_name: str, curated: bool = False
 ) -> DataFrame:
-    a = registered_wagon_activity(wagons, trips, maintenance)
+    a = registered_wagon_activity(wagons, trips, maintenance, curated=curated)
     n = F.coalesce(F.col("trips"), F.lit(0))
     d = F.coalesce(F.col("delayed"), F.lit(0))
     m = F.coalesce(F.col("events"), F.lit(0))
@@ -130,23 +130,23 @@ def _risk_list(
 
 
 def high_risk_wagons(
-    wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, delays: int = 10, days: int = 15, as_written: bool = False
+    wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, delays: int = 10, days: int = 15, as_written: bool = False, curated: bool = False
 ) -> DataFrame:
     """Registered wagons with more than ``delays`` delayed trips and more than ``days`` downtime days."""
-    return _risk_list(wagons, trips, maintenance, delays, days, as_written, "delay_trips")
+    return _risk_list(wagons, trips, maintenance, delays, days, as_written, "delay_trips", curated=curated)
 
 
 def wagon_watchlist(
-    wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, delays: int = 0, days: int = 15, as_written: bool = False
+    wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, delays: int = 0, days: int = 15, as_written: bool = False, curated: bool = False
 ) -> DataFrame:
     """Registered wagons with any delayed trip and more than ``days`` downtime days."""
-    return _risk_list(wagons, trips, maintenance, delays, days, as_written, "delayed_trips")
+    return _risk_list(wagons, trips, maintenance, delays, days, as_written, "delayed_trips", curated=curated)
 
 
-def wagon_scorecard(wagons: DataFrame, trips: DataFrame, maintenance: DataFrame) -> DataFrame:
+def wagon_scorecard(wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, curated: bool = False) -> DataFrame:
     """One row per registered wagon: trips, mean delay, mean idle, events and downtime; 0 when missing."""
-    latest = latest_trips(
-        trips, ["wagon_id", "departure_time", "arrival_time", "planned_duration_hrs", "actual_duration_hrs"]
+    latest = trip_view(
+        trips, ["wagon_id", "departure_time", "arrival_time", "planned_duration_hrs", "actual_duration_hrs"], curated
     )
     i = idle_measures(latest, curated=True).filter(F.col("wagon_id").isNotNull())
     a = registered_wagon_activity(wagons, latest, maintenance, curated=True).join(i, "wagon_id", "left")
@@ -192,10 +192,10 @@ def health_label(
     return F.when(F.coalesce(hi, F.lit(False)), "High Risk").when(F.coalesce(mid, F.lit(False)), "Medium Risk").otherwise("Healthy")
 
 
-def operational_health_from(trips: DataFrame, risk: DataFrame) -> DataFrame:
+def operational_health_from(trips: DataFrame, risk: DataFrame, curated: bool = False) -> DataFrame:
     """The one-row verdict from trips and an already classified risk table."""
     # Both sides are global aggregates of exactly one row.
-    both = fleet_delay_rate(trips).crossJoin(F.broadcast(high_risk_share(risk)))
+    both = fleet_delay_rate(trips, curated=curated).crossJoin(F.broadcast(high_risk_share(risk)))
     return both.select(
         "delay_pct",
         "high_risk_pct",
@@ -203,9 +203,9 @@ def operational_health_from(trips: DataFrame, risk: DataFrame) -> DataFrame:
     )
 
 
-def operational_health(trips: DataFrame, maintenance: DataFrame) -> DataFrame:
+def operational_health(trips: DataFrame, maintenance: DataFrame, curated: bool = False) -> DataFrame:
     """One overall verdict from the fleet delay rate and the share of high-risk maintained wagons."""
-    return operational_health_from(trips, maintenance_risk(maintenance))
+    return operational_health_from(trips, maintenance_risk(maintenance), curated=curated)
 
 
 def executive_kpis(wagons: DataFrame, trips: DataFrame, cargo: DataFrame, maintenance: DataFrame) -> DataFrame:

@@ -73,9 +73,9 @@ def idle_measures(trips: DataFrame, curated: bool = False) -> DataFrame:
     )
 
 
-def wagon_idle_time(trips: DataFrame) -> DataFrame:
+def wagon_idle_time(trips: DataFrame, curated: bool = False) -> DataFrame:
     """Mean and longest whole-hour idle gap per wagon (NULL wagon is one group)."""
-    m = idle_measures(trips)
+    m = idle_measures(trips, curated=curated)
     return m.select(
         "wagon_id",
         round_ratio("gap_sum", "gap_count").alias("avg_idle_hrs"),
@@ -83,22 +83,22 @@ def wagon_idle_time(trips: DataFrame) -> DataFrame:
     ).orderBy(*report_order("avg_idle_hrs", "wagon_id"))
 
 
-def idle_time_report(trips: DataFrame) -> DataFrame:
+def idle_time_report(trips: DataFrame, curated: bool = False) -> DataFrame:
     """The report's idle-time section: ``wagon_idle_time`` under the report's names."""
-    return wagon_idle_time(trips).select(
+    return wagon_idle_time(trips, curated=curated).select(
         "wagon_id",
         F.col("avg_idle_hrs").alias("avg_idle_hr"),
         F.col("max_idle_hrs").alias("max_idle_hr"),
     )
 
 
-def trip_idle_gaps(trips: DataFrame) -> DataFrame:
+def trip_idle_gaps(trips: DataFrame, curated: bool = False) -> DataFrame:
     """Every latest trip record with ``idle_hours``, the fractional gap before it.
 
     NULL for a wagon's first trip, when the previous arrival is NULL and for
     every trip with a NULL ``wagon_id``.
     """
-    t = latest_trips(trips)
+    t = trips if curated else latest_trips(trips)
     prev = with_previous_arrival(t)
     idle = F.when(
         F.col("wagon_id").isNotNull(), fractional_hours_between("previous_arrival", "departure_time")

@@ -79,48 +79,48 @@ def utilization_pct(load: str = "total_load_tons", capacity: str = "capacity_ton
     return round_ratio((F.col(load) * F.lit(100)).cast(_EXACT), F.col(capacity))
 
 
-def load_utilization(trips: DataFrame, cargo: DataFrame, wagons: DataFrame) -> DataFrame:
+def load_utilization(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, curated: bool = False) -> DataFrame:
     """Load as a rounded percentage of capacity for every loaded trip."""
-    lt = loaded_trips(trips, cargo, wagons)
+    lt = loaded_trips(trips, cargo, wagons, curated=curated)
     return lt.select(
         "trip_id", "wagon_id", "capacity_tons", "total_load_tons", utilization_pct().alias("utilization_pct")
     )
 
 
-def load_class_report(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70) -> DataFrame:
+def load_class_report(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70, curated: bool = False) -> DataFrame:
     """Loaded trips labelled on their *rounded* percentage: Overloaded, underutilization or optimal."""
-    u = load_utilization(trips, cargo, wagons)
+    u = load_utilization(trips, cargo, wagons, curated=curated)
     p = F.col("utilization_pct")
     label = F.when(p > over, "Overloaded").when(p < under, "underutilization").otherwise("optimal")
     return u.withColumn("load_status", label)
 
 
-def _class_counts(trips, cargo, wagons, over, under, labels) -> DataFrame:
-    lt = loaded_trips(trips, cargo, wagons)
+def _class_counts(trips, cargo, wagons, over, under, labels, curated: bool = False) -> DataFrame:
+    lt = loaded_trips(trips, cargo, wagons, curated=curated)
     return lt.groupBy(load_class(over, under, labels).alias("load_status")).agg(
         F.count(F.lit(1)).alias("trip_count")
     )
 
 
-def load_status_counts(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70) -> DataFrame:
+def load_status_counts(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70, curated: bool = False) -> DataFrame:
     """Loaded trips per exact load class, with the saved report's labels."""
-    return _class_counts(trips, cargo, wagons, over, under, SAVED_REPORT_LABELS)
+    return _class_counts(trips, cargo, wagons, over, under, SAVED_REPORT_LABELS, curated=curated)
 
 
-def load_status_report(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70) -> DataFrame:
+def load_status_report(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70, curated: bool = False) -> DataFrame:
     """Loaded trips per exact load class, with lower-case labels."""
-    return _class_counts(trips, cargo, wagons, over, under, REPORT_LABELS)
+    return _class_counts(trips, cargo, wagons, over, under, REPORT_LABELS, curated=curated)
 
 
 def wagon_overloads(
-    trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, as_written: bool = False
+    trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, as_written: bool = False, curated: bool = False
 ) -> DataFrame:
     """Per wagon: loaded trips and those above ``over`` percent.
 
     ``as_written=True`` counts trips *below* ``over`` instead, reproducing an
     inverted test in the original report. Exactly ``over`` and NULL never count.
     """
-    lt = loaded_trips(trips, cargo, wagons)
+    lt = loaded_trips(trips, cargo, wagons, curated=curated)
     hit = _exceeds(F.col("total_load_tons"), F.col("capacity_tons"), over, not as_written)
     return lt.groupBy("wagon_id").agg(
         F.count(F.lit(1)).alias("total_trip"), F.count_if(F.coalesce(hit, F.lit(False))).alias("overloaded_trips")
@@ -128,10 +128,10 @@ def wagon_overloads(
 
 
 def route_underloads(
-    trips: DataFrame, cargo: DataFrame, wagons: DataFrame, routes: DataFrame, under: int = 70
+    trips: DataFrame, cargo: DataFrame, wagons: DataFrame, routes: DataFrame, under: int = 70, curated: bool = False
 ) -> DataFrame:
     """Per known route: loaded trips and those below ``under`` percent."""
-    lt = loaded_trips(trips, cargo, wagons, ["route_id"])
+    lt = loaded_trips(trips, cargo, wagons, ["route_id"], curated=curated)
     low = _exceeds(F.col("total_load_tons"), F.col("capacity_tons"), under, False)
     per_route = lt.groupBy("route_id").agg(
         F.count(F.lit(1)).alias("total_trip"), F.count_if(F.coalesce(low, F.lit(False))).alias("underutilized_trips")
@@ -141,9 +141,9 @@ def route_underloads(
     )
 
 
-def load_vs_delay(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70) -> DataFrame:
+def load_vs_delay(trips: DataFrame, cargo: DataFrame, wagons: DataFrame, over: int = 100, under: int = 70, curated: bool = False) -> DataFrame:
     """Mean delay of loaded trips per exact load class."""
-    lt = loaded_trips(trips, cargo, wagons, ["planned_duration_hrs", "actual_duration_hrs"])
+    lt = loaded_trips(trips, cargo, wagons, ["planned_duration_hrs", "actual_duration_hrs"], curated=curated)
     d = delay_hours()
     g = lt.groupBy(load_class(over, under).alias("load_stats")).agg(
         F.sum(d.cast("long")).alias("_s"), F.count(d).alias("_n")

@@ -13,18 +13,18 @@ from railyard.operators.ranking import rank_globally
 _EXACT = "decimal(38,0)"
 
 
-def trip_counts(trips: DataFrame) -> DataFrame:
+def trip_counts(trips: DataFrame, curated: bool = False) -> DataFrame:
     """Trips per wagon id as stored (NULL wagon ids form one row), unordered."""
-    return latest_trips(trips, ["wagon_id"]).groupBy("wagon_id").agg(F.count(F.lit(1)).alias("total_trips"))
+    return trip_view(trips, ["wagon_id"], curated).groupBy("wagon_id").agg(F.count(F.lit(1)).alias("total_trips"))
 
 
-def trips_per_wagon(trips: DataFrame, ascending: bool = False) -> DataFrame:
+def trips_per_wagon(trips: DataFrame, ascending: bool = False, curated: bool = False) -> DataFrame:
     """Trips run by each wagon id as stored; NULL wagon ids form one row.
 
     Ordered by trip count, most first (the report) or fewest first
     (``ascending=True``, the chart).
     """
-    return trip_counts(trips).orderBy(*report_order("total_trips", "wagon_id", descending=not ascending))
+    return trip_counts(trips, curated=curated).orderBy(*report_order("total_trips", "wagon_id", descending=not ascending))
 
 
 def classify_against_mean(
@@ -58,9 +58,9 @@ def classify_against_mean(
     return df.crossJoin(F.broadcast(totals)).withColumn("_label", label).drop("_total", "_groups")
 
 
-def utilization_class(trips: DataFrame, high: str = "1.2", low: str = "0.8") -> DataFrame:
+def utilization_class(trips: DataFrame, high: str = "1.2", low: str = "0.8", curated: bool = False) -> DataFrame:
     """High, medium or low utilization by trip count against the mean (bounds inclusive)."""
-    counts = trip_counts(trips)
+    counts = trip_counts(trips, curated=curated)
     labelled = classify_against_mean(
         counts,
         "total_trips",
@@ -72,13 +72,13 @@ def utilization_class(trips: DataFrame, high: str = "1.2", low: str = "0.8") ->
     return labelled.select("wagon_id", "total_trips", F.col("_label").alias("utilization_category"))
 
 
-def active_wagon_usage(wagons: DataFrame, trips: DataFrame, status: str = "Active") -> DataFrame:
+def active_wagon_usage(wagons: DataFrame, trips: DataFrame, status: str = "Active", curated: bool = False) -> DataFrame:
     """Every active wagon with its trip count, 0 when unused.
 
     A wagon is active when its trimmed status equals ``status`` ignoring case.
     """
     active = wagons.filter(F.lower(trim_space("status")) == status.lower()).select("wagon_id", "status")
-    counts = trip_counts(trips).filter(F.col("wagon_id").isNotNull())
+    counts = trip_counts(trips, curated=curated).filter(F.col("wagon_id").isNotNull())
     return active.join(counts, "wagon_id", "left").select(
         "wagon_id", "status", F.coalesce(F.col("total_trips"), F.lit(0)).cast("long").alias("total_trips")
     ).orderBy(*report_order("total_trips", "wagon_id", descending=False))

@@ -181,9 +181,7 @@ def notebook_trip_prep_run(spark: SparkSession, data_dir: str, output_dir: str |
     enriched = prepare.enrich_trips(curation.latest_trips(tables["trips"]))
     write_csv(enriched, f"{out}/trips_export")
     reloaded = read_csv(spark, f"{out}/trips_export", enriched.schema)
-    with_idle = idle.trip_idle_gaps(reloaded.select(*SCHEMAS["trips"].fieldNames())).select("trip_id", "idle_hours")
-    result = reloaded.join(with_idle, "trip_id", "inner")
-    return materialize(result, f"{out}/trips_prepared")
+    return materialize(idle.trip_idle_gaps(reloaded, curated=True), f"{out}/trips_prepared")
 
 
 def fleet_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -207,36 +205,36 @@ def fleet_report_run(spark: SparkSession, data_dir: str, output_dir: str | None
     sections = {
         "table_counts": lambda: profiling.table_counts(raw.as_dict()),
         "trips_missing_keys": lambda: quality.trips_missing_keys(raw.trips),
-        "trips_per_wagon": lambda: utilization.trips_per_wagon(trips),
-        "wagon_idle_time": lambda: idle.wagon_idle_time(trips),
-        "utilization_class": lambda: utilization.utilization_class(trips),
-        "active_wagon_usage": lambda: utilization.active_wagon_usage(w, trips),
-        "route_delays": lambda: delays.route_delays(trips, r),
-        "bottleneck_routes": lambda: delays.bottleneck_routes(trips, r),
-        "zone_delays": lambda: delays.zone_delays(trips, r),
-        "distance_vs_delay": lambda: delays.distance_vs_delay(trips, r),
+        "trips_per_wagon": lambda: utilization.trips_per_wagon(trips, curated=True),
+        "wagon_idle_time": lambda: idle.wagon_idle_time(trips, curated=True),
+        "utilization_class": lambda: utilization.utilization_class(trips, curated=True),
+        "active_wagon_usage": lambda: utilization.active_wagon_usage(w, trips, curated=True),
+        "route_delays": lambda: delays.route_delays(trips, r, curated=True),
+        "bottleneck_routes": lambda: delays.bottleneck_routes(trips, r, curated=True),
+        "zone_delays": lambda: delays.zone_delays(trips, r, curated=True),
+        "distance_vs_delay": lambda: delays.distance_vs_delay(trips, r, curated=True),
         "trip_load": lambda: loading.trip_load(cargo),
-        "load_utilization": lambda: loading.load_utilization(trips, cargo, w),
-        "load_class": lambda: loading.load_class_report(trips, cargo, w),
-        "load_status_counts": lambda: loading.load_status_counts(trips, cargo, w),
-        "wagon_overloads": lambda: loading.wagon_overloads(trips, cargo, w),
-        "route_underloads": lambda: loading.route_underloads(trips, cargo, w, r),
+        "load_utilization": lambda: loading.load_utilization(trips, cargo, w, curated=True),
+        "load_class": lambda: loading.load_class_report(trips, cargo, w, curated=True),
+        "load_status_counts": lambda: loading.load_status_counts(trips, cargo, w, curated=True),
+        "wagon_overloads": lambda: loading.wagon_overloads(trips, cargo, w, curated=True),
+        "route_underloads": lambda: loading.route_underloads(trips, cargo, w, r, curated=True),
         "maintenance_frequency": lambda: maint.maintenance_frequency(events),
         "wagon_downtime": lambda: maint.wagon_downtime(events),
         "maintenance_severity": lambda: maint.maintenance_severity(events),
         "maintenance_mix": lambda: maint.maintenance_mix(events),
         "maintenance_risk": lambda: maint.maintenance_risk(events),
-        "maintenance_delay_impact": lambda: health.maintenance_delay_impact(trips, events),
-        "wagon_scorecard": lambda: health.wagon_scorecard(w, trips, events),
-        "downtime_vs_delay": lambda: health.downtime_vs_delay(trips, events),
-        "load_vs_delay": lambda: loading.load_vs_delay(trips, cargo, w),
-        "high_risk_wagons": lambda: health.high_risk_wagons(w, trips, events),
-        "idle_time_report": lambda: idle.idle_time_report(trips),
-        "route_delay_report": lambda: delays.route_delay_report(trips, r),
-        "load_status_report": lambda: loading.load_status_report(trips, cargo, w),
+        "maintenance_delay_impact": lambda: health.maintenance_delay_impact(trips, events, curated=True),
+        "wagon_scorecard": lambda: health.wagon_scorecard(w, trips, events, curated=True),
+        "downtime_vs_delay": lambda: health.downtime_vs_delay(trips, events, curated=True),
+        "load_vs_delay": lambda: loading.load_vs_delay(trips, cargo, w, curated=True),
+        "high_risk_wagons": lambda: health.high_risk_wagons(w, trips, events, curated=True),
+        "idle_time_report": lambda: idle.idle_time_report(trips, curated=True),
+        "route_delay_report": lambda: delays.route_delay_report(trips, r, curated=True),
+        "load_status_report": lambda: loading.load_status_report(trips, cargo, w, curated=True),
         "maintenance_report": lambda: maint.maintenance_report(events),
-        "wagon_watchlist": lambda: health.wagon_watchlist(w, trips, events),
-        "operational_health": lambda: health.operational_health(trips, events),
+        "wagon_watchlist": lambda: health.wagon_watchlist(w, trips, events, curated=True),
+        "operational_health": lambda: health.operational_health(trips, events, curated=True),
     }
     summaries = []
     for name, build in sections.items():
