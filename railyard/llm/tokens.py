@@ -25,7 +25,7 @@ from railyard.llm.words import row_slices, text_bytes
 #: White space, and the first bytes of white space outside ASCII (and of other characters, which costs only a split).
 _NO_SPLIT_BEFORE = [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]
 _LETTERS = [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]
-_KEPT_PIECES = 1_000_000
+_KEPT_PIECES = 250_000
 
 
 def _byte_letters() -> dict[int, str]:

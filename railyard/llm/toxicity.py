@@ -11,7 +11,7 @@ fitted to the labels turns it into a score from 0 to 1.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railyard.llm.words import row_slices
+
 #: Cyrillic, Greek and other letters, digits and signs, and the Latin letters they pass for. i, l and 1 fold into one.
 _LOOK_ALIKES = {
     "а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o", "р": "p",
@@ -41,6 +43,12 @@ def fold(text: str | None) -> str:
     return f" {(text or '').lower().translate(_FOLD)} "
 
 
+def _one_by_one(texts: pa.Array) -> Iterator[str | None]:
+    """The texts of a batch, of which only a few megabytes are Python strings at a time."""
+    for low, high in row_slices(texts):
+        yield from texts[low:high].to_pylist()
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Word beginnings with their weights, phrases in which they do not count, and the logistic curve."""
@@ -82,7 +90,7 @@ def lexicon_weight(model: ToxicityModel) -> Callable[[Column], Column]:
         if not model.weights:
             return pa.array([0.0] * len(texts), pa.float64())
         automaton = _automaton(model)
-        return pa.array([_weigh(automaton, fold(text)) for text in texts.to_pylist()], pa.float64())
+        return pa.array([_weigh(automaton, fold(text)) for text in _one_by_one(texts)], pa.float64())
 
     return weigh
 
@@ -105,8 +113,11 @@ def _word_pairs(sample: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def distinct_pairs(texts: pa.Array) -> pa.Array:
-        words = (fold(text).split() for text in texts.to_pylist())
-        return pa.array([list({f"{word} {after}" for word, after in zip(own, [*own[1:], ""], strict=True)}) if own else [] for own in words], pa.list_(pa.string()))
+        found = [pa.array([], pa.list_(pa.string()))]
+        for text in _one_by_one(texts):
+            own = fold(text).split()
+            found.append(pa.array([list({f"{word} {after}" for word, after in zip(own, [*own[1:], ""], strict=True)}) if own else []], pa.list_(pa.string())))
+        return pa.concat_arrays(found)
 
     pairs = sample.select("toxic", F.explode(distinct_pairs("text")).alias("pair"))
     counted = pairs.groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
