@@ -101,11 +101,19 @@ def toxicity_score(model: ToxicityModel) -> Callable[[Column], Column]:
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, usable: Column, most_rows: int) -> DataFrame:
-    """Folded words of up to ``most_rows`` labelled documents of either kind, chosen by a hash of the id."""
+    """Texts of up to ``most_rows`` labelled documents of either kind, chosen by a hash of the id.
+
+    ``stands_for`` says how many labels of its kind each of them stands for.
+    """
     known = labels.filter(usable & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
-    chosen = [known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for kind in (0, 1)]
-    sample = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * most_rows pairs of numbers
-    return documents.select("doc_id", "text").join(sample, "doc_id").select("toxic", "text")
+    labelled = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
+    chosen = [
+        known.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+        .withColumn("stands_for", F.lit(max(1.0, labelled.get(kind, 0) / most_rows)))
+        for kind in (0, 1)
+    ]
+    sample = F.broadcast(chosen[0].union(chosen[1]))  # at most 2 * most_rows rows of numbers
+    return documents.select("doc_id", "text").join(sample, "doc_id").select("toxic", "stands_for", "text")
 
 
 def _word_pairs(sample: DataFrame) -> DataFrame:
@@ -145,7 +153,9 @@ def learn_toxicity(
     """Learn lexicon, exceptions and score curve from ``labels`` (doc_id, toxic 0 or 1).
 
     Fitted on at most ``most_rows`` toxic and as many clean documents, of the
-    labels that ``usable`` admits. A stem needs ``least_uses`` different words
+    labels that ``usable`` admits; the curve weighs them by the share of toxic
+    ones among all these labels, so a score means the same for any number of
+    labels. A stem needs ``least_uses`` different words
     after it in toxic texts, so copies of one text count once. Phrases of two
     words that begin with a stem but appear in clean texts alone, three at
     least, become exceptions. Without toxic or without clean examples the
@@ -172,8 +182,9 @@ def learn_toxicity(
     harmless = pairs.filter((F.col("toxic") == 0) & (F.col("clean") >= 3) & ~F.endswith("pair", F.lit(" ")) & begins)
     phrases = frozenset(row["pair"] for row in harmless.select("pair").collect())
     found = ToxicityModel(weights, phrases, 1.0, 0.0)
-    weighed = sample.select(F.col("toxic").cast("double").alias("label"), array_to_vector(F.array(lexicon_weight(found)(F.col("text")))).alias("features"))
-    curve = LogisticRegression(regParam=1e-3, maxIter=50).fit(weighed)
+    features = array_to_vector(F.array(lexicon_weight(found)(F.col("text")))).alias("features")
+    weighed = sample.select(F.col("toxic").cast("double").alias("label"), "stands_for", features)
+    curve = LogisticRegression(regParam=1e-3, maxIter=50, weightCol="stands_for").fit(weighed)
     pairs.unpersist()
     sample.unpersist()
     return ToxicityModel(weights, phrases, float(curve.coefficients[0]), float(curve.intercept))

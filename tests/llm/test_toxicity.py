@@ -49,6 +49,21 @@ def test_copies_of_one_text_make_no_term(spark, documents):
     assert set(model.weights) == {"grumpf"}
 
 
+def test_scores_do_not_depend_on_the_sample_size(spark, documents):
+    rng = random.Random(3)
+    prose = lambda: [rng.choice("ba ce di fo gu ha".split()) + rng.choice("xyz") for _ in range(30)]
+    texts = [" ".join(prose()) for _ in range(840)]
+    for i in range(100):
+        words = prose()
+        words[rng.randint(0, 28)] = "grumpf"  # an insult made up for the test
+        texts.append(" ".join(words))
+    labels = spark.createDataFrame([(i, 1, int(i >= 800)) for i in range(len(texts))], "doc_id bigint, quality int, toxic int")
+    for most_rows in (4000, 100):
+        model = learn_toxicity(documents(texts), labels, most_rows=most_rows)
+        (row,) = documents(["bax cey"]).select(toxicity_score(model)(F.col("text")).alias("score")).collect()
+        assert model.weights and 0.02 < row.score < 0.1  # 40 of the 840 texts without the insult are toxic
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
