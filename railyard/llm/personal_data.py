@@ -9,7 +9,7 @@ Only built-in expressions are used.
 =============== ================================================ =======================
 found           validated by                                     kept as it is
 =============== ================================================ =======================
-card number     its check digit                                  first digit, separators
+card number     its check digit, also next to other numbers      first digit, separators
 phone number    an international or bracketed prefix             country code, separators
 IPv4 address    numbers up to 255                                dots
 date            the calendar; yyyy-mm-dd, dd.mm.yyyy, dd/mm/yyyy the order of its parts
@@ -19,6 +19,8 @@ e-mail address  its form                                         domain
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +28,18 @@ _ROUNDS = 8
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 _PHONE = r"(?:\+[0-9]{1,3}[ .-]?\(?|(?<![0-9(])\()[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
 _ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\w)"
-_DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}([./])[0-9]{2}\1[0-9]{4})(?!-?\w)"
-_CARD = r"(?<![\w.])[0-9](?:[ -]?[0-9]){12,18}(?![\w])"
+_DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/)[0-9]{4})(?!-?\w)"
+#: All groups of digits in a row, up to the next date or address, from 13 digits on. A card number may be some of them.
+_CARD = rf"(?<![\w.])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?!\w)(?:[ -](?!{_ADDRESS}|{_DATE})[0-9]++(?!\w))*+"
 _ANY = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, _CARD))
 _DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _permute(left: Column, right: Column, sizes: tuple[Column, Column], key: str, kind: str) -> tuple[Column, Column]:
     """A keyed permutation of all pairs of numbers below ``sizes``."""
     start = F.struct(left.cast("bigint").alias("a"), right.cast("bigint").alias("b"), sizes[0].cast("bigint").alias("m"), sizes[1].cast("bigint").alias("n"))
@@ -61,29 +69,70 @@ def _digits(text: Column) -> Column:
 def _with_digits(template: Column, digits: Column) -> Column:
     """``template`` with its digits replaced by ``digits``, in order."""
 
-    def put(done: Column, letter: Column) -> Column:
+    def put(done: Column, letter: Column, digits: Column) -> Column:
         is_digit = letter.between("0", "9")
         new = F.when(is_digit, F.substring(digits, done.used + 1, F.lit(1))).otherwise(letter)
         return F.struct(F.concat(done.text, new).alias("text"), (done.used + is_digit.cast("int")).alias("used"))
 
-    return F.aggregate(F.split(template, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("used")), put, lambda done: done.text)
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("used"))
+    return _bind(digits, lambda digits: F.aggregate(F.split(template, ""), start, lambda done, letter: put(done, letter, digits), lambda done: done.text))
 
 
 def _check_sum(digits: Column) -> Column:
     """The sum of a card number's digits, every second one from the right but one doubled, modulo 10."""
 
-    def add(total: Column, place: Column) -> Column:
+    def add(total: Column, place: Column, digits: Column) -> Column:
         digit = F.substring(digits, -place, F.lit(1)).cast("int") * F.when(place % 2 == 0, 2).otherwise(1)
         return total + digit - F.when(digit > 9, 9).otherwise(0)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10
+    return _bind(digits, lambda digits: F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda total, place: add(total, place, digits)) % 10)
+
+
+def _is_card(digits: Column) -> Column:
+    return F.length(digits).between(13, 19) & (_check_sum(digits) == 0)
 
 
 def _card(found: Column, key: str) -> Column:
     digits = _digits(found)
     inner = _permute_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key, "card")
-    new = F.concat(F.substring(digits, 1, 1), inner)
-    return _with_digits(found, F.concat(new, F.pmod(-_check_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string")))
+    start = F.concat(F.substring(digits, 1, 1), inner)
+    return _with_digits(found, _bind(start, lambda new: F.concat(new, F.pmod(-_check_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string"))))
+
+
+def _cards_among(found: Column, key: str) -> Column:
+    """Groups of digits with the card numbers among them replaced, and how many there are.
+
+    A card number is some whole groups in a row. Of two that overlap, the longer
+    one counts, else the first.
+    """
+
+    def longest_from(first: Column, digits: Column) -> Column:
+        """The longest card number that begins with a group: its digits and groups, or null."""
+        upto = F.sequence(F.lit(1), F.least(F.lit(19), F.size(digits) - first + 1))
+        runs = F.transform(upto, lambda n: F.struct(F.array_join(F.slice(digits, first, n), "").alias("digits"), n.alias("groups")))
+        return F.try_element_at(F.filter(runs, lambda run: _is_card(run.digits)), F.lit(-1))
+
+    def replace(groups: Column, cards: Column) -> Column:
+        def step(done: Column, at: Column) -> Column:
+            card = cards[at - 1]
+            rivals = F.slice(cards, at + 1, F.coalesce(card.groups, F.lit(1)) - 1)
+            taken = card.isNotNull() & ~F.exists(rivals, lambda other: F.coalesce(F.length(other.digits) > F.length(card.digits), F.lit(False)))
+            number = F.struct(
+                F.array_append(done.parts, _bind(F.array_join(F.slice(groups, at, card.groups), ""), lambda found: _card(found, key))).alias("parts"),
+                (done.n + 1).alias("n"), (at + card.groups).alias("next"),
+            )
+            other = F.struct(F.array_append(done.parts, groups[at - 1]).alias("parts"), done.n.alias("n"), (at + 1).alias("next"))
+            return F.when(at < done.next, done).when(taken, number).otherwise(other)
+
+        start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("n"), F.lit(1).alias("next"))
+        end = lambda done: F.struct(F.array_join(done.parts, "").alias("text"), done.n.alias("n"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, end)
+
+    def search(groups: Column) -> Column:
+        cards = _bind(F.transform(groups, _digits), lambda digits: F.transform(F.sequence(F.lit(1), F.size(digits)), lambda i: longest_from(i, digits)))
+        return _bind(cards, lambda cards: replace(groups, cards))
+
+    return _bind(F.split(found, "(?<=[ -])"), search)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -118,13 +167,16 @@ def _email(found: Column, key: str) -> Column:
 
 
 def _pseudonym(found: Column, key: str) -> Column:
-    """The replacement of one candidate; null if it turns out to be none."""
+    """The replacement of one candidate as ``text``, and ``n``, how many values it held; null if it turns out to hold none."""
     of_address = F.regexp_like(found, F.lit(r"^(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?:\.|$)){4}$"))
     result = F.when(found.contains("@"), _email(found, key)).when(F.regexp_like(found, F.lit(r"^[+(]")), _phone(found, key))
     result = result.when(of_address, _address(found, key))
     for form in _DATE_FORMATS:
         result = result.when((F.length(found) == 10) & _date_in(found, form).isNotNull(), _date(found, form, key))
-    return result.when((F.length(_digits(found)) >= 13) & (_check_sum(_digits(found)) == 0), _card(found, key))
+    result = result.when(_is_card(_digits(found)), _card(found, key))
+    one = _bind(result, lambda text: F.when(text.isNotNull(), F.struct(text.alias("text"), F.lit(1).alias("n"))))
+    several = F.regexp_like(found, F.lit("^[0-9]+[ -][0-9 -]+$")) & (F.length(_digits(found)) > 13)
+    return F.coalesce(one, F.when(several, _cards_among(found, key)))
 
 
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
@@ -136,9 +188,9 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """
     found = F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
     new = F.transform(found, lambda one: _pseudonym(one, key))
-    joined = F.zip_with(F.split("text", _ANY, -1), F.zip_with(found, new, lambda old, new: F.coalesce(new, old)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    joined = F.zip_with(F.split("text", _ANY, -1), F.zip_with(found, new, lambda old, new: F.coalesce(new.text, old)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     marked = F.regexp_like("text", F.lit("[0-9@]"))
-    changed = F.when(marked, F.struct(F.array_join(joined, "").alias("text"), F.size(F.array_compact(new)).alias("n")))
+    changed = F.when(marked, F.struct(F.array_join(joined, "").alias("text"), F.aggregate(new, F.lit(0), lambda n, one: n + F.coalesce(one.n, F.lit(0))).alias("n")))
     return (
         documents.withColumn("n_replaced", changed)
         .withColumn("text", F.coalesce("n_replaced.text", "text"))

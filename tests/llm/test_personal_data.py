@@ -38,6 +38,25 @@ def test_values_change_within_their_format(documents, value, form):
     assert run(documents, [value], "another key")[0][0] != new
 
 
+def test_cards_next_to_other_numbers(documents):
+    (alone, _), (other, _) = run(documents, ["4111 1111 1111 1111", "5500-0000-0000-0004"])
+    plain = alone.replace(" ", "")
+    cases = {
+        "4111 1111 1111 1111 12/27": f"{alone} 12/27",
+        "4111111111111111 123": f"{plain} 123",
+        "order 12 4111111111111111": f"order 12 {plain}",
+        "1234 5679 4111 1111 1111 1111 12": f"1234 5679 {alone} 12",
+        "4111111111111111 7 5500-0000-0000-0004 88x": f"{plain} 7 {other} 88x",
+    }
+    found = run(documents, list(cases))
+    assert [text for text, _ in found] == list(cases.values())
+    assert [n for _, n in found] == [1, 1, 1, 1, 2]
+    ((text, n),) = run(documents, ["4111 1111 1111 1111 2024-05-01 10.1.2.3"])
+    assert n == 3 and text.startswith(f"{alone} ") and "2024-05-01" not in text and "10.1.2.3" not in text
+    digits = " ".join(str(i % 10) for i in range(3000)) + " " + "7" * 30_000
+    assert len(run(documents, [digits])[0][0]) == len(digits)
+
+
 def test_numbers_stay_valid_and_different(documents):
     rng = random.Random(1)
     cards = set()
