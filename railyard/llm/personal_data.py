@@ -10,7 +10,7 @@ Only built-in expressions are used.
 found           validated by                                     kept as it is
 =============== ================================================ =======================
 card number     its check digit, also next to other numbers      first digit, separators
-phone number    an international or bracketed prefix             country code, separators
+phone number    + and 8 to 15 digits, or a bracketed prefix      country code, separators
 IPv4 address    numbers up to 255                                dots
 date            the calendar; yyyy-mm-dd, dd.mm.yyyy, dd/mm/yyyy the order of its parts
 e-mail address  its form                                         domain
@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 _ROUNDS = 8
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 _PHONE = r"(?:\+[0-9]{1,3}[ .-]?\(?|(?<![0-9(])\()[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"
+#: With a country code the usual grouping is tried first, so that a number after it stays apart.
+_PHONE += r"|\+[0-9](?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?[0-9]){7,14}(?![0-9])"
+_COUNTRY_CODE = r"^\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\w)"
 _DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/)[0-9]{4})(?!-?\w)"
 #: All groups of digits in a row, up to the next date or address, from 13 digits on. A card number may be some of them.
@@ -137,8 +140,9 @@ def _cards_among(found: Column, key: str) -> Column:
 
 def _phone(found: Column, key: str) -> Column:
     digits = _digits(found)
-    country = F.substring(digits, F.lit(1), F.length(digits) - 10)
-    return _with_digits(found, F.concat(country, _permute_digits(F.substring(digits, -10, 10), key, "phone")))
+    country = F.regexp_extract(F.concat(F.substring(found, 1, 1), digits), _COUNTRY_CODE, 1)
+    own = F.substring(digits, F.length(country) + 1, F.length(digits))
+    return _with_digits(found, F.concat(country, _bind(own, lambda own: _permute_digits(own, key, "phone"))))
 
 
 def _address(found: Column, key: str) -> Column:

@@ -38,6 +38,22 @@ def test_values_change_within_their_format(documents, value, form):
     assert run(documents, [value], "another key")[0][0] != new
 
 
+def test_phone_numbers_of_any_country(documents):
+    forms = {
+        "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
+        "+33 1 23 45 67 89": r"\+33 \d \d\d \d\d \d\d \d\d",
+        "+34 612 345 678": r"\+34 \d{3} \d{3} \d{3}",
+        "+49 151 23456789": r"\+49 \d{3} \d{8}",
+        "+353 (1) 234-5678": r"\+353 \(\d\) \d{3}-\d{4}",
+        "+442079460958": r"\+44\d{10}",
+    }
+    found = run(documents, [f"Call {number}." for number in forms])
+    for (text, n), (number, form) in zip(found, forms.items(), strict=True):
+        assert n == 1 and number not in text and re.fullmatch(rf"Call {form}\.", text)
+    assert re.sub(r"\D", "", found[0][0]) == re.sub(r"\D", "", found[5][0])
+    assert run(documents, ["+1 234 567", "1 + 2 = 3"]) == [("+1 234 567", 0), ("1 + 2 = 3", 0)]
+
+
 def test_cards_next_to_other_numbers(documents):
     (alone, _), (other, _) = run(documents, ["4111 1111 1111 1111", "5500-0000-0000-0004"])
     plain = alone.replace(" ", "")
