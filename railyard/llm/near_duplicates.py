@@ -246,18 +246,8 @@ def _open_pairs(postings: DataFrame, groups: DataFrame, sets: DataFrame, roots:
     return group_pairs.join(a, "g").join(b, "h").filter("root_a != root_b and a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def link_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
-
-    Texts are compared by their distinct runs of ``size`` words, words being
-    what ASCII white space separates, with A-Z as a-z; a shorter text is one
-    run as a whole. Documents link from a Jaccard similarity of ``percent`` up.
-    A text without words links with nothing and is a component of its own, and
-    repeated rows of it each are. Documents without id are linked like others;
-    where none in a component has an id, ``component_id`` is null. Other
-    columns are not read.
-    """
-    folder = run_dir(documents.sparkSession, "near_duplicates")
+def _components(documents: DataFrame, percent: int, size: int, folder: str) -> DataFrame:
+    """Per document: ``doc_id``, the hash of its text ``key``, its shingles ``n``, and ``root``, which linked documents share."""
     levels = _frequent_words(documents)
     described = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").mapInArrow(_describe_sets(size, percent, levels), f"doc_id bigint, {_SETS}")
     features = materialize(described, f"{folder}/documents")
@@ -274,7 +264,22 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5)
     rest = _open_pairs(postings, groups, sets, connected(links, f"{folder}/hubs/components"), percent)
     links = links.union(_linked(rest, sets, documents, f"{folder}/rest", size, percent, levels))
 
-    named = features.select("doc_id", "n", "set").join(connected(links, f"{folder}/components"), F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
+    roots = connected(links, f"{folder}/components")
+    return features.join(roots, F.col("set") == F.col("node"), "left").select("doc_id", "key", "n", F.coalesce("root", "set").alias("root"))
+
+
+def link_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links.
+
+    Texts are compared by their distinct runs of ``size`` words, words being
+    what ASCII white space separates, with A-Z as a-z; a shorter text is one
+    run as a whole. Documents link from a Jaccard similarity of ``percent`` up.
+    A text without words links with nothing and is a component of its own, and
+    repeated rows of it each are. Documents without id are linked like others;
+    where none in a component has an id, ``component_id`` is null. Other
+    columns are not read.
+    """
+    named = _components(documents, percent, size, run_dir(documents.sparkSession, "near_duplicates"))
     smallest = named.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")).withColumnRenamed("root", "of")
     return named.join(smallest, (F.col("root") == F.col("of")) & (F.col("n") > 0), "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
@@ -282,11 +287,24 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5)
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
-    """One document of each component, all columns unchanged: the one with the smallest doc_id.
+    """One row of each component, all columns unchanged: the one with the smallest doc_id.
 
-    Rows that repeat its doc_id stay with it. Texts without words all stay, and
-    so do documents without id.
+    Where documents share that id, one of their texts stays, and of rows with
+    the same id and text one. A document without id stays only if none in its
+    component has one. Texts without words all stay.
     """
-    linked = link_near_duplicates(documents, percent, size)
-    later = linked.filter("n_shingles > 0 and doc_id != component_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti")
+    folder = run_dir(documents.sparkSession, "near_duplicates")
+    rows = _components(documents, percent, size, folder).filter("n > 0").groupBy("root", "doc_id", "key").agg(F.count("*").alias("copies"))
+    first = rows.groupBy(F.col("root").alias("of")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key"))
+    judged = rows.join(first, F.col("root") == F.col("of")).select("doc_id", "key", "copies", stays.alias("stays"))
+    taken_out = materialize(judged.filter("not stays or copies > 1"), f"{folder}/taken_out")
+
+    def same(other: DataFrame) -> Column:
+        return documents["doc_id"].eqNullSafe(other["doc_id"]) & (F.xxhash64(documents["text"]) == other["key"])
+
+    kept = documents.join(taken_out, same(taken_out), "left_anti")
+    repeated = taken_out.filter("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(documents.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -71,6 +71,13 @@ def test_one_document_of_each_component_stays(documents, rows):
     assert kept.filter("doc_id is null").count() == 1
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(documents):
+    a, b, c, d = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abcd")
+    rows = [(3, a), (7, a + " end"), (7, b), (9, b + " end"), (5, c), (5, c), (5, c + " end"), (None, d), (None, d), (None, d + " end"), (None, a), (8, ""), (8, "")]
+    kept = [(r.doc_id, r.text[:1]) for r in drop_near_duplicates(documents([(i, t, "web") for i, t in rows])).collect()]
+    assert sorted(kept, key=str) == sorted([(3, "a"), (7, "b"), (5, "c"), (None, "d"), (8, ""), (8, "")], key=str)
+
+
 def test_long_chain_is_one_component(spark, tmp_path):
     chain = spark.createDataFrame([((i * 37) % 101, (i * 37 + 37) % 101) for i in range(100)], "a bigint, b bigint")
     assert {tuple(r) for r in connected(chain, str(tmp_path)).collect()} == {(i, 0) for i in range(1, 101)}
