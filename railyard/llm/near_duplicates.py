@@ -55,7 +55,7 @@ class _Levels:
         return np.where(self.words[place] == hashes, self.levels[place], 0).astype(np.uint8)
 
 
-def _frequent_words(documents: DataFrame) -> _Levels:
+def _frequent_words(documents: DataFrame, folder: str) -> _Levels:
     """Count the frequent words of all texts.
 
     Each task reports the words that are frequent in its own part. That may
@@ -74,10 +74,13 @@ def _frequent_words(documents: DataFrame) -> _Levels:
                 counts = np.bincount(places, np.concatenate([counts, n]), len(words))
                 kept = counts >= FREQUENT * total
                 words, counts = words[kept], counts[kept]
-        yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": counts.astype(np.int64), "total": np.full(len(words), total)})
+        yield pa.RecordBatch.from_pydict({"word": words.view(np.int64), "n": counts.astype(np.int64)})
+        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([total], pa.int64())], ["word", "n"])  # all words
 
-    parts = documents.select("text").mapInArrow(count, "word bigint, n bigint, total bigint").groupBy("word").agg(F.sum("n").alias("n"), F.max("total").alias("total"))
-    rows = parts.filter(F.col("n") >= F.col("total") * FREQUENT).select("word", "n").toArrow()
+    counted = documents.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, f"{folder}/words")
+    total = counted.filter("word is null").agg(F.sum("n")).first()[0] or 0
+    rows = counted.filter(F.col("word").isNotNull() & (F.col("n") >= total * FREQUENT)).toArrow()
     return _Levels(rows["word"].to_numpy().view(np.uint64), rows["n"].to_numpy())
 
 
@@ -248,7 +251,7 @@ def _open_pairs(postings: DataFrame, groups: DataFrame, sets: DataFrame, roots:
 
 def _components(documents: DataFrame, percent: int, size: int, folder: str) -> DataFrame:
     """Per document: ``doc_id``, the hash of its text ``key``, its shingles ``n``, and ``root``, which linked documents share."""
-    levels = _frequent_words(documents)
+    levels = _frequent_words(documents, folder)
     described = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").mapInArrow(_describe_sets(size, percent, levels), f"doc_id bigint, {_SETS}")
     features = materialize(described, f"{folder}/documents")
     distinct = features.filter("n > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("key", "n", "prefix", "map", "brief", "wide")))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from railyard.llm import near_duplicates
 from railyard.llm.near_duplicates import connected, drop_near_duplicates, link_near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -78,6 +79,12 @@ def test_one_row_stays_where_ids_repeat_or_are_missing(documents):
     assert sorted(kept, key=str) == sorted([(3, "a"), (7, "b"), (5, "c"), (None, "d"), (8, ""), (8, "")], key=str)
 
 
+def test_frequent_words_are_bounded_over_all_parts(documents, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 0.1)
+    texts = documents([f"the w{i} x{i} y{i}" for i in range(40)]).repartition(40)
+    assert near_duplicates._frequent_words(texts, str(tmp_path)).levels.tolist() == [5]  # "the", 40 times
+
+
 def test_long_chain_is_one_component(spark, tmp_path):
     chain = spark.createDataFrame([((i * 37) % 101, (i * 37 + 37) % 101) for i in range(100)], "a bigint, b bigint")
     assert {tuple(r) for r in connected(chain, str(tmp_path)).collect()} == {(i, 0) for i in range(1, 101)}
