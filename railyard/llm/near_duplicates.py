@@ -281,6 +281,9 @@ def link_near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5)
     repeated rows of it each are. Documents without id are linked like others;
     where none in a component has an id, ``component_id`` is null. Other
     columns are not read.
+
+    The result has the components, not the links within them: documents already
+    joined through others are not compared, so links cannot be counted from it.
     """
     named = _components(documents, percent, size, run_dir(documents.sparkSession, "near_duplicates"))
     smallest = named.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("component_id")).withColumnRenamed("root", "of")
