@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.llm import (
+    conversations,
     decontamination,
+    manifest,
     mixing,
     near_duplicates,
     neighbours,
     passages,
     personal_data,
+    quality,
     token_files,
     tokens,
     toxicity,
@@ -89,3 +92,20 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow."""
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     return url_filter.judge_urls(read_corpus_table(spark, data_dir, "pages"), rules, run_dir(spark, "url_rules"))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each conversation, and the cheapest edits that mend it."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversations.repair_report(turns, turns)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality.quality_report(documents, labels, run_dir(spark, "quality_scores"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One digest for all documents, and for each a proof that it belongs to them."""
+    return manifest.document_proofs(read_corpus_table(spark, data_dir, "documents"), run_dir(spark, "document_manifest"))
