@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators import (
+    delay_history,
     delays,
+    empty_moves,
+    forecasts,
     health,
     idle,
     loading,
@@ -332,11 +335,36 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return utilization.late_record_audit(*_read(spark, data_dir, "trips"))
 
 
+def route_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.route_closure_impact(*_read(spark, data_dir, "routes", "trips"))
+
+
+# Delay through time
+def carried_over_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_history.carried_over_delays(*_read(spark, data_dir, "trips"))
+
+
+def route_delay_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_history.route_delay_periods(*_read(spark, data_dir, "trips", "routes"))
+
+
 # Planning and models
 def wagon_reallocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.wagon_reallocation_plan(*_read(spark, data_dir, "wagons", "trips", "routes"))
 
 
+def empty_wagon_flow_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return empty_moves.empty_wagon_flow_plan(*_read(spark, data_dir, "trips", "routes"))
+
+
+def wagon_maintenance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.wagon_maintenance_forecast(*_read(spark, data_dir, "wagons", "trips", "cargo", "maintenance"))
+
+
+def route_delay_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasts.route_delay_forecast(*_read(spark, data_dir, "trips", "routes"))
+
+
 def trip_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.trip_delay_model(*_read(spark, data_dir, "trips", "routes", "wagons", "cargo", "maintenance"))
 
