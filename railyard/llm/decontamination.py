@@ -38,6 +38,7 @@ from railyard.llm.words import (
     row_slices,
     run_starts,
 )
+from railyard.llm.worker_memory import begin
 
 _SHINGLE = 3
 _PASSAGES = "struct<n_words: bigint, n_hit: bigint, spans: array<bigint>, items: array<string>>"
@@ -112,6 +113,7 @@ def _count_shingles(documents: DataFrame, shingles: np.ndarray, lengths: list[in
     shared = documents.sparkSession.sparkContext.broadcast(shingles)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("find passages")
         known, total = shared.value, np.zeros(len(shared.value), np.int64)
         for batch in batches:
             for low, high in row_slices(batch.column(0)):
@@ -172,6 +174,7 @@ def _search(index: Windows, spark: SparkSession) -> Callable[[Column, Column], C
 
     @F.arrow_udf(_PASSAGES)
     def search(texts: pa.Array, before: pa.Array) -> pa.Array:
+        begin("find passages")
         index, rows = shared.value, []
         for low, high in row_slices(texts):
             words = hash_words(texts[low:high], ALPHANUMERIC)

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.words import FOLDED, Words, hash_runs, hash_words, mix, row_slices
+from railyard.llm.worker_memory import begin, release
 from railyard.sources.store import materialize, run_dir
 
 #: A word is frequent from this share of all words on, so there are at most 1 / FREQUENT frequent words.
@@ -64,6 +65,7 @@ def _frequent_words(documents: DataFrame, folder: str) -> _Levels:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("find shingles")
         words, counts, total = np.zeros(0, np.uint64), np.zeros(0), 0
         for batch in batches:
             for low, high in row_slices(batch.column(0)):
@@ -121,6 +123,7 @@ def _describe_sets(size: int, percent: int, levels: _Levels) -> Callable:
     """For each text: the size of its set, its identity, its prefix and its parity map."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("find shingles")
         for batch in batches:
             for low, high in row_slices(batch["text"]):
                 rows = {"n": [], "set": [], "prefix": [], "map": [], "brief": [], "wide": []}
@@ -135,6 +138,7 @@ def _describe_sets(size: int, percent: int, levels: _Levels) -> Callable:
                 types = {"n": pa.int64(), "set": pa.binary()} | dict.fromkeys(["prefix", "map", "brief", "wide"], pa.list_(pa.int64()))
                 columns = {name: pa.array(rows[name], kind) for name, kind in types.items()}
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][low:high], "key": batch["key"][low:high]} | columns)
+        release()
 
     return describe
 
@@ -158,11 +162,13 @@ def _fetch_sets(documents: DataFrame, sets: DataFrame, size: int, levels: _Level
     texts = documents.select(F.xxhash64("text").alias("key"), "text").join(keys, "key").groupBy("key").agg(F.first("text").alias("text"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin("find shingles")
         for batch in batches:
             for low, high in row_slices(batch["text"]):
                 found = list(_shingle_sets(hash_words(batch["text"][low:high], FOLDED), size, levels))
                 columns = [pa.array([_set_id(s) for s in found], pa.binary()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["set", "shingles"])
+        release()
 
     return texts.mapInArrow(build, "set binary, shingles array<bigint>")
 
@@ -172,9 +178,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, documents: DataFrame, folder: str
     brief = sets.select("set", "key", "n", "map", "wide")
     sides = [brief.select(*(F.col(c).alias(f"{c}_{side}") for c in brief.columns)) for side in "ab"]
     differ = F.greatest(_difference(F.col("map_a"), F.col("map_b")), _difference(F.col("wide_a"), F.col("wide_b")))
+    common = F.least("n_a", "n_b", F.floor((F.col("n_a") + F.col("n_b") - differ) / 2))
     likely = (
         pairs.join(sides[0], F.col("a") == F.col("set_a")).join(sides[1], F.col("b") == F.col("set_b"))
-        .filter(_similar(F.col("n_a"), F.col("n_b"), F.floor((F.col("n_a") + F.col("n_b") - differ) / 2), percent))
+        .filter(_similar(F.col("n_a"), F.col("n_b"), common, percent))
         .select("a", "b", "key_a", "key_b")
     )
     likely = materialize(likely, f"{folder}/likely")
@@ -254,10 +261,10 @@ def _components(documents: DataFrame, percent: int, size: int, folder: str) -> D
     levels = _frequent_words(documents, folder)
     described = documents.select("doc_id", F.xxhash64("text").alias("key"), "text").mapInArrow(_describe_sets(size, percent, levels), f"doc_id bigint, {_SETS}")
     features = materialize(described, f"{folder}/documents")
-    distinct = features.filter("n > 0").groupBy("set").agg(*(F.first(c).alias(c) for c in ("key", "n", "prefix", "map", "brief", "wide")))
-    sets = materialize(distinct.withColumn("group", F.xxhash64("n", "prefix")), f"{folder}/sets")
-    only_map = F.when(F.count("*") == 1, F.first("brief")).alias("brief")
-    groups = materialize(sets.groupBy("group", "n", "prefix").agg(F.min("set").alias("leader"), only_map), f"{folder}/groups")
+    grouped = features.filter("n > 0").withColumn("group", F.xxhash64("n", "prefix"))
+    sets = materialize(grouped.groupBy("set").agg(*(F.first(c).alias(c) for c in ("key", "n", "group", "map", "brief", "wide"))), f"{folder}/sets")
+    only_map = F.when(F.min("set") == F.max("set"), F.first("brief")).alias("brief")
+    groups = materialize(grouped.groupBy("group", "n", "prefix").agg(F.min("set").alias("leader"), only_map), f"{folder}/groups")
     postings = groups.select("group", F.col("n").cast("int"), F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
     postings = materialize(postings.join(shared, "shingle"), f"{folder}/postings")

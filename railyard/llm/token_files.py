@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from railyard.llm.tokens import text_encoder
 from railyard.llm.words import row_slices
+from railyard.llm.worker_memory import release
 
 BLOCK_IDS = 1 << 20
 RUN_IDS = 1 << 10
@@ -113,6 +114,7 @@ def _blocks(tokenizer_path: str, end_id: int):
                 }
                 first += len(ids)
                 yield pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
+        release()
 
     return encode
 

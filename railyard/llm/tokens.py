@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.words import row_slices, text_bytes
+from railyard.llm.worker_memory import begin, keep_until_other_work
 
 #: White space, and the first bytes of white space outside ASCII (and of other characters, which costs only a split).
 _NO_SPLIT_BEFORE = [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -120,11 +121,17 @@ class TextEncoder:
 
 
 @cache
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder for a file, loaded once in each Python worker."""
+def _load_encoder(path: str) -> TextEncoder:
+    keep_until_other_work(_load_encoder.cache_clear)
     return TextEncoder(path)
 
 
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder for a file, kept in each Python worker as long as it encodes texts."""
+    begin("encode texts")
+    return _load_encoder(path)
+
+
 def token_count(tokenizer_path: str) -> Callable[[Column], Column]:
     """A function for columns of text: the number of tokens, 0 for null and empty texts.
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.words import row_slices
+from railyard.llm.worker_memory import begin, release
 
 #: Cyrillic, Greek and other letters, digits and signs, and the Latin letters they pass for. i, l and 1 fold into one.
 _LOOK_ALIKES = {
@@ -45,8 +46,10 @@ def fold(text: str | None) -> str:
 
 def _one_by_one(texts: pa.Array) -> Iterator[str | None]:
     """The texts of a batch, of which only a few megabytes are Python strings at a time."""
+    begin("find words")
     for low, high in row_slices(texts):
         yield from texts[low:high].to_pylist()
+    release()
 
 
 @dataclass(frozen=True)
