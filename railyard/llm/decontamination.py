@@ -38,7 +38,7 @@ from railyard.llm.words import (
     row_slices,
     run_starts,
 )
-from railyard.llm.worker_memory import begin
+from railyard.llm.worker_memory import begin, release
 
 _SHINGLE = 3
 _PASSAGES = "struct<n_words: bigint, n_hit: bigint, spans: array<bigint>, items: array<string>>"
@@ -121,6 +121,7 @@ def _count_shingles(documents: DataFrame, shingles: np.ndarray, lengths: list[in
                 for _, _, found in _runs_of(words, lengths):
                     found = found[contains(known, found)]
                     total += np.bincount(np.searchsorted(known, found), minlength=len(known))
+            release()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["shingle", "n"])
 
@@ -193,6 +194,8 @@ def _search(index: Windows, spark: SparkSession) -> Callable[[Column, Column], C
                     n_hit = int(own.sum())
                     spans = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
                 rows.append((int(last - first), n_hit, spans, sorted(items.get(i, set()).union(old["items"]))))
+            del words
+            release()
         columns = zip(*rows, strict=True) if rows else [()] * 4
         types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())]
         return pa.StructArray.from_arrays(

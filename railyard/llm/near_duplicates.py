@@ -138,7 +138,7 @@ def _describe_sets(size: int, percent: int, levels: _Levels) -> Callable:
                 types = {"n": pa.int64(), "set": pa.binary()} | dict.fromkeys(["prefix", "map", "brief", "wide"], pa.list_(pa.int64()))
                 columns = {name: pa.array(rows[name], kind) for name, kind in types.items()}
                 yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][low:high], "key": batch["key"][low:high]} | columns)
-        release()
+            release()
 
     return describe
 

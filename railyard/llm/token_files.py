@@ -114,7 +114,8 @@ def _blocks(tokenizer_path: str, end_id: int):
                 }
                 first += len(ids)
                 yield pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
-        release()
+                del found, ids, words, row
+                release()
 
     return encode
 

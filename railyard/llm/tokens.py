@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.words import row_slices, text_bytes
-from railyard.llm.worker_memory import begin, keep_until_other_work
+from railyard.llm.worker_memory import begin, keep_until_other_work, release
 
 #: White space, and the first bytes of white space outside ASCII (and of other characters, which costs only a split).
 _NO_SPLIT_BEFORE = [*range(9, 14), *range(28, 33), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -102,7 +102,9 @@ class TextEncoder:
             self.known.clear()
         ids = self._encode_pieces([piece for piece in found if piece not in self.known])
         own = [ids.get(piece) or self.known.get(piece, b"") for piece in found]
-        self.known.update((piece, coded) for piece, coded in ids.items() if len(piece) <= 64)
+        # A piece that a batch has only once is rarely met again, and there are many of them.
+        uses = np.bincount(distinct.indices, minlength=len(found)).tolist()
+        self.known.update((piece, ids[piece]) for piece, n in zip(found, uses, strict=True) if n > 1 and piece in ids and len(piece) <= 64)
         bounds = np.concatenate([[0], np.cumsum([len(coded) // 4 for coded in own], dtype=np.int64)])
         return np.frombuffer(b"".join(own), np.uint32), bounds, distinct.indices.to_numpy(), first
 
@@ -143,6 +145,7 @@ def token_count(tokenizer_path: str) -> Callable[[Column], Column]:
     def count(texts: pa.Array) -> pa.Array:
         encoder = text_encoder(tokenizer_path)
         counts = [encoder.lengths(texts[low:high]) for low, high in row_slices(texts)]
+        release()
         return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count
