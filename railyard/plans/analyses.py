@@ -19,6 +19,7 @@ from railyard.operators import (
     maintenance,
     models,
     network,
+    paths,
     planning,
     prepare,
     profiling,
@@ -339,6 +340,10 @@ def route_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.route_closure_impact(*_read(spark, data_dir, "routes", "trips"))
 
 
+def frequent_wagon_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.frequent_wagon_paths(*_read(spark, data_dir, "trips", "routes"))
+
+
 # Delay through time
 def carried_over_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_history.carried_over_delays(*_read(spark, data_dir, "trips"))

@@ -95,3 +95,11 @@ def dispatch_load_check_stream(
                                            f"{out}/open_trips", f"{out}/checkpoint"))
     return reports.read_dispatch_load_check(spark, f"{out}/open_trips", read_table(spark, data_dir, "cargo"),
                                             read_table(spark, data_dir, "wagons"))
+
+
+def overdue_trips_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    out = output_dir or run_dir(spark, "overdue_trips_stream")
+    _run(reports.start_overdue_trips(trip_stream(spark, data_dir, files_per_batch=files_per_batch), f"{out}/judged", f"{out}/checkpoint"))
+    return reports.read_overdue_trips(spark, f"{out}/judged")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -322,3 +322,55 @@ def read_dispatch_load_check(spark: SparkSession, out_dir: str, cargo: DataFrame
     return found.withColumn("excess_tons", excess).filter("excess_tons IS NULL OR excess_tons > 0").select(
         "trip_id", "wagon_id", "capacity_tons", F.col("total_load_tons").alias("load_tons"), "excess_tons", "still_open"
     )
+
+# Overdue trips ------------------------------------------------------------------------------
+
+JUDGED_TRIPS = T.StructType([*TRIPS.fields, T.StructField("is_overdue", T.BooleanType())])
+
+
+def _alert_time() -> tuple[Column, Column]:
+    """When a trip should have arrived, and when that it has not can be known from its record."""
+    due = F.col("departure_time") + F.make_dt_interval(hours=F.col("planned_duration_hrs"))
+    return due, F.greatest(due, F.col("recorded_at"))
+
+
+def start_overdue_trips(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Raise an alert as soon as the log has passed the time by which an open trip should have arrived.
+
+    Records must come in order of ``recorded_at``. Each micro-batch stores the
+    trips it finds overdue together with the open ones that are not due yet;
+    the next batch takes these up again. An open record is settled by any later
+    record of its trip that was written in time. A batch that is repeated after
+    a stop reads the same earlier batch and overwrites only its own result.
+    """
+    spark = records.sparkSession
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_deltas(spark, out_dir, JUDGED_TRIPS).filter(F.col("batch_id") < batch_id)
+        waiting = earlier.filter((F.col("batch_id") == batch_id - 1) & ~F.col("is_overdue"))
+        written_by = batch.agg(F.max("recorded_at")).first()[0]
+        known = batch.select(*TRIPS.names).union(waiting.select(*TRIPS.names)).distinct()
+        followed_by = F.lead("recorded_at").over(Window.partitionBy("trip_id").orderBy("recorded_at"))
+        cancelled = F.coalesce(F.lower(trim_space("trip_status")) == "cancelled", F.lit(False))
+        _, alert = _alert_time()
+        unsettled = known.withColumn("followed_by", followed_by).filter(
+            F.col("arrival_time").isNull() & ~cancelled & F.col("planned_duration_hrs").isNotNull()
+            & (F.col("followed_by").isNull() | (F.col("followed_by") > alert))
+        )
+        overdue = F.coalesce(alert < F.lit(written_by).cast("timestamp_ntz"), F.lit(False))
+        judged = unsettled.select(*TRIPS.names, overdue.alias("is_overdue"))
+        new = judged.join(earlier.filter("is_overdue").select("trip_id"), "trip_id", "left_anti")  # one alert for each trip
+        new.select(*JUDGED_TRIPS.names).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def read_overdue_trips(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts so far, one for each trip: its earliest. It stays when the trip arrives later."""
+    due, alert = _alert_time()
+    columns = ["wagon_id", "route_id", "departure_time", "due_time"]
+    alerts = read_deltas(spark, out_dir, JUDGED_TRIPS).filter("is_overdue").withColumns({"due_time": due, "alert_time": alert})
+    first = F.min(F.struct("alert_time", *columns)).alias("first")
+    return alerts.groupBy("trip_id").agg(first).select("trip_id", *[f"first.{c}" for c in columns], "first.alert_time")

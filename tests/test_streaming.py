@@ -85,6 +85,18 @@ def test_maintenance_risk_stream(spark, sf0001, tmp_path):
     assert _same(result, expected)
 
 
+def test_overdue_alerts_are_raised_once_for_any_split(spark, sf0001, landing, tmp_path):
+    out = str(tmp_path / "out")
+    _land(sf0001, landing, "trips", 7, "recorded_at", upto=4)
+    early = {r.trip_id for r in streams.overdue_trips_stream(spark, landing, output_dir=out, files_per_batch=1).collect()}
+    _land(sf0001, landing, "trips", 7, "recorded_at")
+    resumed = streams.overdue_trips_stream(spark, landing, output_dir=out, files_per_batch=2)
+    at_once = streams.overdue_trips_stream(spark, sf0001, output_dir=str(tmp_path / "once"))
+    assert early and early < {r.trip_id for r in resumed.collect()} and _same(resumed, at_once)
+    raised = spark.read.parquet(f"{out}/judged").filter("is_overdue")
+    assert raised.count() == raised.select("trip_id").distinct().count()
+
+
 def test_dispatch_load_check_resumes(spark, sf0001, landing, tmp_path):
     for name in ("cargo", "wagons"):
         _land(sf0001, landing, name, 1, None)
