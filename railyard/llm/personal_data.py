@@ -36,6 +36,9 @@ _DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:\.[0-9]{2}\.|/[0-9
 _CARD = rf"(?<![\w.])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?!\w)(?:[ -](?!{_ADDRESS}|{_DATE})[0-9]++(?!\w))*+"
 _ANY = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, _CARD))
 _DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
+#: All days from 0001-01-01 to 9999-12-31, as spans of m * n days. The third begins with 1900; the short ones at
+#: either end hold dates that stand for "always" or "never".
+_DATE_SPANS = ((11, 49), (832, 833), (256, 256), (1699, 1702), (30, 41))
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -157,12 +160,20 @@ def _date_in(found: Column, form: str) -> Column:
 
 
 def _date(found: Column, form: str, key: str) -> Column:
-    """Dates are permuted within spans of 65,536 days, the first from 1900 to 2079."""
-    first = F.lit("1900-01-01").cast("date")
+    """Dates are permuted within spans, one of them from 1900 to June 2079, and stay in the years 1 to 9999."""
+    first = F.lit("0001-01-01").cast("date")
     days = F.datediff(_date_in(found, form), first)
-    within = F.pmod(days, F.lit(65536))
-    left, right = _permute(F.floor(within / 256), within % 256, (F.lit(256), F.lit(256)), key, "date")
-    return F.date_format(F.date_add(first, (days - within + left * 256 + right).cast("int")), form)
+    start, spans = 0, []
+    for m, n in _DATE_SPANS:
+        spans.append(F.when(days < start + m * n, F.struct(F.lit(start).alias("start"), F.lit(m).alias("m"), F.lit(n).alias("n"))))
+        start += m * n
+
+    def move(at: Column) -> Column:
+        within = at.days - at.span.start
+        left, right = _permute(F.floor(within / at.span.n), within % at.span.n, (at.span.m, at.span.n), key, "date")
+        return F.date_add(first, (at.span.start + left * at.span.n + right).cast("int"))
+
+    return F.date_format(_bind(F.struct(days.alias("days"), F.coalesce(*spans).alias("span")), move), form)
 
 
 def _email(found: Column, key: str) -> Column:

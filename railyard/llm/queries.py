@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,8 +51,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced; set ``spark.railyard.pseudonymKey`` to a secret of your own."""
-    key = spark.conf.get("spark.railyard.pseudonymKey", "railyard")
+    """All documents with personal data replaced.
+
+    The secret ``spark.railyard.pseudonymKey`` gives the same pseudonyms in every
+    run. Without one a random key is drawn, and values are linked within this
+    result only.
+    """
+    key = spark.conf.get("spark.railyard.pseudonymKey", None) or secrets.token_hex(32)
     return personal_data.pseudonymise(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from railyard.llm import personal_data
 from railyard.llm.personal_data import pseudonymise
 
 
@@ -91,3 +92,20 @@ def test_other_texts_stay(documents):
     texts = [None, "", "no data", "4111111111111112", "2023-02-30", "300.1.1.1", "version 1.2.3", "a@b", "12345", "x" * 50_000 + "1", "CC BY-NC 4.0"]
     assert run(documents, texts) == [(t, 0) for t in texts]
     assert pseudonymise(documents([]), "k").count() == 0
+
+
+def test_dates_stay_within_the_years_of_four_digits(documents):
+    """Also the first and last days there are; different dates stay different."""
+    first, last = datetime.date(1, 1, 1), datetime.date(9999, 12, 31)
+    days = [first + datetime.timedelta(i) for i in range(0, 900, 9)] + [last - datetime.timedelta(i) for i in range(0, 2000, 20)]
+    days += [datetime.date(year, 2, 28) for year in (1899, 1900, 2079, 2080, 9974)] + [datetime.date(1899, 12, 31), datetime.date(1900, 1, 1)]
+    moved = [text for text, _ in run(documents, [f"{day.isoformat()}" for day in days])]
+    assert len({datetime.date.fromisoformat(text) for text in moved}) == len(days)
+    assert sum(text == day.isoformat() for text, day in zip(moved, days)) < 5
+
+
+def test_spans_of_dates_cover_the_calendar():
+    starts = [0]
+    for m, n in personal_data._DATE_SPANS:
+        starts.append(starts[-1] + m * n)
+    assert starts[2] == datetime.date(1900, 1, 1).toordinal() - 1 and starts[-1] == datetime.date.max.toordinal()
