@@ -30,10 +30,11 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """Name of the shipped files, and the lengths that the rules' paths have."""
+    """Name of the shipped files, the lengths that the rules' paths have, and the most labels of a rule's host."""
 
     name: str
     path_lengths: tuple[int, ...]
+    most_labels: int
 
 
 def build_index(spark: SparkSession, rules: DataFrame, folder: str) -> RuleIndex:
@@ -48,7 +49,8 @@ def build_index(spark: SparkSession, rules: DataFrame, folder: str) -> RuleIndex
     distinct = rules.filter(rule.isNotNull()).groupBy("rule").agg(F.max("verdict").alias("verdict"))
     path_length = F.length(rule) - F.length(F.substring_index(rule, "/", 1))
     lengths = distinct.select(path_length.alias("n")).distinct().toLocalIterator()  # no more than the longest path has letters
-    index = RuleIndex(f"url-rules-{uuid.uuid4().hex}", tuple(sorted((row.n for row in lengths), reverse=True)))
+    labels = distinct.agg(F.max(F.size(F.split(F.substring_index(rule, "/", 1), r"\.")))).first()[0] or 0
+    index = RuleIndex(f"url-rules-{uuid.uuid4().hex}", tuple(sorted((row.n for row in lengths), reverse=True)), labels)
     jvm = spark.sparkContext._jvm
     paths = {part: f"{folder.rstrip('/')}/{index.name}.{part}" for part in _PARTS}
     outputs = {}
@@ -95,8 +97,12 @@ def _look_up(index: RuleIndex, asked: list[str]) -> list[str | None]:
 
 
 def _candidates(index: RuleIndex, host: str, path: str) -> list[str]:
-    """All rules that would fit, longest first; of two as long, the one with the longer host."""
-    parents = [host] + [host[i + 1 :] for i, letter in enumerate(host) if letter == "."]
+    """All rules that would fit, longest first; of two as long, the one with the longer host.
+
+    No rule's host has more labels than ``most_labels``, so longer ones are not asked for.
+    """
+    labels = host.rsplit(".", index.most_labels)[-index.most_labels :] if index.most_labels else []
+    parents = [".".join(labels[i:]) for i in range(len(labels))]
     fitting = [(parent, path[:n]) for parent in parents for n in index.path_lengths if n <= len(path)]
     return [parent + start for parent, start in sorted(fitting, key=lambda x: (-len(x[0]) - len(x[1]), -len(x[0])))]
 

@@ -45,3 +45,11 @@ def test_lists_of_other_sizes(spark, tmp_path, n):
     blocked = judge_urls(pages, rules, str(tmp_path)).filter("verdict = 'block'")
     assert blocked.count() == n
     assert judge_urls(pages.limit(0), rules, str(tmp_path)).count() == 0
+
+
+def test_a_host_of_a_million_labels_is_judged_by_its_last_ones(spark, tmp_path):
+    long = "a." * 1_000_000
+    pages = spark.createDataFrame([(1, f"http://{long}example.com/en/x"), (2, f"http://{long}www.example.com/en/x")], "page_id int, url string")
+    rules = spark.createDataFrame(list(RULES.items()), "rule string, verdict string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules, str(tmp_path)).select("page_id", "rule", "verdict").collect()}
+    assert found == {1: ("example.com/en/", "block"), 2: ("www.example.com/en/", "allow")}
