@@ -2,9 +2,9 @@
 
 ``run(spark, data_dir)`` reads the tables documents, labels and benchmark below
 ``data_dir``. Every stage gets all documents that the one before it kept, and its
-result is written as Parquet before the next begins, so a failed job can be
-taken up at the last stored stage. All stages but the last return the columns
-of documents.
+result is written as Parquet before the next begins, so lost executors never
+repeat an earlier stage. All stages but the last return the columns of
+documents.
 """
 
 from __future__ import annotations
