@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions import delay_hours, percent
@@ -107,3 +107,36 @@ def route_delay_periods(trips: DataFrame, routes: DataFrame) -> DataFrame:
     return known.groupBy("route_id").applyInArrow(_divide, schema).select(
         "*", percent("delayed_trips", "trips").alias("delay_pct"), F.when(rise > 0, "worse").when(rise <= 0, "better").alias("change")
     )
+
+
+def delay_rate_change_causes(trips: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each month's change in the fleet's delay rate, split into what every route adds to it.
+
+    ``rate_effect`` is the part that comes from the route's own rate changing,
+    ``traffic_effect`` the part from its share of all trips changing. All effects
+    of a month add up to the change. Trips are first counted per route and month.
+    """
+    latest = latest_trips(trips, ["route_id", "departure_time", "planned_duration_hrs", "actual_duration_hrs"])
+    month = F.trunc("departure_time", "month")
+    counted = latest.groupBy("route_id", month.alias("month")).agg(
+        F.count(F.lit(1)).cast("double").alias("trips"), F.count_if(delay_hours() > 0).cast("double").alias("late")
+    ).join(routes.select("route_id").distinct(), "route_id", "left_semi")
+    none = F.lit(0.0)
+    now = counted.select("route_id", "month", "trips", "late", none.alias("trips_before"), none.alias("late_before"))
+    before = counted.select("route_id", F.add_months("month", 1).alias("month"), none, none, "trips", "late")
+    sums = ["trips", "late", "trips_before", "late_before"]
+    pairs = now.union(before).groupBy("route_id", "month").agg(*(F.sum(c).alias(c) for c in sums))
+    fleet = Window.partitionBy("month")
+    pairs = pairs.withColumns({f"all_{c}": F.sum(c).over(fleet) for c in sums}).filter("all_trips > 0 AND all_trips_before > 0")
+
+    def rate(late: str, trips: str) -> Column:
+        return F.when(F.col(trips) > 0, 100 * F.col(late) / F.col(trips))
+
+    rate_now, rate_before = rate("late", "trips"), rate("late_before", "trips_before")
+    r1, r0 = F.coalesce(rate_now, rate_before), F.coalesce(rate_before, rate_now)
+    s1, s0 = F.col("trips") / F.col("all_trips"), F.col("trips_before") / F.col("all_trips_before")
+    both = rate("all_late", "all_trips") + rate("all_late_before", "all_trips_before")
+    return pairs.select(
+        F.year("month").alias("trip_year"), F.month("month").alias("trip_month"), "route_id",
+        F.round((s0 + s1) / 2 * (r1 - r0), 6).alias("rate_effect"), F.round((s1 - s0) * (r0 + r1 - both) / 2, 6).alias("traffic_effect"),
+    )

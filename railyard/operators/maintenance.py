@@ -7,7 +7,7 @@ group, unless it says it matches registered wagons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions import capitalized_label, percent, report_order, round_ratio, upper_label
@@ -220,3 +220,35 @@ def monthly_downtime(maintenance: DataFrame) -> DataFrame:
         F.sum(F.col("downtime_days").cast("long")).alias("downtime_days"),
         F.countDistinct("wagon_id").alias("wagons"),
     )
+
+
+def time_to_corrective_maintenance(maintenance: DataFrame) -> DataFrame:
+    """The share of wagons still free of corrective work so many days after a maintenance event, by its type.
+
+    Every event is watched until its wagon's next maintenance date, or the last
+    date of the table. Waits that end without corrective work count among those
+    at risk up to their end (the Kaplan-Meier estimate). Events are first summed
+    per wagon and date, so even the busiest wagon has one row a day at most.
+    """
+    kind = capitalized_label("maintenance_type")
+    events = distinct_maintenance(maintenance, ["wagon_id", "maintenance_date", "maintenance_type"]).filter("wagon_id IS NOT NULL")
+    by_kind = events.groupBy("wagon_id", "maintenance_date", kind.alias("kind")).agg(F.count(F.lit(1)).alias("n"))
+    dates = by_kind.groupBy("wagon_id", "maintenance_date").agg(
+        F.collect_list(F.struct(F.col("kind").alias("maintenance_type"), "n")).alias("begun"),
+        F.coalesce(F.bool_or(F.col("kind") == "Corrective"), F.lit(False)).alias("corrective"),
+    )
+    following = Window.partitionBy("wagon_id").orderBy("maintenance_date")
+    last = maintenance.agg(F.max("maintenance_date").alias("last_date"))
+    waits = dates.withColumns({"next_date": F.lead("maintenance_date").over(following), "fails": F.lead("corrective", 1, False).over(following)})
+    waits = waits.crossJoin(F.broadcast(last)).select(  # one row
+        F.inline("begun"), F.datediff(F.coalesce("next_date", "last_date"), "maintenance_date").alias("days"), "fails"
+    )
+    lengths = waits.groupBy("maintenance_type", "days").agg(
+        F.sum("n").alias("ended"), F.coalesce(F.sum(F.when(F.col("fails"), F.col("n"))), F.lit(0)).alias("failures")
+    )
+    # One row for each type and number of days from here on.
+    longest_first = Window.partitionBy("maintenance_type").orderBy(F.desc("days"))
+    shortest_first = Window.partitionBy("maintenance_type").orderBy("days")
+    at_risk = lengths.withColumn("at_risk", F.sum("ended").over(longest_first)).filter("failures > 0")
+    free = 100 * F.product(1 - F.col("failures") / F.col("at_risk")).over(shortest_first)
+    return at_risk.select("maintenance_type", "days", "at_risk", "failures", free.alias("free_pct"))

@@ -353,6 +353,10 @@ def route_delay_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_history.route_delay_periods(*_read(spark, data_dir, "trips", "routes"))
 
 
+def delay_rate_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay_history.delay_rate_change_causes(*_read(spark, data_dir, "trips", "routes"))
+
+
 # Planning and models
 def wagon_reallocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.wagon_reallocation_plan(*_read(spark, data_dir, "wagons", "trips", "routes"))
@@ -394,6 +398,10 @@ def maintenance_effect_on_delays(spark: SparkSession, data_dir: str) -> DataFram
     return health.maintenance_effect_on_delays(*_read(spark, data_dir, "trips", "maintenance"))
 
 
+def time_to_corrective_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return maintenance.time_to_corrective_maintenance(*_read(spark, data_dir, "maintenance"))
+
+
 # Wagons over time
 def fleet_daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.fleet_daily_availability(*_read(spark, data_dir, "wagons", "trips", "maintenance"))

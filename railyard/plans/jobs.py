@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.operators import curation, dashboard, health, maintenance, prepare, quality, timelines
+from railyard.operators import cleaning, curation, dashboard, delay_drivers as drivers, health, maintenance, prepare, quality, timelines
 from railyard.sources.csv import read_csv, write_csv
 from railyard.sources.schemas import SCHEMAS, TABLE_NAMES
 from railyard.sources.store import materialize, run_dir
@@ -111,6 +111,26 @@ def trip_record_history(spark: SparkSession, data_dir: str, output_dir: str | No
     return materialize(timelines.trip_record_history(read_table(spark, data_dir, "trips")), f"{out}/history")
 
 
+def delay_drivers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each route, wagon and load class adds to the delay of trips, all else equal."""
+    tables = (read_table(spark, data_dir, name) for name in ("trips", "cargo", "wagons"))
+    return drivers.delay_drivers(*tables, output_dir or run_dir(spark, "delay_drivers"))
+
+
+def fleet_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all five tables cleaned, one row for each key, and the log of every repair, which is returned."""
+    out = output_dir or run_dir(spark, "fleet_cleaning_run")
+    raw = load_fleet(spark, data_dir).as_dict()
+    once = {name: materialize(table.distinct(), f"{out}/once/{name}") for name, table in raw.items() if name != "trips"}
+    once["trips"] = materialize(curation.latest_trips(raw["trips"]), f"{out}/once/trips")
+    for name in TABLE_NAMES:
+        cleaning.table_repairs(name, once).write.mode("append").parquet(f"{out}/repairs")
+    log = spark.read.parquet(f"{out}/repairs")
+    for name in TABLE_NAMES:
+        cleaning.repair(name, once[name], log).write.parquet(f"{out}/{name}.parquet")
+    return log
+
+
 def _committed(spark: SparkSession, folder: str) -> list[str]:
     """Sub-folders of ``folder`` whose Spark write committed (they hold ``_SUCCESS``)."""
     from railyard.sources.store import path_exists, list_dir
