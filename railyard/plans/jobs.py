@@ -16,6 +16,7 @@ from railyard.sources.csv import read_csv, write_csv
 from railyard.sources.schemas import SCHEMAS, TABLE_NAMES
 from railyard.sources.store import materialize, run_dir
 from railyard.sources.tables import load_fleet, read_table
+from railyard.sources.trip_table import TripTable
 
 
 def trip_curation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,52 +132,31 @@ def fleet_cleaning_run(spark: SparkSession, data_dir: str, output_dir: str | Non
     return log
 
 
-def _committed(spark: SparkSession, folder: str) -> list[str]:
-    """Sub-folders of ``folder`` whose Spark write committed (they hold ``_SUCCESS``)."""
-    from railyard.sources.store import path_exists, list_dir
-
-    return [name for name in list_dir(spark, folder) if path_exists(spark, f"{folder}/{name}/_SUCCESS")]
-
-
 def trip_incremental_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_unit: str = "year"
 ) -> DataFrame:
-    """Merge trip records, batch by batch in ``recorded_at`` order, into a table keyed by ``trip_id``.
+    """Merge trip records, batch by batch in ``recorded_at`` order, into a table with one row for each trip.
 
-    Batches are the calendar ``batch_unit`` periods of ``recorded_at``. Each is
-    merged into the newest version of the table: a record replaces the stored
-    row of its trip only when its ``recorded_at`` is greater, so exact copies
-    and replayed batches change nothing. Below ``progress``, every merged batch
-    leaves its record count and checksum. A rerun with the same ``output_dir``
+    Batches are the calendar ``batch_unit`` periods of ``recorded_at``. Each
+    rewrites only the ranges of trips that it touches, and leaves its record
+    count and checksum with the table. A rerun with the same ``output_dir``
     merges the periods that are new or have changed since, wherever they lie,
     and an interrupted batch again.
     """
-    out = output_dir or run_dir(spark, "trip_incremental_upsert")
+    table = TripTable(spark, output_dir or run_dir(spark, "trip_incremental_upsert"))
     trips = read_table(spark, data_dir, "trips")
-    period = F.date_trunc(batch_unit, F.col("recorded_at"))
+    period = F.date_trunc(batch_unit, F.col("recorded_at")).cast("timestamp_ntz")
     checksum = F.sum(F.xxhash64(*trips.columns).cast("decimal(38,0)"))
     # One row per calendar period: a handful of values, not data.
-    found = trips.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("records"), checksum.alias("checksum"))
-    versions, progress = f"{out}/versions", f"{out}/progress"
-    merged_before = {name: spark.read.parquet(f"{progress}/{name}").first() for name in _committed(spark, progress)}
-    done = {tuple(row) for row in merged_before.values()}
-    stored = sorted(int(name.split("=", 1)[1]) for name in _committed(spark, versions))
-    version = stored[-1] if stored else -1
-    current = (
-        spark.read.schema(trips.schema).parquet(f"{versions}/v={version:06d}")
-        if stored
-        else spark.createDataFrame([], trips.schema)
-    )
+    found = trips.groupBy(period.alias("start")).agg(F.count(F.lit(1)).alias("records"), checksum.alias("checksum"))
+    found = found.withColumn("end", F.timestamp_add(batch_unit, F.lit(1), "start"))
+    merged = table.merged_batches()
     for row in sorted(found.collect()):
-        if tuple(row) in done:
-            continue
-        version += 1
-        merged = curation.latest_trips(current.unionByName(trips.filter(period == F.lit(row["period"]))))
-        # A folder without _SUCCESS is this job's own interrupted attempt at the version.
-        merged.write.mode("overwrite").parquet(f"{versions}/v={version:06d}")
-        spark.createDataFrame([row], found.schema).write.mode("overwrite").parquet(f"{progress}/v={version:06d}")
-        current = spark.read.schema(trips.schema).parquet(f"{versions}/v={version:06d}")
-    return current
+        name = f"{row.start:%Y-%m-%d} {row.records} {row.checksum}"
+        if name not in merged:
+            first, end = (F.lit(str(bound)).cast("timestamp_ntz") for bound in (row.start, row.end))
+            table.merge(trips.filter((F.col("recorded_at") >= first) & (F.col("recorded_at") < end)), name)
+    return table.read()
 
 
 def notebook_trip_prep_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

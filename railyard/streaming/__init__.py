@@ -2,12 +2,9 @@
 
 The trip log is re-sent and corrected: a trip arrives first as an
 ``In Transit`` record and later as its completed record, and copies are
-re-sent. ``changes.trip_changes`` turns the record stream into a change
-stream: for each trip it keeps its current record in streaming state and,
-when a newer record arrives, emits the old record with ``sign = -1`` and the
-new one with ``sign = +1``. Every incremental report that must retract a
-trip's old contribution is then a sum of signed contributions, written per
-micro-batch and re-aggregated when read. The current-trip table needs no
-retraction: each micro-batch stores its newest record per trip and the reader
-keeps the newest across batches, so that stream holds no state at all.
+re-sent. Each micro-batch is merged into a stored table with one row for each
+trip (``sources.trip_table``). A record that takes effect there counts with
+``sign = +1`` and the one that it replaces with ``sign = -1``, so a report that
+must take back a trip's old contribution is a sum of signed contributions,
+written per micro-batch and summed again when read.
 """

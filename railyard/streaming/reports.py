@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from railyard.functions import delay_hours, percent, round_ratio, title_label, trim_space
 from railyard.operators.curation import latest_trips
@@ -24,7 +24,7 @@ from railyard.operators.utilization import classify_against_mean
 from railyard.operators.maintenance import RISK_LABELS
 from railyard.sources.schemas import TRIPS
 from railyard.sources.store import path_exists
-from railyard.streaming.changes import as_records, trip_changes
+from railyard.sources.trip_table import TripTable
 
 DeltaFn = Callable[[DataFrame], DataFrame]
 
@@ -42,11 +42,34 @@ def start_delta_query(
     def sink(batch: DataFrame, batch_id: int) -> None:
         to_delta(batch).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
+    return _start(stream.writeStream.foreachBatch(sink).outputMode(output_mode), checkpoint, available_now)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def start_change_query(records: DataFrame, to_delta: DeltaFn, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start a query writing ``to_delta(changes)`` per batch, ``changes`` being signed trip records.
+
+    Each batch is merged into a trip table beside ``out_dir``. Records that take
+    effect there have ``sign`` 1, the ones that they replace -1, so signed sums
+    over all batches are sums over the current record of every trip. The delta
+    is written before the merge counts; a batch repeated after a stop either
+    finds the table as it was and writes the same delta, or is left out.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        def write(changes: DataFrame) -> None:
+            to_delta(changes).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+        TripTable(batch.sparkSession, f"{out_dir}_trips").merge(batch, str(batch_id), write)
+
+    return _start(records.writeStream.foreachBatch(sink), checkpoint, available_now)
+
+
 def read_deltas(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
     """All deltas written so far, with their ``batch_id``."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
@@ -57,20 +80,18 @@ def read_deltas(spark: SparkSession, out_dir: str, schema: T.StructType) -> Data
 
 # Trip state -------------------------------------------------------------------------------
 
-def start_trip_latest_state(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Keep the current record of every trip, upserted per micro-batch by ``trip_id``.
+def start_trip_latest_state(records: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the current record of every trip in a stored table that has one row for each."""
 
-    No streaming state is needed: each micro-batch stores the newest record of
-    every trip it carries (a partial aggregate on the JVM), and the reader takes
-    the newest across batches. A maximum of per-batch maxima is the overall
-    maximum, so the table is the same for any micro-batch split.
-    """
-    return start_delta_query(records, latest_trips, out_dir, checkpoint, **kw)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        TripTable(batch.sparkSession, out_dir).merge(batch, str(batch_id))
+
+    return _start(records.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_trip_latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current trip table: per ``trip_id`` the record of its newest upsert."""
-    return latest_trips(read_deltas(spark, out_dir, TRIPS).drop("batch_id"))
+    """The current trip table."""
+    return TripTable(spark, out_dir).read()
 
 
 # Route and zone delays ---------------------------------------------------------------------
@@ -82,13 +103,12 @@ ROUTE_DELTA = T.StructType(
 
 def route_delay_delta(changes: DataFrame) -> DataFrame:
     """Signed trip counts per (route, delay hours): enough for counts, rates, means and maxima."""
-    r = as_records(changes)
-    return r.groupBy("route_id", delay_hours().alias("delay_hr")).agg(F.sum(F.col("sign").cast("long")).alias("n"))
+    return changes.groupBy("route_id", delay_hours().alias("delay_hr")).agg(F.sum(F.col("sign").cast("long")).alias("n"))
 
 
 def start_route_delays(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep route delay measures current (also the input of the zone report)."""
-    return start_delta_query(trip_changes(records), route_delay_delta, out_dir, checkpoint, **kw)
+    return start_change_query(records, route_delay_delta, out_dir, checkpoint, **kw)
 
 
 def _route_measures(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -157,9 +177,8 @@ def route_week_delta(changes: DataFrame) -> DataFrame:
     A re-sent trip that moved to another week or route retracts itself from
     the old group and adds itself to the new one.
     """
-    r = as_records(changes)
     sign, d = F.col("sign").cast("long"), delay_hours()
-    return r.groupBy("route_id", week_start().alias("week_start")).agg(
+    return changes.groupBy("route_id", week_start().alias("week_start")).agg(
         F.sum(sign).alias("n"),
         F.sum(F.when(d > 0, sign).otherwise(0)).alias("delayed"),
         F.sum(F.coalesce(d.cast("long"), F.lit(0)) * sign).alias("delay_sum"),
@@ -169,7 +188,7 @@ def route_week_delta(changes: DataFrame) -> DataFrame:
 
 def start_route_delay_trend(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep weekly route delay measures current; no watermark, so late records still update their week."""
-    return start_delta_query(trip_changes(records), route_week_delta, out_dir, checkpoint, **kw)
+    return start_change_query(records, route_week_delta, out_dir, checkpoint, **kw)
 
 
 def read_route_delay_trend(spark: SparkSession, out_dir: str, routes: DataFrame) -> DataFrame:
@@ -204,7 +223,7 @@ def wagon_trip_delta(changes: DataFrame) -> DataFrame:
 
 
 def start_trips_per_wagon(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
-    return start_delta_query(trip_changes(records), wagon_trip_delta, out_dir, checkpoint, **kw)
+    return start_change_query(records, wagon_trip_delta, out_dir, checkpoint, **kw)
 
 
 def read_trips_per_wagon(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -226,16 +245,15 @@ DAY_DELTA = T.StructType(
 
 def daily_delay_delta(changes: DataFrame) -> DataFrame:
     """Signed trips and delayed trips per one-day tumbling window of departure."""
-    r = as_records(changes)
     sign = F.col("sign").cast("long")
-    return r.groupBy(F.window("departure_time", "1 day").alias("w")).agg(
+    return changes.groupBy(F.window("departure_time", "1 day").alias("w")).agg(
         F.sum(sign).alias("n"), F.sum(F.when(delay_hours() > 0, sign).otherwise(0)).alias("delayed")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "delayed")
 
 
 def start_daily_delay_windows(records: DataFrame, out_dir: str, checkpoint: str, **kw) -> StreamingQuery:
     """Keep one-day windows current with no watermark: late records still update their day."""
-    return start_delta_query(trip_changes(records), daily_delay_delta, out_dir, checkpoint, **kw)
+    return start_change_query(records, daily_delay_delta, out_dir, checkpoint, **kw)
 
 
 def read_daily_delay_windows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -362,9 +380,7 @@ def start_overdue_trips(records: DataFrame, out_dir: str, checkpoint: str, avail
         new = judged.join(earlier.filter("is_overdue").select("trip_id"), "trip_id", "left_anti")  # one alert for each trip
         new.select(*JUDGED_TRIPS.names).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(records.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_overdue_trips(spark: SparkSession, out_dir: str) -> DataFrame:
