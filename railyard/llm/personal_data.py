@@ -11,8 +11,13 @@ found           validated by                                     kept as it is
 =============== ================================================ =======================
 card number     its check digit, also next to other numbers      first digit, separators
 phone number    + and 8 to 15 digits, or a bracketed prefix      country code, separators
+the same        0 and an area code, or 3-3-4 digits with hyphens first digit, separators
+bank account    the check digits of an IBAN                      country, letters, spaces
+US SSN          3-2-4 digits that can be given out               hyphens
 IPv4 address    numbers up to 255                                dots
+IPv6 address    groups of 4 hexadecimal digits, :: for zeros     the first half
 date            the calendar; yyyy-mm-dd, dd.mm.yyyy, dd/mm/yyyy the order of its parts
+US date         no valid dd/mm/yyyy, from 1900 to 2099           the order of its parts
 e-mail address  its form                                         domain
 =============== ================================================ =======================
 """
@@ -34,7 +39,13 @@ _ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?\w)"
 _DATE = r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?:\.[0-9]{2}\.|/[0-9]{2}/)[0-9]{4})(?!-?\w)"
 #: All groups of digits in a row, up to the next date or address, from 13 digits on. A card number may be some of them.
 _CARD = rf"(?<![\w.])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?!\w)(?:[ -](?!{_ADDRESS}|{_DATE})[0-9]++(?!\w))*+"
-_ANY = "|".join((_EMAIL, _PHONE, _ADDRESS, _DATE, _CARD))
+#: In one piece, or in groups of four.
+_ACCOUNT = r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: [0-9][A-Z0-9]{3}){1,6}(?: [0-9][A-Z0-9]{0,2})?)(?!\w)"
+_SSN = r"(?<![\w-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?!-?\w)"
+_HOME_PHONE = r"(?<![\w.+-])(?<![0-9] )(?:0[1-9][0-9]{1,3}[ /-][0-9]{5,8}|[2-9][0-9]{2}-[0-9]{3}-[0-9]{4})(?![ -]?\d|\w)"
+#: Begins like the addresses that are given to devices.
+_ADDRESS_6 = r"(?<![\w:.])(?:[23][0-9A-Fa-f]{3}|[Ff][C-Ec-e][0-9A-Fa-f]{2})(?:::?[0-9A-Fa-f]{1,4}){1,7}(?:::)?(?![\w:])"
+_ANY = "|".join((_EMAIL, _ACCOUNT, _SSN, _PHONE, _ADDRESS, _ADDRESS_6, _DATE, _HOME_PHONE, _CARD))
 _DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
 #: All days from 0001-01-01 to 9999-12-31, as spans of m * n days. The third begins with 1900; the short ones at
 #: either end hold dates that stand for "always" or "never".
@@ -148,6 +159,61 @@ def _phone(found: Column, key: str) -> Column:
     return _with_digits(found, F.concat(country, _bind(own, lambda own: _permute_digits(own, key, "phone"))))
 
 
+def _home_phone(found: Column, key: str) -> Column:
+    """A phone number without country code, its first digit kept."""
+    digits = _digits(found)
+    return _with_digits(found, F.concat(F.substring(digits, 1, 1), _permute_digits(F.substring(digits, F.lit(2), F.length(digits) - 1), key, "phone")))
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, letters counting 10 to 35 and the first four characters coming last."""
+    value = lambda letter: F.conv(letter, 36, 10).cast("int")
+    moved = F.split(F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4)), "")
+    return F.aggregate(moved, F.lit(0), lambda rest, letter: (rest * F.when(letter > "9", 100).otherwise(10) + value(letter)) % 97)
+
+
+def _account(found: Column, key: str) -> Column:
+    """An account number with its digits permuted and new check digits."""
+    own = F.substring(found, F.lit(5), F.length(found))
+    digits = _digits(own)
+    new = F.when(F.length(digits) > 1, _with_digits(own, _permute_digits(digits, key, "account"))).otherwise(own)
+
+    def check(new: Column) -> Column:
+        rest = _remainder(F.concat(F.substring(found, 1, 2), F.lit("00"), F.replace(new, F.lit(" "), F.lit(""))))
+        return F.concat(F.substring(found, 1, 2), F.lpad((98 - rest).cast("string"), 2, "0"), new)
+
+    return _bind(new, check)
+
+
+def _ssn(found: Column, key: str) -> Column:
+    """Permuted among the numbers that can be given out: no part is 0, and the first is below 900 and not 666."""
+    area, group, serial = (F.split_part(found, F.lit("-"), F.lit(i)).cast("int") for i in (1, 2, 3))
+    left, right = _permute((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1, serial - 1, (F.lit(898 * 99), F.lit(9999)), key, "ssn")
+
+    def write(new: Column) -> Column:
+        area = F.floor(new.left / 99) + 1
+        return F.format_string("%03d-%02d-%04d", area + F.when(area >= 666, 1).otherwise(0), new.left % 99 + 1, new.right + 1)
+
+    return _bind(F.struct(left.alias("left"), right.alias("right")), write)
+
+
+def _address_6(found: Column, key: str) -> Column:
+    """The second half, which names a device, is permuted. Null if there are not 8 groups, or ``::`` for the missing ones."""
+    sides = F.transform(F.split(found, "::"), lambda side: F.filter(F.split(side, ":"), lambda group: group != ""))
+    given = F.size(F.flatten(sides))
+    missing = F.array_repeat(F.lit("0"), F.greatest(8 - given, F.lit(0)))
+    groups = F.when((F.size(sides) == 2) & (given < 8), F.concat(sides[0], missing, F.get(sides, F.lit(1)))).when((F.size(sides) == 1) & (given == 8), sides[0])
+
+    def write(groups: Column) -> Column:
+        part = [F.conv(groups[i], 16, 10).cast("bigint") for i in (4, 5, 6, 7)]
+        half = F.lit(1 << 32)
+        left, right = _permute(part[0] * 65536 + part[1], part[2] * 65536 + part[3], (half, half), key, "address")
+        new = F.flatten(F.transform(F.array(left, right), lambda x: F.array(F.floor(x / 65536), x % 65536)))
+        return F.array_join(F.concat(F.slice(groups, 1, 4), F.transform(new, lambda x: F.lower(F.hex(x)))), ":")
+
+    return F.when(groups.isNotNull(), _bind(groups, write))
+
+
 def _address(found: Column, key: str) -> Column:
     part = [F.split_part(found, F.lit("."), F.lit(i)).cast("int") for i in (1, 2, 3, 4)]
     left, right = _permute(part[0] * 256 + part[1], part[2] * 256 + part[3], (F.lit(65536), F.lit(65536)), key, "address")
@@ -176,6 +242,28 @@ def _date(found: Column, form: str, key: str) -> Column:
     return F.date_format(_bind(F.struct(days.alias("days"), F.coalesce(*spans).alias("span")), move), form)
 
 
+def _us_date(found: Column, key: str) -> Column:
+    """A date mm/dd/yyyy whose day is above 12, permuted among such dates from 1900 to 2099; null for others.
+
+    So it never looks like a date dd/mm/yyyy. Leap days are permuted among leap days.
+    """
+    date = _date_in(found, "MM/dd/yyyy")
+    year, month, day = F.year(date), F.month(date), F.dayofmonth(date)
+    days = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
+    before = [sum(days[:m]) - 12 * m for m in range(13)]  # days above 12 in the months before, leap days left out
+    place = F.array(*map(F.lit, before))[month - 1] + day - 13
+    moved = _permute(place, year - 1900, (F.lit(before[12]), F.lit(200)), key, "us date")
+    leap = _permute(F.floor((year - 1904) / 28), F.floor((year - 1904) / 4) % 7, (F.lit(7), F.lit(7)), key, "us leap day")
+
+    def write(new: Column) -> Column:
+        month = F.size(F.filter(F.array(*map(F.lit, before[:12])), lambda first: first <= new.place))
+        return F.format_string("%02d/%02d/%04d", month, new.place - F.array(*map(F.lit, before))[month - 1] + 13, new.year + 1900)
+
+    other = _bind(F.struct(moved[0].alias("place"), moved[1].alias("year")), write)
+    leap_day = F.format_string("02/29/%04d", 1904 + 28 * leap[0] + 4 * leap[1])
+    return F.when((day > 12) & year.between(1900, 2099), F.when((month == 2) & (day == 29), leap_day).otherwise(other))
+
+
 def _email(found: Column, key: str) -> Column:
     name = F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(found)), 256), 1, 16)
     return F.concat(F.lit("u"), name, F.lit("@"), F.substring_index(found, "@", -1))
@@ -185,12 +273,17 @@ def _pseudonym(found: Column, key: str) -> Column:
     """The replacement of one candidate as ``text``, and ``n``, how many values it held; null if it turns out to hold none."""
     of_address = F.regexp_like(found, F.lit(r"^(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?:\.|$)){4}$"))
     result = F.when(found.contains("@"), _email(found, key)).when(F.regexp_like(found, F.lit(r"^[+(]")), _phone(found, key))
-    result = result.when(of_address, _address(found, key))
+    result = result.when(of_address, _address(found, key)).when(found.contains(":"), _address_6(found, key))
+    of_account = F.regexp_like(found, F.lit("^[A-Z]"))
+    result = result.when(of_account & (_remainder(F.replace(found, F.lit(" "), F.lit(""))) == 1), _account(found, key))
+    result = result.when(F.regexp_like(found, F.lit("^[0-9]{3}-[0-9]{2}-[0-9]{4}$")), _ssn(found, key))
     for form in _DATE_FORMATS:
         result = result.when((F.length(found) == 10) & _date_in(found, form).isNotNull(), _date(found, form, key))
-    result = result.when(_is_card(_digits(found)), _card(found, key))
+    result = result.when(F.regexp_like(found, F.lit("^[0-9]{2}/[0-9]{2}/[0-9]{4}$")), _us_date(found, key))
+    result = result.when(F.regexp_like(found, F.lit(f"^(?:{_HOME_PHONE})$")), _home_phone(found, key))
+    result = result.when(~of_account & _is_card(_digits(found)), _card(found, key))
     one = _bind(result, lambda text: F.when(text.isNotNull(), F.struct(text.alias("text"), F.lit(1).alias("n"))))
-    several = F.regexp_like(found, F.lit("^[0-9]+[ -][0-9 -]+$")) & (F.length(_digits(found)) > 13)
+    several = F.regexp_like(found, F.lit("^(?:[A-Z]{2})?[0-9]+[ -][0-9 -]+$")) & (F.length(_digits(found)) > 13)
     return F.coalesce(one, F.when(several, _cards_among(found, key)))
 
 
@@ -204,7 +297,7 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     found = F.regexp_extract_all("text", F.lit(_ANY), F.lit(0))
     new = F.transform(found, lambda one: _pseudonym(one, key))
     joined = F.zip_with(F.split("text", _ANY, -1), F.zip_with(found, new, lambda old, new: F.coalesce(new.text, old)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    marked = F.regexp_like("text", F.lit("[0-9@]"))
+    marked = F.regexp_like("text", F.lit("[0-9@]|::"))
     changed = F.when(marked, F.struct(F.array_join(joined, "").alias("text"), F.aggregate(new, F.lit(0), lambda n, one: n + F.coalesce(one.n, F.lit(0))).alias("n")))
     return (
         documents.withColumn("n_replaced", changed)

@@ -88,6 +88,67 @@ def test_numbers_stay_valid_and_different(documents):
     assert len({datetime.date.fromisoformat(t) for t in moved}) == 300
 
 
+def test_more_kinds_change_within_their_format(documents):
+    forms = {
+        "12/31/1980": r"(0[1-9]|1[0-2])/(1[3-9]|[23]\d)/(19|20)\d\d",
+        "02/29/1980": r"02/29/(19|20)\d\d",
+        "123-45-6789": r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
+        "555-123-4567": r"5\d\d-\d{3}-\d{4}",
+        "030 12345678": r"0\d\d \d{8}",
+        "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+        "GB82WEST12345698765432": r"GB\d\dWEST\d{14}",
+        "2001:db8::8a2e:370:7334": r"2001:db8:0:0(:[0-9a-f]{1,4}){4}",
+    }
+    found = run(documents, [f"Before {value} after. {value}, {value}" for value in forms])
+    for (text, n), (value, form) in zip(found, forms.items(), strict=True):
+        assert n == 3 and value not in text and re.fullmatch(rf"Before (?P<new>{form}) after\. (?P=new), (?P=new)", text), text
+
+
+def _account_is_valid(account):
+    account = account.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def test_every_kind_of_number_stays_valid_and_different(documents):
+    rng = random.Random(3)
+    accounts = set()
+    for _ in range(100):
+        own = "FR00 2004 1010 0505 {:04d} {}M02 606".format(rng.randrange(10_000), rng.randrange(10))
+        moved = own.replace(" ", "")
+        rest = int("".join(str(int(c, 36)) for c in moved[4:] + moved[:4])) % 97
+        accounts.add(own.replace("FR00", f"FR{98 - rest:02d}"))
+    new = {text for text, _ in run(documents, sorted(accounts))}
+    assert all(map(_account_is_valid, accounts | new)) and len(new) == len(accounts) and not new & accounts
+    numbers = [f"{area:03d}-{group:02d}-{serial:04d}" for area in (1, 665, 667, 899) for group in (1, 99) for serial in (1, 77, 9999)]
+    new = {text for text, _ in run(documents, numbers)}
+    assert len(new) == len(numbers) and all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", text) for text in new)
+    days = [datetime.date(1900, 1, 13) + datetime.timedelta(i * 97) for i in range(700)]
+    days = [f"{day:%m/%d/%Y}" for day in days if day.day > 12] + [f"02/29/{year}" for year in range(1904, 2097, 4)]
+    new = {datetime.datetime.strptime(text, "%m/%d/%Y") for text, _ in run(documents, sorted(set(days)))}
+    assert len(new) == len(set(days)) and all(day.day > 12 for day in new)
+
+
+def test_equal_addresses_stay_equal_however_written(documents):
+    texts = ["2001:db8::1", "2001:0DB8:0:0:0:0:0:1", "fe80::1", "2001:db8::"]
+    (short, _), (long, _), (local, _), (zero, n) = run(documents, texts)
+    assert short.split(":")[4:] == long.split(":")[4:] == local.split(":")[4:] and n == 1 and zero != short
+
+
+def test_cards_after_letters_are_found(documents):
+    ((text, n),) = run(documents, ["AB12 4111 1111 1111 1111"])
+    assert n == 1 and text.startswith("AB12 4") and "1111 1111" not in text
+
+
+def test_other_numbers_stay(documents):
+    texts = ["12:30:45", "add::bad", "000-12-3456", "DE88 3704 0044 0532 0130 00", "13/13/1980", "2001:1:2", "2001::1::2", "12/31/9999", "1-555-123-4567-8"]
+    assert run(documents, texts) == [(t, 0) for t in texts]
+
+
+def test_a_column_of_the_same_name_is_replaced(documents):
+    found = pseudonymise(documents(["10.1.2.3"]).selectExpr("*", "'x' AS n_replaced"), "k")
+    assert found.columns.count("n_replaced") == 1 and found.first().n_replaced == 1
+
+
 def test_other_texts_stay(documents):
     texts = [None, "", "no data", "4111111111111112", "2023-02-30", "300.1.1.1", "version 1.2.3", "a@b", "12345", "x" * 50_000 + "1", "CC BY-NC 4.0"]
     assert run(documents, texts) == [(t, 0) for t in texts]
