@@ -124,8 +124,8 @@ def fit_partitions(sample: np.ndarray, parts: int = 16, neighbours: int = 10, re
 def _place(model: PartitionModel, n: int, copies: int | None) -> Callable:
     """Send each vector to its ``n`` most probable partitions.
 
-    Of equal vectors in a batch only the ``copies`` smallest ids go on: the
-    rest lose every tie and cannot be among the nearest.
+    Of equal vectors in a batch only the ``copies`` smallest ids go on, each
+    once: the rest lose every tie and cannot be among the nearest.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,6 +135,9 @@ def _place(model: PartitionModel, n: int, copies: int | None) -> Callable:
             if copies and len(matrix):
                 _, same = np.unique(matrix.view(np.dtype((np.void, matrix.strides[0]))).ravel(), return_inverse=True)
                 order = np.argsort(same, kind="stable")
+                ids = batch["vec_id"].to_numpy()[order]
+                new = np.diff(same[order], prepend=-1).astype(bool) | np.append(True, ids[1:] != ids[:-1])
+                order = order[new]
                 first = np.searchsorted(same[order], same[order])
                 kept = np.sort(order[np.arange(len(order)) - first < copies])
                 batch, matrix = batch.take(pa.array(kept)), matrix[kept]
@@ -146,11 +149,21 @@ def _place(model: PartitionModel, n: int, copies: int | None) -> Callable:
     return place
 
 
+def _without_repeats(vectors: pa.Table) -> pa.Table:
+    """Rows that have both their id and their vector in common with another, once."""
+    ids = vectors["vec_id"].to_numpy()
+    if len(np.unique(ids)) == len(ids):
+        return vectors
+    rows = np.column_stack([ids.view(np.float64), _matrix(vectors["vector"])])
+    return vectors.take(np.unique(rows.view(np.dtype((np.void, rows.strides[0]))).ravel(), return_index=True)[1])
+
+
 def _search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The ``k`` nearest vectors of one cell for each of its queries, by exact distance."""
 
     def search(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         found = {"query_id": [], "vec_id": [], "score": []}
+        queries, vectors = _without_repeats(queries), _without_repeats(vectors)
         if len(queries) and len(vectors):
             ids, rows = vectors["vec_id"].to_numpy(), _matrix(vectors["vector"])
             asked, squares = _matrix(queries["vector"]), (rows**2).sum(axis=1)
@@ -189,11 +202,13 @@ def nearest_neighbours(embeddings: DataFrame, every: int = 100, k: int = 10, sam
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the
     Euclidean distance in doubles; ties go to the smaller vec_id, and a query's
     own vec_id is no candidate. The partitions are fitted on at most
-    ``sample_rows`` vectors, chosen by a hash of the id; the index then holds
+    ``sample_rows`` vectors, chosen by a hash of the id, each id once; the index then holds
     every usable vector. Partitions are searched in cells of bounded size.
     """
     vectors = usable_vectors(embeddings)
-    sample = [row.vector for row in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("vector").toLocalIterator()]
+    chosen = vectors.select("vec_id").distinct().orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows)
+    chosen = vectors.join(F.broadcast(chosen), "vec_id").groupBy("vec_id").agg(F.min("vector").alias("vector")).orderBy(F.xxhash64("vec_id"), "vec_id")
+    sample = [row.vector for row in chosen.select("vector").toLocalIterator()]
     model = fit_partitions(np.array(sample, np.float64).reshape(len(sample), -1 if sample else 1))
     schema = "vec_id bigint, vector array<double>, part bigint"
     placed = vectors.mapInArrow(_place(model, 1, copies=k + 1), schema)

@@ -45,6 +45,16 @@ def test_few_rows_with_ties_and_unusable_vectors(spark):
         assert [s for _, s in found[query]] == pytest.approx([s for _, s in own], abs=1e-12)
 
 
+def test_repeated_rows_take_one_place(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=3).tolist()) for i in range(1, 80)] + [(100, [0.1, 0.2, 0.3])]
+    near = (90, [0.1, 0.2, 0.31])
+    frame = spark.createDataFrame([(*r, 0) for r in [*rows, near] + [near] * 500 + [rows[-1]] * 3], SCHEMA).repartition(40)
+    assert {q: [v for v, _ in own] for q, own in grouped(nearest_neighbours(frame)).items()} == {
+        q: [v for v, _ in own] for q, own in brute_force([*rows, near], 100).items()
+    }
+
+
 def test_recall(spark, data_root):
     frame = read_corpus_table(spark, os.path.join(data_root, "sf0.1"), "embeddings")
     expected = brute_force([(r.vec_id, r.embedding) for r in frame.collect()], 100)
