@@ -246,8 +246,8 @@ def executive_kpis(wagons: DataFrame, trips: DataFrame, cargo: DataFrame, mainte
     )
 
 
-def trip_days_since_maintenance(trips: DataFrame, maintenance: DataFrame) -> DataFrame:
-    """Each trip with its wagon's latest maintenance on or before the departure date.
+def with_last_maintenance(trips: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Add ``last_maintenance_date``, the latest on or before the departure date, and ``days_since_maintenance``.
 
     An as-of lookup expressed with a bounded window: both sides are reduced to
     distinct (wagon, calendar day) rows, event days and trip days are unioned,
@@ -257,10 +257,7 @@ def trip_days_since_maintenance(trips: DataFrame, maintenance: DataFrame) -> Dat
     sorts a busy wagon's full trip history. Trips then pick up their day's
     answer with an equi-join on (wagon, day).
     """
-    t = latest_trips(trips, ["wagon_id", "departure_time", "planned_duration_hrs", "actual_duration_hrs"]).select(
-        "trip_id", "wagon_id", "departure_time", delay_hours().alias("delay_hr"),
-        F.to_date("departure_time").alias("_day"),
-    )
+    t = trips.withColumn("_day", F.to_date("departure_time"))
     events = (
         distinct_maintenance(maintenance, ["wagon_id", "maintenance_date"])
         .filter(F.col("wagon_id").isNotNull())
@@ -283,14 +280,18 @@ def trip_days_since_maintenance(trips: DataFrame, maintenance: DataFrame) -> Dat
         .filter(F.col("_kind") == 1)
         .select("wagon_id", "_day", "last_maintenance_date")
     )
-    j = t.join(asof, ["wagon_id", "_day"], "left")
-    return j.select(
-        "trip_id",
-        "wagon_id",
-        "departure_time",
-        F.col("delay_hr").cast("int"),
-        "last_maintenance_date",
-        F.datediff("_day", "last_maintenance_date").cast("int").alias("days_since_maintenance"),
+    return t.join(asof, ["wagon_id", "_day"], "left").select(
+        *trips.columns, "last_maintenance_date", F.datediff("_day", "last_maintenance_date").cast("int").alias("days_since_maintenance")
+    )
+
+
+def trip_days_since_maintenance(trips: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Each trip with its wagon's latest maintenance on or before the departure date."""
+    t = latest_trips(trips, ["wagon_id", "departure_time", "planned_duration_hrs", "actual_duration_hrs"]).select(
+        "trip_id", "wagon_id", "departure_time", delay_hours().alias("delay_hr")
+    )
+    return with_last_maintenance(t, maintenance).select(
+        "trip_id", "wagon_id", "departure_time", "delay_hr", "last_maintenance_date", "days_since_maintenance"
     )
 
 

@@ -2,7 +2,8 @@
 
 Both models are ``pyspark.ml`` pipelines (string indexing, one-hot encoding,
 vector assembly, logistic regression), so feature building, training and
-scoring all run distributed. Train and test sets are split by time: the model
+scoring all run distributed. Each stage of a pipeline reads the features again,
+so they are stored once. Train and test sets are split by time: the model
 learns from the earlier part of the history and is scored on the later part,
 as it would be used.
 """
@@ -17,8 +18,9 @@ from pyspark.sql import types as T
 
 from railyard.functions import delay_hours, title_label, trim_space, upper_label
 from railyard.operators.curation import distinct_maintenance, latest_trips
-from railyard.operators.health import trip_days_since_maintenance
+from railyard.operators.health import with_last_maintenance
 from railyard.operators.loading import trip_load
+from railyard.sources.store import materialize, run_dir
 
 
 def _classifier(categorical: list[str], numeric: list[str], label: str):
@@ -57,12 +59,11 @@ def trip_delay_features(
     t = latest_trips(
         trips, ["wagon_id", "route_id", "departure_time", "planned_duration_hrs", "actual_duration_hrs"]
     ).withColumn("delay_hr", delay_hours())
-    since = trip_days_since_maintenance(trips, maintenance).select("trip_id", "days_since_maintenance")
     r = routes.select("route_id", "distance_km", title_label("zone").alias("zone"))
     w = wagons.select("wagon_id", upper_label("wagon_type").alias("wagon_type"), "capacity_tons", "wagon_age_years")
     j = (
-        t.join(trip_load(cargo), "trip_id", "left")
-        .join(since, "trip_id", "left")
+        with_last_maintenance(t, maintenance)
+        .join(trip_load(cargo), "trip_id", "left")
         .join(r, "route_id", "left")
         .join(w, "wagon_id", "left")
     )
@@ -116,7 +117,8 @@ def trip_delay_model(
     predicted_delayed``. Later trips are held out as ``test``; ``delayed`` is
     null while a trip's delay is not known.
     """
-    feats = _time_split(trip_delay_features(trips, routes, wagons, cargo, maintenance), "departure_time", train_fraction)
+    feats = trip_delay_features(trips, routes, wagons, cargo, maintenance)
+    feats = _time_split(materialize(feats, run_dir(trips.sparkSession, "trip_delay_model")), "departure_time", train_fraction)
     numeric = ["distance_km", "capacity_tons", "wagon_age_years", "planned_hours", "month", "weekday", "hour",
                "load_share", "no_cargo", "days_since_maintenance"]
     model = _classifier(["route_id", "zone", "wagon_type"], numeric, "delayed").fit(feats.filter("split = 'train' and delayed is not null"))

@@ -55,3 +55,7 @@ def test_every_trip_is_scored(spark, sf0001):
     scored = analyses.trip_delay_model(spark, sf0001)
     assert scored.count() == read_table(spark, sf0001, "trips").select("trip_id").distinct().count()
     assert scored.filter("delayed is null and delay_probability is not null").count() > 0
+
+
+def test_trip_scores_read_stored_features_and_not_the_trip_log_again(spark, sf0001):
+    assert not [path for path in analyses.trip_delay_model(spark, sf0001).inputFiles() if sf0001 in path]
