@@ -206,7 +206,8 @@ def maintenance_need_model(
     months whose label looks into the held-out ``test`` months are left out of
     the training and marked ``gap``.
     """
-    feats = _time_split(maintenance_need_features(wagons, trips, cargo, maintenance, horizon_months), "m", train_fraction)
+    feats = maintenance_need_features(wagons, trips, cargo, maintenance, horizon_months)
+    feats = _time_split(materialize(feats, run_dir(trips.sparkSession, "maintenance_need_model")), "m", train_fraction)
     first_test = feats.filter("split = 'test'").agg(F.min("m").alias("_test"))
     in_gap = (F.col("split") == "train") & (F.col("m") + horizon_months >= F.col("_test"))
     feats = feats.crossJoin(F.broadcast(first_test)).withColumn("split", F.when(in_gap, "gap").otherwise(F.col("split"))).drop("_test")

@@ -59,3 +59,7 @@ def test_every_trip_is_scored(spark, sf0001):
 
 def test_trip_scores_read_stored_features_and_not_the_trip_log_again(spark, sf0001):
     assert not [path for path in analyses.trip_delay_model(spark, sf0001).inputFiles() if sf0001 in path]
+
+
+def test_maintenance_scores_read_stored_features_and_not_the_trip_log_again(spark, sf0001):
+    assert not [path for path in analyses.maintenance_need_model(spark, sf0001).inputFiles() if sf0001 in path]
