@@ -79,17 +79,22 @@ class TripTable:
         if last == batch:
             return
         id_range = F.expr(f"trip_id div {self.range_size}")
-        arrived = latest_trips(records).persist()
+        # Only changes need the latest records of the batch apart from the stored ones.
+        arrived = latest_trips(records).persist() if on_changes else records.select(*TRIPS.names)
         try:
             touched = [row[0] for row in arrived.select(id_range).distinct().collect()]
             stored = self._read(places[r] for r in touched if r in places)
             if on_changes:
                 on_changes(_changes(arrived, stored))
             attempt = uuid.uuid4().hex
-            merged = latest_trips(stored.union(arrived)).withColumn("id_range", id_range)
-            merged.repartition("id_range").write.partitionBy("id_range").parquet(f"{self.folder}/rows/{attempt}")
+            # Rows move once, to the task that compares and writes their range.
+            in_ranges = stored.union(arrived).withColumn("id_range", id_range).repartition("id_range")
+            newest = F.max(F.struct("recorded_at", *[c for c in TRIPS.names if c != "recorded_at"])).alias("newest")
+            merged = in_ranges.groupBy("id_range", "trip_id").agg(newest).select("id_range", *[F.col(f"newest.{c}") for c in TRIPS.names])
+            merged.write.partitionBy("id_range").parquet(f"{self.folder}/rows/{attempt}")
         finally:
-            arrived.unpersist()
+            if on_changes:
+                arrived.unpersist()
         places |= {r: f"{attempt}/id_range={r}" for r in touched}
         rows = [(batch, None, None), *((batch, r, place) for r, place in sorted(places.items()))]
         steps = self._steps()

@@ -58,3 +58,10 @@ def test_a_stopped_batch_changes_nothing_and_can_be_repeated(spark, sf0001, scra
     table.merge(trips, "all", lambda changes: seen.append(changes.count()))
     table.merge(trips, "all", stop)  # merged already
     assert seen[0] == seen[1] and len(seen) == 2 and _same(table.read(), latest_trips(trips))
+
+
+def test_a_batch_without_listener_is_not_held_in_memory(spark, sf0001, scratch, monkeypatch):
+    trips, table = read_table(spark, sf0001, "trips"), TripTable(spark, scratch)
+    monkeypatch.setattr(type(trips), "persist", lambda frame: pytest.fail("the batch is held"))
+    table.merge(trips, "all")
+    assert _same(table.read(), latest_trips(trips))
