@@ -65,23 +65,22 @@ def enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each fleet table as CSV, load it back with its schema and compare the rows."""
+    """Export each fleet table as gzipped CSV, load it back with its schema and compare the rows."""
     out = output_dir or run_dir(spark, "csv_round_trip")
     parts = []
     for name in TABLE_NAMES:
         original = read_table(spark, data_dir, name)
-        write_csv(original, f"{out}/{name}")
+        write_csv(original, f"{out}/{name}", compression="gzip")
         back = read_csv(spark, f"{out}/{name}", SCHEMAS[name])
-        written = original.agg(F.count(F.lit(1)).alias("rows_written"))
-        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
-        # exceptAll keeps multiplicities, so both directions empty means equal multisets.
-        differing = original.exceptAll(back).unionByName(back.exceptAll(original)).agg(
-            (F.count(F.lit(1)) == 0).alias("identical")
-        )
+        both = original.withColumn("_read", F.lit(0)).unionByName(back.withColumn("_read", F.lit(1)))
+        # Equal multisets hold every distinct row equally often.
+        copies = both.groupBy(*original.columns).agg(F.count_if(F.col("_read") == 0).alias("_written"), F.sum("_read").alias("_read"))
         parts.append(
-            written.crossJoin(read).crossJoin(differing).select(
-                F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"
-            )
+            copies.agg(
+                F.coalesce(F.sum("_written"), F.lit(0)).alias("rows_written"),
+                F.coalesce(F.sum("_read"), F.lit(0)).alias("rows_read"),
+                (F.count_if(F.col("_written") != F.col("_read")) == 0).alias("identical"),
+            ).select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical")
         )
     result = parts[0]
     for p in parts[1:]:

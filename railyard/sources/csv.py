@@ -35,10 +35,10 @@ def _texts(schema: T.StructType) -> list[str]:
     return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Export ``df`` as CSV files with a header row under ``path``."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
+    """Export ``df`` as CSV files with a header row under ``path``, with ``compression`` "gzip" as ``.csv.gz``."""
     begins = {c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _texts(df.schema)}
-    df.withColumns(begins).write.mode(mode).options(**_COMMON, quoteAll="false").csv(path)
+    df.withColumns(begins).write.mode(mode).options(**_COMMON, quoteAll="false", compression=compression).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -123,3 +123,9 @@ def test_idle_risk_is_a_top_share_of_active_wagons(spark, sf001):
     outside = [v for w, v in means.items() if w not in risky]
     assert min(means[w] for w in risky) >= max(outside)
     assert abs(len(risky) - 0.25 * len(means)) <= 0.02 * len(means) + 1
+
+
+def test_csv_round_trip_reads_each_export_once(spark, sf0001, tmp_path):
+    plan = jobs.csv_round_trip(spark, sf0001, output_dir=str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan csv") == 5
+    assert len(list(tmp_path.glob("*/*.csv.gz"))) >= 5
