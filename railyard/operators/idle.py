@@ -15,11 +15,12 @@ splits each wagon's timeline into calendar buckets of its departures:
 2. for each bucket the arrival of its last trip is known from the same window;
 3. the first trip of a bucket takes the last arrival of the wagon's previous
    non-empty bucket, found by a second ``lag`` over one row per
-   (wagon, bucket): at most one row per calendar day per wagon, however busy
-   the wagon is.
+   (wagon, bucket): at most four rows a year per wagon, however busy the
+   wagon is.
 
 The rows are never joined back; bucket heads and the remaining rows are
-unioned, so the extra cost is one small shuffle of bucket heads.
+unioned, so the extra cost is one shuffle of bucket heads. It is small because
+a wagon runs several trips a quarter; most days have one trip or none.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from railyard.functions import fractional_hours_between, report_order, round_rat
 from railyard.operators.curation import latest_trips, trip_view
 
 
-def with_previous_arrival(trips: DataFrame, bucket: str = "day") -> DataFrame:
+def with_previous_arrival(trips: DataFrame, bucket: str = "quarter") -> DataFrame:
     """Add ``previous_arrival``: the arrival of the same wagon's previous trip.
 
     ``trips`` must hold one row per ``trip_id`` with ``wagon_id``,

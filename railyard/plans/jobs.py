@@ -163,7 +163,7 @@ def notebook_trip_prep_run(spark: SparkSession, data_dir: str, output_dir: str |
 
     Loads the five inputs with declared schemas, stores a profile of each
     (shape, column types and counts, categorical value counts, duplicate
-    counts), enriches the latest record of every trip, exports it as CSV,
+    counts), enriches the latest record of every trip, exports it as gzipped CSV,
     reloads the export with typed timestamps and adds the fractional idle
     hours before every trip.
     """
@@ -178,7 +178,7 @@ def notebook_trip_prep_run(spark: SparkSession, data_dir: str, output_dir: str |
     profiling.data_quality_report(tables).write.parquet(f"{out}/profile/duplicates")
 
     enriched = prepare.enrich_trips(curation.latest_trips(tables["trips"]))
-    write_csv(enriched, f"{out}/trips_export")
+    write_csv(enriched, f"{out}/trips_export", compression="gzip")
     reloaded = read_csv(spark, f"{out}/trips_export", enriched.schema)
     return materialize(idle.trip_idle_gaps(reloaded, curated=True), f"{out}/trips_prepared")
 

@@ -129,3 +129,8 @@ def test_csv_round_trip_reads_each_export_once(spark, sf0001, tmp_path):
     plan = jobs.csv_round_trip(spark, sf0001, output_dir=str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan csv") == 5
     assert len(list(tmp_path.glob("*/*.csv.gz"))) >= 5
+
+
+def test_trip_export_of_the_notebook_job_is_compressed(spark, sf0001, tmp_path):
+    jobs.notebook_trip_prep_run(spark, sf0001, output_dir=str(tmp_path))
+    assert list(tmp_path.glob("trips_export/*.csv.gz"))
