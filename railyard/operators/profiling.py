@@ -129,8 +129,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
     first counted per distinct value, the value histogram is ranked within
     each group by a range-partitioned sort (``rank_globally``), and each wanted
     rank is found by joining the rank requests (two per quantile and group)
-    with the histogram's ``[first, last]`` rank intervals. Returns ``keys`` plus
-    ``q0, q1, ...``.
+    with the histogram's ``[first, last]`` rank intervals. The groups must be
+    few, such as the columns of tables. Returns ``keys`` plus ``q0, q1, ...``.
     """
     hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_k"))
     ranked = rank_globally(hist, [F.col(value)], running="_k", running_col="_last", within=keys)
@@ -144,9 +144,9 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: S
                               (h - F.floor(h)).alias("_frac"), rank.cast("long").alias("_rank"))
             )
     requests = _union(wanted)
-    # Two requests per quantile and group. Without groups that is a proven bound and
-    # they are broadcast; with groups, adaptive execution broadcasts them when small.
-    hit = ranked.join(requests if keys else F.broadcast(requests), list(keys)).filter(
+    # Two requests per quantile and group are few rows, and they go to the ranked values:
+    # a shuffle by group would bring all values of a column to one task.
+    hit = ranked.join(F.broadcast(requests), list(keys)).filter(
         (F.col("_rank") > F.col("_last") - F.col("_k")) & (F.col("_rank") <= F.col("_last"))
     )
     picked = hit.groupBy(*keys, "_q").agg(

@@ -134,3 +134,12 @@ def test_csv_round_trip_reads_each_export_once(spark, sf0001, tmp_path):
 def test_trip_export_of_the_notebook_job_is_compressed(spark, sf0001, tmp_path):
     jobs.notebook_trip_prep_run(spark, sf0001, output_dir=str(tmp_path))
     assert list(tmp_path.glob("trips_export/*.csv.gz"))
+
+
+def test_quantiles_do_not_gather_a_group_in_one_task(spark):
+    from railyard.operators.profiling import exact_quantiles
+
+    values = spark.range(9).select(F.lit("all").alias("kind"), F.col("id").cast("double").alias("value"))
+    found = exact_quantiles(values, ["kind"], "value", [0.25, 0.5])
+    assert "SortMergeJoin [kind#" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert [tuple(row) for row in found.collect()] == [("all", 2.0, 4.0)]
