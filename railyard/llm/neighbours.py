@@ -46,10 +46,10 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 def _nearest(queries: np.ndarray, vectors: np.ndarray, n: int) -> np.ndarray:
     """Rows of the ``n`` vectors nearest to each query, itself left out; queries are rows of ``vectors``."""
     found, squares = [], (vectors**2).sum(axis=1)
-    for low in range(0, len(queries), 500):
-        distance = squares - 2 * queries[low : low + 500] @ vectors.T
+    for low in range(0, len(queries), 100):
+        distance = squares - 2 * queries[low : low + 100] @ vectors.T
         distance[np.arange(len(distance)), low + np.arange(len(distance))] = np.inf
-        found.append(np.argpartition(distance, n, axis=1)[:, :n])
+        found.append(np.argpartition(distance, n, axis=1)[:, :n].copy())  # a view would keep the whole order
     return np.concatenate(found)
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from railyard.llm.neighbours import nearest_neighbours
+from railyard.llm.neighbours import fit_partitions, nearest_neighbours
 from railyard.llm.tables import read_corpus_table
 
 SCHEMA = "vec_id bigint, embedding array<float>, label int"
@@ -66,3 +67,14 @@ def test_recall(spark, data_root):
 def test_empty_table(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA)).count() == 0
     assert nearest_neighbours(spark.createDataFrame([(0, [1.0, 2.0], 1)], SCHEMA)).count() == 0
+
+
+def test_fitting_does_not_hold_all_distances_of_the_sample():
+    sample = np.random.default_rng(3).normal(size=(6_000, 4))
+    tracemalloc.start()
+    try:
+        fit_partitions(sample)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < len(sample) ** 2 * 8 / 4
