@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from railyard.llm.words import (
     ALPHANUMERIC,
     SECOND_BASE,
+    WORD_SLICE,
     Words,
     contains,
     covered,
@@ -116,11 +117,13 @@ def _count_shingles(documents: DataFrame, shingles: np.ndarray, lengths: list[in
         begin("find passages")
         known, total = shared.value, np.zeros(len(shared.value), np.int64)
         for batch in batches:
-            for low, high in row_slices(batch.column(0)):
+            for low, high in row_slices(batch.column(0), WORD_SLICE):
                 words = hash_words(batch.column(0)[low:high], ALPHANUMERIC)
                 for _, _, found in _runs_of(words, lengths):
                     found = found[contains(known, found)]
                     total += np.bincount(np.searchsorted(known, found), minlength=len(known))
+                del words
+            del batch  # else it stays while the next one is read
             release()
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["shingle", "n"])
@@ -177,7 +180,7 @@ def _search(index: Windows, spark: SparkSession) -> Callable[[Column, Column], C
     def search(texts: pa.Array, before: pa.Array) -> pa.Array:
         begin("find passages")
         index, rows = shared.value, []
-        for low, high in row_slices(texts):
+        for low, high in row_slices(texts, WORD_SLICE):
             words = hash_words(texts[low:high], ALPHANUMERIC)
             start, window = _matches(words, index) if len(index.item) else (np.zeros(0, int), np.zeros(0, int))
             hit = covered(start, index.length[window], len(words.hashes))
@@ -195,7 +198,7 @@ def _search(index: Windows, spark: SparkSession) -> Callable[[Column, Column], C
                     spans = np.flatnonzero(np.diff(own, prepend=False, append=False)).tolist()
                 rows.append((int(last - first), n_hit, spans, sorted(items.get(i, set()).union(old["items"]))))
             del words
-            release()
+        release()
         columns = zip(*rows, strict=True) if rows else [()] * 4
         types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.string())]
         return pa.StructArray.from_arrays(

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railyard.llm.words import FOLDED, Words, hash_runs, hash_words, mix, row_slices
+from railyard.llm.words import FOLDED, WORD_SLICE, Words, hash_runs, hash_words, mix, row_slices
 from railyard.llm.worker_memory import begin, release
 from railyard.sources.store import materialize, run_dir
 
@@ -125,7 +125,7 @@ def _describe_sets(size: int, percent: int, levels: _Levels) -> Callable:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin("find shingles")
         for batch in batches:
-            for low, high in row_slices(batch["text"]):
+            for low, high in row_slices(batch["text"], WORD_SLICE):
                 rows = {"n": [], "set": [], "prefix": [], "map": [], "brief": [], "wide": []}
                 for shingles in _shingle_sets(hash_words(batch["text"][low:high], FOLDED), size, levels):
                     n = len(shingles)
@@ -164,7 +164,7 @@ def _fetch_sets(documents: DataFrame, sets: DataFrame, size: int, levels: _Level
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin("find shingles")
         for batch in batches:
-            for low, high in row_slices(batch["text"]):
+            for low, high in row_slices(batch["text"], WORD_SLICE):
                 found = list(_shingle_sets(hash_words(batch["text"][low:high], FOLDED), size, levels))
                 columns = [pa.array([_set_id(s) for s in found], pa.binary()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, ["set", "shingles"])

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _SLICE_BYTES = 1 << 19
+#: Text to take at a time where each word needs many numbers: they take some twenty times the room of the text.
+WORD_SLICE = 1 << 20
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 SECOND_BASE = 0xA0761D6478BD642F

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
+from railyard.llm import decontamination
 from railyard.llm.decontamination import benchmark_passages, contamination_report, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -76,3 +79,20 @@ def test_empty_tables(spark, documents):
     assert contamination_report(documents([]), no_items).count() == 0
     (row,) = contamination_report(documents(["some words"]), no_items).collect()
     assert (row.n_words, row.n_hit, row.contaminated) == (2, 0, False)
+
+
+def test_memory_of_a_search_does_not_grow_with_the_batch(spark):
+    words = " ".join(f"word{i}" for i in range(3_000))
+    windows = decontamination._windows_by_shingle(["1"], [words[:500]], 10)
+    search = decontamination._search(windows.take(windows.shingle.argsort()), spark).func
+    peaks = []
+    for texts in (60, 300):  # 1.6 and 8 MB
+        batch = pa.array([words] * texts), pa.nulls(texts)
+        search(*batch)
+        tracemalloc.start()
+        try:
+            search(*batch)
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
