@@ -70,6 +70,13 @@ def distinct_maintenance(maintenance: DataFrame, columns: Sequence[str]) -> Data
     return one_per_id(maintenance, "maintenance_id", columns)
 
 
-def distinct_cargo(cargo: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cargo consignments, each ``consignment_id`` once."""
-    return one_per_id(cargo, "consignment_id", columns)
+def distinct_cargo(cargo: DataFrame, columns: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Cargo consignments, each ``consignment_id`` once; ``columns`` include ``trip_id``.
+
+    Nearly all rows differ, so looking for copies before the shuffle would hold
+    a whole input split in memory and save nothing. Rows go to their trip's
+    partition first, one of ``parts`` if given. Copies meet there, and what is
+    then counted or summed for each trip needs no other shuffle.
+    """
+    rows = cargo.select("consignment_id", *[c for c in columns if c != "consignment_id"])
+    return one_per_id(rows.repartition(*([parts] if parts else []), "trip_id"), "consignment_id", columns)

@@ -28,6 +28,9 @@ _EXACT = "decimal(38,0)"
 SAVED_REPORT_LABELS = ("OVERLOAD", "utilization", "OPTIMAL")
 REPORT_LABELS = ("overloaded", "underutilized", "optimal")
 
+# Partitions for each split of the input where a task holds all rows of a partition several times.
+_PARTS_OF_SPLIT = 32
+
 
 def trip_load(cargo: DataFrame) -> DataFrame:
     """Total cargo weight per ``trip_id`` in cargo: ``trip_id, total_load_tons``."""
@@ -164,8 +167,12 @@ def zone_load_status(
 
 
 def cargo_type_summary(cargo: DataFrame) -> DataFrame:
-    """Consignments, trips and tonnage per commodity (labels compared ignoring case and space)."""
-    c = distinct_cargo(cargo, ["trip_id", "cargo_type", "weight_tons"])
+    """Consignments, trips and tonnage per commodity (labels compared ignoring case and space).
+
+    The number of partitions grows with the input, and the memory of a task does not.
+    """
+    parts = _PARTS_OF_SPLIT * max(1, cargo.rdd.getNumPartitions())
+    c = distinct_cargo(cargo, ["trip_id", "cargo_type", "weight_tons"], parts)
     g = c.groupBy(title_label("cargo_type").alias("cargo_type")).agg(
         F.count(F.lit(1)).alias("consignments"),
         F.countDistinct("trip_id").alias("trips"),

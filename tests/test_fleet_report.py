@@ -35,3 +35,11 @@ def test_curated_trips_are_not_reduced_again(spark, sf0001):
         health.operational_health(trips, t.maintenance, curated=True),
     ):
         assert not newest_records(report)
+
+
+def test_partitions_of_cargo_grow_with_its_input(spark):
+    rows = [(i, i // 2, "Coal", None) for i in range(40)]
+    cargo = spark.createDataFrame(rows, "consignment_id bigint, trip_id bigint, cargo_type string, weight_tons decimal(12,2)")
+    for splits in (2, 7):
+        plan = loading.cargo_type_summary(cargo.repartition(splits))._jdf.queryExecution().optimizedPlan().toString()
+        assert f"RepartitionByExpression [trip_id" in plan and f"], {32 * splits}" in plan
