@@ -143,12 +143,17 @@ def wagon_watchlist(
     return _risk_list(wagons, trips, maintenance, delays, days, as_written, "delayed_trips", curated=curated)
 
 
-def wagon_scorecard(wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, curated: bool = False) -> DataFrame:
-    """One row per registered wagon: trips, mean delay, mean idle, events and downtime; 0 when missing."""
+def wagon_scorecard(
+    wagons: DataFrame, trips: DataFrame, maintenance: DataFrame, curated: bool = False, gaps: DataFrame | None = None
+) -> DataFrame:
+    """One row per registered wagon: trips, mean delay, mean idle, events and downtime; 0 when missing.
+
+    ``gaps`` may be a stored result of ``idle_measures`` for the same trips.
+    """
     latest = trip_view(
         trips, ["wagon_id", "departure_time", "arrival_time", "planned_duration_hrs", "actual_duration_hrs"], curated
     )
-    i = idle_measures(latest, curated=True).filter(F.col("wagon_id").isNotNull())
+    i = idle_measures(latest if gaps is None else gaps, curated=True).filter(F.col("wagon_id").isNotNull())
     a = registered_wagon_activity(wagons, latest, maintenance, curated=True).join(i, "wagon_id", "left")
     zero = F.lit(0)
     return a.select(

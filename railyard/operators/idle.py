@@ -66,7 +66,12 @@ def idle_gaps(trips: DataFrame, curated: bool = False) -> DataFrame:
 
 
 def idle_measures(trips: DataFrame, curated: bool = False) -> DataFrame:
-    """Per wagon group with at least one gap: ``gap_sum``, ``gap_count``, ``max_gap``."""
+    """Per wagon group with at least one gap: ``gap_sum``, ``gap_count``, ``max_gap``.
+
+    ``trips`` may also be a stored result of this function, which is returned as it is.
+    """
+    if "gap_sum" in trips.columns:
+        return trips
     return idle_gaps(trips, curated).groupBy("wagon_id").agg(
         F.sum("gap").alias("gap_sum"),
         F.count("gap").alias("gap_count"),

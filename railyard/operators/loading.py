@@ -33,7 +33,12 @@ _PARTS_OF_SPLIT = 32
 
 
 def trip_load(cargo: DataFrame) -> DataFrame:
-    """Total cargo weight per ``trip_id`` in cargo: ``trip_id, total_load_tons``."""
+    """Total cargo weight per ``trip_id`` in cargo: ``trip_id, total_load_tons``.
+
+    ``cargo`` may also be a stored result of this function, which is not summed again.
+    """
+    if "total_load_tons" in cargo.columns:
+        return cargo.select("trip_id", "total_load_tons")
     c = distinct_cargo(cargo, ["trip_id", "weight_tons"])
     return c.groupBy("trip_id").agg(F.sum("weight_tons").alias("total_load_tons"))
 
@@ -45,13 +50,15 @@ def loaded_trips(
 
     Cargo is summed per trip before any join, and trips and loads are both
     hash-partitioned on ``trip_id`` by their own aggregations, so their join
-    needs no further shuffle.
+    needs no further shuffle. ``trips`` may also be a stored result of this
+    function with the same columns or more, which is not joined again.
     """
+    result = ["trip_id", "wagon_id", "capacity_tons", "total_load_tons", *columns]
+    if set(result) <= set(trips.columns):
+        return trips.select(*result)
     t = trip_view(trips, ["wagon_id", *columns], curated).filter(F.col("wagon_id").isNotNull())
     with_load = t.join(trip_load(cargo), "trip_id", "inner")
-    return with_load.join(wagons.select("wagon_id", "capacity_tons"), "wagon_id", "inner").select(
-        "trip_id", "wagon_id", "capacity_tons", "total_load_tons", *columns
-    )
+    return with_load.join(wagons.select("wagon_id", "capacity_tons"), "wagon_id", "inner").select(*result)
 
 
 def _exceeds(load: Column, capacity: Column, limit: int, above: bool) -> Column:

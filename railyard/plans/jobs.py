@@ -188,8 +188,9 @@ def fleet_report_run(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The latest trip records and the de-duplicated cargo and maintenance rows
     are stored once at the start; every section then reads those, so the raw
-    log is de-duplicated once per run instead of once per section. Returns one
-    row per section with its folder and row count.
+    log is de-duplicated once per run instead of once per section. The loads of
+    trips and the idle gaps of wagons, which several sections report on, are
+    stored once as well. Returns one row per section with its folder and row count.
     """
     from railyard.operators import delays, idle, loading, utilization
     from railyard.operators import maintenance as maint
@@ -198,39 +199,43 @@ def fleet_report_run(spark: SparkSession, data_dir: str, output_dir: str | None
     out = output_dir or run_dir(spark, "fleet_report_run")
     raw = load_fleet(spark, data_dir)
     trips = materialize(curation.latest_trips(raw.trips), f"{out}/inputs/trips")
-    cargo = materialize(raw.cargo.distinct(), f"{out}/inputs/cargo")
+    cargo = materialize(curation.distinct_cargo(raw.cargo, raw.cargo.columns), f"{out}/inputs/cargo")
     events = materialize(raw.maintenance.distinct(), f"{out}/inputs/maintenance")
     w, r = raw.wagons, raw.routes
+    loads = materialize(loading.trip_load(cargo), f"{out}/inputs/loads")
+    reported = ["route_id", "planned_duration_hrs", "actual_duration_hrs"]
+    loaded = materialize(loading.loaded_trips(trips, loads, w, reported, curated=True), f"{out}/inputs/loaded_trips")
+    gaps = materialize(idle.idle_measures(trips, curated=True), f"{out}/inputs/idle_gaps")
     sections = {
         "table_counts": lambda: profiling.table_counts(raw.as_dict()),
         "trips_missing_keys": lambda: quality.trips_missing_keys(raw.trips),
         "trips_per_wagon": lambda: utilization.trips_per_wagon(trips, curated=True),
-        "wagon_idle_time": lambda: idle.wagon_idle_time(trips, curated=True),
+        "wagon_idle_time": lambda: idle.wagon_idle_time(gaps, curated=True),
         "utilization_class": lambda: utilization.utilization_class(trips, curated=True),
         "active_wagon_usage": lambda: utilization.active_wagon_usage(w, trips, curated=True),
         "route_delays": lambda: delays.route_delays(trips, r, curated=True),
         "bottleneck_routes": lambda: delays.bottleneck_routes(trips, r, curated=True),
         "zone_delays": lambda: delays.zone_delays(trips, r, curated=True),
         "distance_vs_delay": lambda: delays.distance_vs_delay(trips, r, curated=True),
-        "trip_load": lambda: loading.trip_load(cargo),
-        "load_utilization": lambda: loading.load_utilization(trips, cargo, w, curated=True),
-        "load_class": lambda: loading.load_class_report(trips, cargo, w, curated=True),
-        "load_status_counts": lambda: loading.load_status_counts(trips, cargo, w, curated=True),
-        "wagon_overloads": lambda: loading.wagon_overloads(trips, cargo, w, curated=True),
-        "route_underloads": lambda: loading.route_underloads(trips, cargo, w, r, curated=True),
+        "trip_load": lambda: loading.trip_load(loads),
+        "load_utilization": lambda: loading.load_utilization(loaded, loads, w, curated=True),
+        "load_class": lambda: loading.load_class_report(loaded, loads, w, curated=True),
+        "load_status_counts": lambda: loading.load_status_counts(loaded, loads, w, curated=True),
+        "wagon_overloads": lambda: loading.wagon_overloads(loaded, loads, w, curated=True),
+        "route_underloads": lambda: loading.route_underloads(loaded, loads, w, r, curated=True),
         "maintenance_frequency": lambda: maint.maintenance_frequency(events),
         "wagon_downtime": lambda: maint.wagon_downtime(events),
         "maintenance_severity": lambda: maint.maintenance_severity(events),
         "maintenance_mix": lambda: maint.maintenance_mix(events),
         "maintenance_risk": lambda: maint.maintenance_risk(events),
         "maintenance_delay_impact": lambda: health.maintenance_delay_impact(trips, events, curated=True),
-        "wagon_scorecard": lambda: health.wagon_scorecard(w, trips, events, curated=True),
+        "wagon_scorecard": lambda: health.wagon_scorecard(w, trips, events, curated=True, gaps=gaps),
         "downtime_vs_delay": lambda: health.downtime_vs_delay(trips, events, curated=True),
-        "load_vs_delay": lambda: loading.load_vs_delay(trips, cargo, w, curated=True),
+        "load_vs_delay": lambda: loading.load_vs_delay(loaded, loads, w, curated=True),
         "high_risk_wagons": lambda: health.high_risk_wagons(w, trips, events, curated=True),
-        "idle_time_report": lambda: idle.idle_time_report(trips, curated=True),
+        "idle_time_report": lambda: idle.idle_time_report(gaps, curated=True),
         "route_delay_report": lambda: delays.route_delay_report(trips, r, curated=True),
-        "load_status_report": lambda: loading.load_status_report(trips, cargo, w, curated=True),
+        "load_status_report": lambda: loading.load_status_report(loaded, loads, w, curated=True),
         "maintenance_report": lambda: maint.maintenance_report(events),
         "wagon_watchlist": lambda: health.wagon_watchlist(w, trips, events, curated=True),
         "operational_health": lambda: health.operational_health(trips, events, curated=True),

@@ -37,6 +37,15 @@ def test_curated_trips_are_not_reduced_again(spark, sf0001):
         assert not newest_records(report)
 
 
+def test_loads_and_idle_gaps_are_computed_once(spark, sf0001, monkeypatch):
+    summed, searched = [], []
+    distinct, previous = loading.distinct_cargo, idle.with_previous_arrival
+    monkeypatch.setattr(loading, "distinct_cargo", lambda *a: summed.append(1) or distinct(*a))
+    monkeypatch.setattr(idle, "with_previous_arrival", lambda *a: searched.append(1) or previous(*a))
+    jobs.fleet_report_run(spark, sf0001)
+    assert (len(summed), len(searched)) == (1, 1)
+
+
 def test_partitions_of_cargo_grow_with_its_input(spark):
     rows = [(i, i // 2, "Coal", None) for i in range(40)]
     cargo = spark.createDataFrame(rows, "consignment_id bigint, trip_id bigint, cargo_type string, weight_tons decimal(12,2)")
