numeric_summary: sort only the values near each quartile

Symptom: Every value of every numeric column was grouped, shuffled and sorted to find three quartiles, so tasks held most of their input in memory and spill once it no longer fits.
Evidence: On ten times sf0.1 (0.11 GB), 282 MB were shuffled and one task held 269 MB; most ids differ, so grouping them first saved nothing, and it was done twice.
Fix: Approximate quantiles just below and above each wanted one cut the values into slices that are only counted; just the slices with a wanted rank are sorted. Results stay exact however good the approximation is.
Effect: at 1 GB of input CPU 1434 -> 619 s, shuffle 2.86 -> 0.01 GB, spill 0.98 -> 0.00 GB, read 1.47 -> 1.96 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 973 -> 102 MB; at 6 GB of input CPU 9527 -> 2793 s, shuffle 15.24 -> 0.07 GB, spill 20.11 -> 0.00 GB, read 8.75 -> 11.66 GB, longest task 58 -> 15 s, peak JVM execution memory of a task 1309 -> 109 MB; with hot keys, at 1 GB of input CPU 1589 -> 607 s, shuffle 2.86 -> 0.01 GB, spill 0.94 -> 0.00 GB, read 1.47 -> 1.96 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 973 -> 102 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +20,9 @@ from railyard.operators.ranking import rank_globally
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 QUARTILES = (0.25, 0.5, 0.75)
 
+# Approximate quantiles are off by at most one in so many rows.
+_SKETCH_ACCURACY = 10_000
+
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
@@ -125,28 +128,45 @@ def _moments(tables: Mapping[str, DataFrame]) -> DataFrame:
 def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Quantiles with linear interpolation between closest ranks, per group of ``keys``.
 
-    Works on any number of rows without holding a group in memory: values are
-    first counted per distinct value, the value histogram is ranked within
-    each group by a range-partitioned sort (``rank_globally``), and each wanted
-    rank is found by joining the rank requests (two per quantile and group)
-    with the histogram's ``[first, last]`` rank intervals. The groups must be
-    few, such as the columns of tables. Returns ``keys`` plus ``q0, q1, ...``.
+    Works on any number of rows without sorting or shuffling them all. Approximate
+    quantiles just below and above each wanted one cut the values of a group into
+    slices, whose rows are counted. Only slices that hold a wanted rank (two ranks
+    per quantile) are then counted per distinct value and ranked by a
+    range-partitioned sort (``rank_globally``). The slices decide how much is
+    sorted, never the result. The groups must be few, such as the columns of
+    tables. Returns ``keys`` plus ``q0, q1, ...``.
     """
-    hist = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_k"))
-    ranked = rank_globally(hist, [F.col(value)], running="_k", running_col="_last", within=keys)
-    counts = hist.groupBy(*keys).agg(F.sum("_k").alias("_n"))
-    wanted = []
+    v = F.col(value)
+    near = [min(max(q + side * 2 / _SKETCH_ACCURACY, 0.0), 1.0) for q in probs for side in (-1, 1)]
+    # One row per group; it is read twice, as are the wanted ranks below.
+    cuts = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(v, near, _SKETCH_ACCURACY).alias("_cuts")
+    ).checkpoint()
+    # A cut is a slice of its own, so that a very common value brings no others along. NULLs come first.
+    passed = [(v > F.col("_cuts")[i]).cast("int") + (v >= F.col("_cuts")[i]).cast("int") for i in range(len(near))]
+    sliced = values.join(F.broadcast(cuts), list(keys)).withColumn("_slice", F.coalesce(reduce(Column.__add__, passed), F.lit(-1)))
+    sizes = sliced.groupBy(*keys, "_n", "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    upto = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
+    ranks = []
     for i, q in enumerate(probs):
         h = (F.col("_n") - 1) * F.lit(q)
         for side, rank in (("lo", F.floor(h) + 1), ("hi", F.ceil(h) + 1)):
-            wanted.append(
-                counts.select(*keys, F.lit(i).alias("_q"), F.lit(side).alias("_side"),
-                              (h - F.floor(h)).alias("_frac"), rank.cast("long").alias("_rank"))
-            )
-    requests = _union(wanted)
-    # Two requests per quantile and group are few rows, and they go to the ranked values:
+            ranks.append(F.struct(F.lit(i).alias("_q"), F.lit(side).alias("_side"), (h - F.floor(h)).alias("_frac"), rank.cast("long").alias("_rank")))
+    requests = (
+        sizes.withColumn("_before", upto - F.col("_size"))
+        .select(*keys, "_slice", "_size", "_before", F.inline(F.array(*ranks)))
+        .withColumn("_rank", F.col("_rank") - F.col("_before"))
+        .filter((F.col("_rank") > 0) & (F.col("_rank") <= F.col("_size")))
+        .select(*keys, "_slice", "_q", "_side", "_frac", "_rank")
+        .checkpoint()
+    )
+    # Two requests per quantile and group are few rows, and they go to the values:
     # a shuffle by group would bring all values of a column to one task.
-    hit = ranked.join(F.broadcast(requests), list(keys)).filter(
+    in_slice = [*keys, "_slice"]
+    wanted = sliced.join(F.broadcast(requests.select(*in_slice)), in_slice, "left_semi")
+    hist = wanted.groupBy(*in_slice, value).agg(F.count(F.lit(1)).alias("_k"))
+    ranked = rank_globally(hist, [v], running="_k", running_col="_last", within=in_slice)
+    hit = ranked.join(F.broadcast(requests), in_slice).filter(
         (F.col("_rank") > F.col("_last") - F.col("_k")) & (F.col("_rank") <= F.col("_last"))
     )
     picked = hit.groupBy(*keys, "_q").agg(

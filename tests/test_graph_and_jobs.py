@@ -143,3 +143,28 @@ def test_quantiles_do_not_gather_a_group_in_one_task(spark):
     found = exact_quantiles(values, ["kind"], "value", [0.25, 0.5])
     assert "SortMergeJoin [kind#" not in found._jdf.queryExecution().sparkPlan().toString()
     assert [tuple(row) for row in found.collect()] == [("all", 2.0, 4.0)]
+
+
+def test_quantiles_sort_only_values_near_the_wanted_ranks(spark, monkeypatch):
+    from railyard.operators import profiling
+
+    ranked, rank = [], profiling.rank_globally
+    monkeypatch.setattr(profiling, "rank_globally", lambda rows, *args, **kw: ranked.append(rows.count()) or rank(rows, *args, **kw))
+    n = 40_000
+    ids = spark.range(n).select((F.col("id") * 7919 % n).cast("double").alias("value"))
+    half_equal = F.when(F.col("value") % 2 == 0, F.lit(n / 3)).otherwise(F.col("value"))
+    values = ids.select(F.lit("all differ").alias("kind"), "value").union(ids.select(F.lit("half equal"), half_equal))
+    found = profiling.exact_quantiles(values, ["kind"], "value", [0.25, 0.5, 1.0])
+    assert {row.kind: tuple(row)[1:] for row in found.collect()} == {
+        "all differ": (9999.75, 19999.5, 39999.0),
+        "half equal": (n / 3, n / 3, 39999.0),
+    }
+    assert ranked[0] < 0.01 * n
+
+
+def test_missing_values_rank_first_in_quantiles(spark):
+    from railyard.operators.profiling import exact_quantiles
+
+    rows = [("some", None), ("some", None), ("some", 3.0), ("some", 5.0), ("some", 9.0), ("none", None), (None, 1.0)]
+    found = exact_quantiles(spark.createDataFrame(rows, "kind string, value double"), ["kind"], "value", [0.25, 0.5, 0.875])
+    assert {row.kind: tuple(row)[1:] for row in found.collect()} == {"some": (None, 3.0, 7.0), "none": (None, None, None)}
