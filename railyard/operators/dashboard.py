@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions import delay_hours, title_label, upper_label
+from railyard.operators.curation import latest_trips
 from railyard.operators.idle import trip_idle_gaps
 from railyard.operators.loading import load_class, trip_load
 from railyard.operators.maintenance import risk_labels
@@ -21,10 +22,15 @@ def dashboard_trips(wagons: DataFrame, routes: DataFrame, trips: DataFrame, carg
     r = routes.select("route_id", "source", "destination", title_label("zone").alias("zone"))
     loads = trip_load(cargo).withColumn("_loaded", F.lit(True))
     risk = risk_labels(maintenance).select("wagon_id", "maintenance_risk")
-    wide = trip_idle_gaps(trips).join(loads, "trip_id", "left").join(w, "wagon_id", "left").join(risk, "wagon_id", "left").join(r, "route_id", "left")
+    latest = latest_trips(trips, ["wagon_id", "route_id", "departure_time", "arrival_time", "planned_duration_hrs", "actual_duration_hrs"])
+    # Latest records and loads are both dealt by trip, so they are joined before idle times deal the rows by wagon.
+    loaded = latest.join(loads, "trip_id", "left").select(
+        "trip_id", "wagon_id", "route_id", "departure_time", "arrival_time", delay_hours().alias("delay_hr"), "total_load_tons", "_loaded"
+    )
+    wide = trip_idle_gaps(loaded, curated=True).join(w, "wagon_id", "left").join(risk, "wagon_id", "left").join(r, "route_id", "left")
     return wide.select(
         "trip_id", "departure_time", "wagon_id", "wagon_type", "route_id", "source", "destination", "zone",
-        delay_hours().alias("delay_hr"),
+        "delay_hr",
         F.col("total_load_tons").alias("load_tons"),
         F.when(F.col("_loaded") & F.col("_registered"), load_class()).alias("load_status"),
         "idle_hours", "maintenance_risk",
