trip_incremental_upsert: keep trips in ranges of a million numbers instead of five

Symptom: Merging batches rewrote far more stored trips than the batches changed, and the longer the table grew within a range, the more each batch cost.
Evidence: On ten times sf0.1 (0.08 GB), the last batch holds 387 records and still rewrote all 3.6 million trips, in one task that held 587 MB. The whole run shuffled 596 MB.
Fix: New tables have ranges of a million trip numbers, so a batch rewrites less around what it changes and several tasks share the work. A table now states its range size and keeps it; those made earlier stay at five million.
Effect: at 1 GB of input CPU 1076 -> 836 s, shuffle 5.96 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 7.87 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 5369 -> 3725 s, shuffle 35.69 -> 19.38 GB, spill 5.85 -> 0.00 GB, read 55.47 -> 47.18 GB, longest task 52 -> 17 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1092 -> 822 s, shuffle 5.84 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 7.83 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -3,9 +3,11 @@
 Trips lie in ranges of ``trip_id``. A batch writes new files only for the ranges
 that its records fall into, and then a small list of where each range now lies:
 the step that makes the batch visible. Trips are numbered in time, so most
-batches touch the last few ranges. A batch that is stopped halfway leaves the
-table as it was, and files of earlier steps stay, so running readers are not
-disturbed. One job at a time writes a table.
+batches touch the last few ranges. All rows of a touched range are written
+again, and one task sorts them, so a range has to be small beside a task's
+memory. A table keeps the range size that it was made with. A batch that is
+stopped halfway leaves the table as it was, and files of earlier steps stay, so
+running readers are not disturbed. One job at a time writes a table.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ from railyard.operators.curation import latest_trips
 from railyard.sources.schemas import TRIPS
 from railyard.sources.store import list_dir, path_exists
 
-_STEP = "batch string, id_range bigint, place string"
+_STEP = "batch string, id_range bigint, place string, range_size bigint"
+
+# Of tables whose steps do not say it.
+_UNSTATED_RANGE_SIZE = 5_000_000
 
 
 def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
@@ -35,22 +40,23 @@ def _changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TripTable:
-    """The trip table stored in ``folder``; ``range_size`` trip numbers share their files."""
+    """The trip table stored in ``folder``; in a new one, ``range_size`` trip numbers share their files."""
 
     spark: SparkSession
     folder: str
-    range_size: int = 5_000_000
+    range_size: int = 1_000_000
 
     def _steps(self) -> list[str]:
         return list_dir(self.spark, f"{self.folder}/steps")
 
-    def _last_step(self) -> tuple[str | None, dict[int, str]]:
-        """The batch merged last, and where each range lies since."""
+    def _last_step(self) -> tuple[str | None, dict[int, str], int]:
+        """The batch merged last, where each range lies since, and the size of ranges."""
         for name in reversed(self._steps()):
             if path_exists(self.spark, f"{self.folder}/steps/{name}/_SUCCESS"):
                 rows = self.spark.read.schema(_STEP).parquet(f"{self.folder}/steps/{name}").collect()
-                return rows[0].batch, {row.id_range: row.place for row in rows if row.place}
-        return None, {}
+                places = {row.id_range: row.place for row in rows if row.place}
+                return rows[0].batch, places, rows[0].range_size or _UNSTATED_RANGE_SIZE
+        return None, {}, self.range_size
 
     def _read(self, places: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder}/rows/{place}" for place in places]
@@ -75,10 +81,10 @@ class TripTable:
         gives it the same ones again. A batch named like the last one merged is
         that batch again, and left out.
         """
-        last, places = self._last_step()
+        last, places, range_size = self._last_step()
         if last == batch:
             return
-        id_range = F.expr(f"trip_id div {self.range_size}")
+        id_range = F.expr(f"trip_id div {range_size}")
         # Only changes need the latest records of the batch apart from the stored ones.
         arrived = latest_trips(records).persist() if on_changes else records.select(*TRIPS.names)
         try:
@@ -96,7 +102,7 @@ class TripTable:
             if on_changes:
                 arrived.unpersist()
         places |= {r: f"{attempt}/id_range={r}" for r in touched}
-        rows = [(batch, None, None), *((batch, r, place) for r, place in sorted(places.items()))]
+        rows = [(batch, r, place, range_size) for r, place in [(None, None), *sorted(places.items())]]
         steps = self._steps()
         number = int(steps[-1].split("-")[0]) + 1 if steps else 0
         self.spark.createDataFrame(rows, _STEP).coalesce(1).write.parquet(f"{self.folder}/steps/{number:012d}-{attempt}")

@@ -65,3 +65,35 @@ def test_a_batch_without_listener_is_not_held_in_memory(spark, sf0001, scratch,
     monkeypatch.setattr(type(trips), "persist", lambda frame: pytest.fail("the batch is held"))
     table.merge(trips, "all")
     assert _same(table.read(), latest_trips(trips))
+
+
+def _trips(spark, ids, recorded_at):
+    record = "id trip_id, 'w1' wagon_id, 'r1' route_id, {0} departure_time, {0} arrival_time, 1 planned_duration_hrs, 1 actual_duration_hrs, 'On Time' trip_status, {0} recorded_at"
+    rows = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    return rows.selectExpr(*record.format(f"timestamp_ntz'{recorded_at}'").split(", "))
+
+
+def test_a_correction_leaves_trips_a_million_numbers_away_where_they_are(spark, scratch):
+    table = TripTable(spark, scratch)
+    table.merge(_trips(spark, [1, 2, 1_500_000], "2024-01-01"), "first")
+    before = set(os.listdir(f"{scratch}/rows"))
+    table.merge(_trips(spark, [1_500_000], "2024-01-02"), "second")
+    (new,) = set(os.listdir(f"{scratch}/rows")) - before
+    assert spark.read.parquet(f"{scratch}/rows/{new}").count() == 1
+    assert table.read().count() == 3
+
+
+def test_a_table_keeps_the_range_size_it_was_made_with(spark, scratch):
+    TripTable(spark, scratch, range_size=10).merge(_trips(spark, range(40), "2024-01-01"), "first")
+    TripTable(spark, scratch, range_size=7).merge(_trips(spark, range(5, 45), "2024-01-02"), "second")
+    assert sorted(row.trip_id for row in TripTable(spark, scratch).read().collect()) == list(range(45))
+
+
+def test_a_table_that_does_not_state_its_range_size_can_be_merged_into(spark, scratch):
+    TripTable(spark, scratch, range_size=5_000_000).merge(_trips(spark, [1, 1_500_000, 6_000_000], "2024-01-01"), "first")
+    (step,) = os.listdir(f"{scratch}/steps")
+    stated = spark.read.parquet(f"{scratch}/steps/{step}")
+    stated.drop("range_size").coalesce(1).write.parquet(f"{scratch}/steps/000000000001-unstated")
+    table = TripTable(spark, scratch)
+    table.merge(_trips(spark, [1_500_000, 1_500_001], "2024-01-02"), "second")
+    assert sorted(row.trip_id for row in table.read().collect()) == [1, 1_500_000, 1_500_001, 6_000_000]
